@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.operators import reviews as rv
+from critiq.operators import recommend as rc
 from critiq.operators import sketches
 from critiq.sources import readers
 
@@ -160,3 +161,105 @@ def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_heavy_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current(spark, tables_dir, ["business_id"])
     return sketches.heavy_businesses(cur, 0.01)
+
+
+# ---------------------------------------------------------------- ratings and prediction
+
+def _raw_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.read_ratings(spark, readers.table_path(tables_dir, "rating_train"))
+
+
+def _raw_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.read_ratings(spark, readers.table_path(tables_dir, "rating_test"))
+
+
+def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.clean_ratings(_raw_train(spark, tables_dir))
+
+
+def rating_rows_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _train(spark, tables_dir)
+
+
+def test_pairs_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.test_pairs(_raw_test(spark, tables_dir), _train(spark, tables_dir))
+
+
+def user_dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users, _ = rc.id_indexes(_raw_train(spark, tables_dir), _raw_test(spark, tables_dir))
+    return users
+
+
+def business_dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, businesses = rc.id_indexes(_raw_train(spark, tables_dir), _raw_test(spark, tables_dir))
+    return businesses
+
+
+def user_rating_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.rating_profiles(_train(spark, tables_dir), "user_id")
+
+
+def business_rating_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.rating_profiles(_train(spark, tables_dir), "business_id")
+
+
+def centered_train_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (rc.centered_ratings(_train(spark, tables_dir), "user_id")
+            .select("user_id", "business_id", "stars",
+                    F.col("count").alias("user_count"), F.col("mean").alias("user_mean"),
+                    "deviation", "loo_mean"))
+
+
+def user_pair_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
+    return rc.user_pair_weights(_train(spark, tables_dir), pairs)
+
+
+def business_pair_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
+    return rc.business_pair_weights(_train(spark, tables_dir), pairs)
+
+
+def user_cf_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
+    return rc.predict_user_cf(_train(spark, tables_dir), pairs)
+
+
+def item_cf_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
+    return rc.predict_item_cf(_train(spark, tables_dir), pairs)
+
+
+def rating_prediction_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train = _train(spark, tables_dir)
+    raw_test = _raw_test(spark, tables_dir)
+    truth = readers.test_pairs(raw_test, train)
+    pairs = rc.distinct_test_pairs(raw_test)
+    methods = [("user_cf", rc.predict_user_cf(train, pairs)),
+               ("item_cf", rc.predict_item_cf(train, pairs))]
+    out = None
+    for name, predictions in methods:
+        row = (rc.prediction_error(predictions, truth)
+               .select(F.lit(name).alias("method"), "n", "rmse", "cold_n"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def _als_predictions(spark: SparkSession, tables_dir: str, seed: int | None = None):
+    raw_train, raw_test = _raw_train(spark, tables_dir), _raw_test(spark, tables_dir)
+    users, businesses = rc.id_indexes(raw_train, raw_test)
+    train = readers.clean_ratings(raw_train)
+    pairs = rc.distinct_test_pairs(raw_test)
+    return rc.predict_als(train, pairs, users, businesses, seed=seed), train, raw_test
+
+
+def als_rating_predictions(spark: SparkSession, tables_dir: str,
+                           seed: int | None = None) -> DataFrame:
+    predictions, _, _ = _als_predictions(spark, tables_dir, seed)
+    return predictions
+
+
+def als_test_rmse(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
+    predictions, train, raw_test = _als_predictions(spark, tables_dir, seed)
+    truth = readers.test_pairs(raw_test, train)
+    return rc.prediction_error(predictions, truth).select("n", "warm_n", "rmse", "warm_rmse")

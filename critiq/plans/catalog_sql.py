@@ -124,3 +124,140 @@ WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL
 """
 
 CURRENT_REVIEWS_UPSERT_SQL = _CURRENT + "SELECT * FROM cur"
+
+# ---------------------------------------------------------------- ratings
+
+_TRAIN = """
+WITH train AS (
+  SELECT user_id, business_id, max(stars) AS stars FROM rating_train
+  WHERE user_id IS DISTINCT FROM 'user_id' AND stars IS NOT NULL GROUP BY ALL),
+test AS (SELECT DISTINCT user_id, business_id FROM rating_test
+         WHERE user_id IS DISTINCT FROM 'user_id')
+"""
+
+RATING_ROWS_CLEANED_SQL = _TRAIN + "SELECT * FROM train"
+
+TEST_PAIRS_CLEANED_SQL = _TRAIN + """
+SELECT user_id, business_id, max(stars) AS stars,
+       user_id NOT IN (SELECT user_id FROM train) AS cold_user,
+       business_id NOT IN (SELECT business_id FROM train) AS cold_business
+FROM rating_test WHERE user_id IS DISTINCT FROM 'user_id' GROUP BY user_id, business_id
+"""
+
+USER_DENSE_INDEX_SQL = """
+SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INT) AS user_index FROM (
+  SELECT user_id FROM rating_train WHERE user_id IS DISTINCT FROM 'user_id'
+  UNION SELECT user_id FROM rating_test WHERE user_id IS DISTINCT FROM 'user_id')
+"""
+
+BUSINESS_DENSE_INDEX_SQL = """
+SELECT business_id, CAST(row_number() OVER (ORDER BY business_id) - 1 AS INT) AS business_index
+FROM (
+  SELECT business_id FROM rating_train WHERE user_id IS DISTINCT FROM 'user_id'
+  UNION SELECT business_id FROM rating_test WHERE user_id IS DISTINCT FROM 'user_id')
+"""
+
+USER_RATING_PROFILES_SQL = _TRAIN + """
+SELECT user_id, count(*) AS rating_count, avg(stars) AS mean_stars FROM train GROUP BY 1
+"""
+
+BUSINESS_RATING_PROFILES_SQL = _TRAIN + """
+SELECT business_id, count(*) AS rating_count, avg(stars) AS mean_stars FROM train GROUP BY 1
+"""
+
+CENTERED_TRAIN_RATINGS_SQL = _TRAIN + """
+SELECT user_id, business_id, stars,
+       count(*) OVER w AS user_count, avg(stars) OVER w AS user_mean,
+       stars - avg(stars) OVER w AS deviation,
+       (sum(stars) OVER w - stars) / nullif(count(*) OVER w - 1, 0) AS loo_mean
+FROM train WINDOW w AS (PARTITION BY user_id)
+"""
+
+
+def _weights_sql(side: str, other: str, needed: str) -> str:
+    """Weights for the pairs in CTE ``needed`` (u, v) of ``side`` entities."""
+    return f"""
+stats_{side} AS (SELECT {side} AS k, count(*) AS n, sum(stars) AS s, avg(stars) AS mu
+                 FROM train GROUP BY 1),
+cen_{side} AS (SELECT t.{side} AS k, t.{other} AS o, t.stars, st.n * t.stars - st.s AS d,
+                      (st.s - t.stars) / nullif(st.n - 1, 0) AS loo
+               FROM train t JOIN stats_{side} st ON t.{side} = st.k),
+needed_{side} AS ({needed}),
+sums_{side} AS (
+  SELECT nd.u, nd.v, count(*) AS co, sum(a.d * b.d) AS num,
+         sum(a.d * a.d) AS sa, sum(b.d * b.d) AS sb
+  FROM needed_{side} nd JOIN cen_{side} a ON a.k = nd.u
+  JOIN cen_{side} b ON b.k = nd.v AND b.o = a.o GROUP BY 1, 2),
+w_{side} AS (
+  SELECT nd.u, nd.v, coalesce(s.co, 0) AS co_rated,
+         coalesce(s.num / nullif(sqrt(s.sa) * sqrt(s.sb), 0), 0) AS weight
+  FROM needed_{side} nd LEFT JOIN sums_{side} s ON s.u = nd.u AND s.v = nd.v)
+"""
+
+
+_USER_NEEDED = """SELECT DISTINCT te.user_id AS u, tr.user_id AS v FROM test te
+  JOIN train tr ON tr.business_id = te.business_id
+  WHERE te.user_id IN (SELECT user_id FROM train)"""
+
+_ITEM_NEEDED = """SELECT DISTINCT te.business_id AS u, tr.business_id AS v FROM test te
+  JOIN train tr ON tr.user_id = te.user_id
+  WHERE te.business_id IN (SELECT business_id FROM train)"""
+
+_USER_W = _TRAIN + "," + _weights_sql("user_id", "business_id", _USER_NEEDED)
+_ITEM_W = _TRAIN + "," + _weights_sql("business_id", "user_id", _ITEM_NEEDED)
+
+USER_PAIR_WEIGHTS_SQL = _USER_W + """
+SELECT u AS user_id, v AS other_user_id, co_rated, weight FROM w_user_id"""
+
+BUSINESS_PAIR_WEIGHTS_SQL = _ITEM_W + """
+SELECT u AS business_id, v AS other_business_id, co_rated, weight FROM w_business_id"""
+
+_USER_CF_BODY = """,
+terms AS (
+  SELECT te.user_id, te.business_id, sum(w.weight * (c.stars - c.loo)) AS num,
+         sum(abs(w.weight)) AS den
+  FROM test te JOIN cen_user_id c ON c.o = te.business_id AND c.loo IS NOT NULL
+  JOIN w_user_id w ON w.u = te.user_id AND w.v = c.k GROUP BY 1, 2),
+pred AS (
+  SELECT te.user_id, te.business_id,
+         least(greatest(CASE WHEN st.mu IS NULL THEN 3.0
+                             WHEN coalesce(t.den, 0) > 0 THEN st.mu + t.num / t.den
+                             ELSE st.mu END, 1.0), 5.0) AS prediction
+  FROM test te LEFT JOIN stats_user_id st ON st.k = te.user_id
+  LEFT JOIN terms t ON t.user_id = te.user_id AND t.business_id = te.business_id)
+"""
+
+_ITEM_CF_BODY = """,
+terms AS (
+  SELECT te.user_id, te.business_id, sum(w.weight * r.stars) AS num,
+         sum(abs(w.weight)) AS den
+  FROM test te JOIN train r ON r.user_id = te.user_id
+  JOIN w_business_id w ON w.u = te.business_id AND w.v = r.business_id AND w.weight > 0.1
+  GROUP BY 1, 2),
+pred AS (
+  SELECT te.user_id, te.business_id,
+         least(greatest(CASE WHEN st.mu IS NULL THEN 3.0
+                             WHEN coalesce(t.den, 0) > 0 THEN t.num / t.den
+                             ELSE st.mu END, 1.0), 5.0) AS prediction
+  FROM test te LEFT JOIN stats_business_id st ON st.k = te.business_id
+  LEFT JOIN terms t ON t.user_id = te.user_id AND t.business_id = te.business_id)
+"""
+
+USER_CF_RATING_PREDICTIONS_SQL = _USER_W + _USER_CF_BODY + "SELECT * FROM pred"
+
+ITEM_CF_RATING_PREDICTIONS_SQL = _ITEM_W + _ITEM_CF_BODY + "SELECT * FROM pred"
+
+_SCORE = """,
+truth AS (SELECT user_id, business_id, max(stars) AS stars,
+                 user_id NOT IN (SELECT user_id FROM train)
+                 OR business_id NOT IN (SELECT business_id FROM train) AS cold
+          FROM rating_test WHERE user_id IS DISTINCT FROM 'user_id'
+          GROUP BY 1, 2 HAVING max(stars) IS NOT NULL)
+SELECT '{method}' AS method, count(*) AS n, sqrt(avg(power(p.prediction - t.stars, 2))) AS rmse,
+       count(*) FILTER (WHERE t.cold) AS cold_n
+FROM pred p JOIN truth t USING (user_id, business_id)
+"""
+
+RATING_PREDICTION_RMSE_SQL = (
+    "(" + _USER_W + _USER_CF_BODY + _SCORE.format(method="user_cf") + ") UNION ALL ("
+    + _ITEM_W + _ITEM_CF_BODY + _SCORE.format(method="item_cf") + ")")
