@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.operators import reviews as rv
+from critiq.operators import itemsets as its
 from critiq.operators import recommend as rc
 from critiq.operators import sketches
 from critiq.sources import readers
@@ -263,3 +264,116 @@ def als_test_rmse(spark: SparkSession, tables_dir: str, seed: int | None = None)
     predictions, train, raw_test = _als_predictions(spark, tables_dir, seed)
     truth = readers.test_pairs(raw_test, train)
     return rc.prediction_error(predictions, truth).select("n", "warm_n", "rmse", "warm_rmse")
+
+
+# ---------------------------------------------------------------- interactions and itemsets
+
+def _raw_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.read_interactions(spark, readers.table_path(tables_dir, "interactions"))
+
+
+def _clean_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.clean_interactions(_raw_interactions(spark, tables_dir))
+
+
+def _user_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return its.basket_items(_clean_interactions(spark, tables_dir), "user_id", "business_id")
+
+
+def _business_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return its.basket_items(_clean_interactions(spark, tables_dir), "business_id", "user_id")
+
+
+def _as_report(itemsets: DataFrame) -> DataFrame:
+    return itemsets.select("items", "size", "support")
+
+
+def interaction_rows_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean_interactions(spark, tables_dir)
+
+
+def user_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return its.build_baskets(_clean_interactions(spark, tables_dir), "user_id", "business_id")
+
+
+def business_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return its.build_baskets(_clean_interactions(spark, tables_dir), "business_id", "user_id")
+
+
+def qualified_user_baskets(spark: SparkSession, tables_dir: str,
+                           threshold: int = 5) -> DataFrame:
+    rows = (readers.drop_header_rows(_raw_interactions(spark, tables_dir))
+            .where(F.col("business_id").isNotNull()))
+    return its.qualified_baskets(rows, threshold)
+
+
+def basket_item_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (its.item_universe(_user_pairs(spark, tables_dir))
+            .select(F.col("item").alias("business_id"), "support"))
+
+
+def _son_support(pairs: DataFrame, support: int | None, n_chunks: int) -> int:
+    # three baskets per chunk at least, so a chunk never admits every subset of a basket
+    return support if support is not None else its.default_support(pairs, floor=3 * n_chunks)
+
+
+def son_candidate_itemsets(spark: SparkSession, tables_dir: str, support: int | None = None,
+                           n_chunks: int = 4) -> DataFrame:
+    pairs = _user_pairs(spark, tables_dir)
+    return its.son_candidates(pairs, _son_support(pairs, support, n_chunks), n_chunks)
+
+
+def candidate_itemset_support(spark: SparkSession, tables_dir: str,
+                              support: int | None = None, n_chunks: int = 4) -> DataFrame:
+    pairs = _user_pairs(spark, tables_dir)
+    s = _son_support(pairs, support, n_chunks)
+    counted, _ = its.son_frequent_itemsets(pairs, s, n_chunks)
+    return counted.withColumn("frequent", F.col("support") >= F.lit(s))
+
+
+def frequent_business_sets_report(spark: SparkSession, tables_dir: str,
+                                  support: int | None = None) -> DataFrame:
+    pairs = _user_pairs(spark, tables_dir)
+    s = support if support is not None else its.default_support(pairs)
+    _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
+    return _as_report(frequent)
+
+
+def frequent_user_sets_report(spark: SparkSession, tables_dir: str,
+                              support: int | None = None) -> DataFrame:
+    pairs = _business_pairs(spark, tables_dir)
+    # at least three baskets: below that, two overlapping visitor lists make every
+    # subset of their overlap frequent
+    s = support if support is not None else its.default_support(pairs, floor=3)
+    _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
+    return _as_report(frequent)
+
+
+def qualified_user_itemsets_report(spark: SparkSession, tables_dir: str, threshold: int = 5,
+                                   support: int | None = None) -> DataFrame:
+    rows = (readers.drop_header_rows(_raw_interactions(spark, tables_dir))
+            .where(F.col("business_id").isNotNull()))
+    qualified = its.qualified_baskets(rows, threshold).select("user_id")
+    pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"),
+                             "user_id", "business_id")
+    s = support if support is not None else its.default_support(pairs, floor=3)
+    _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
+    return _as_report(frequent)
+
+
+def frequent_itemsets_by_size(spark: SparkSession, tables_dir: str,
+                              support: int | None = None) -> DataFrame:
+    return its.itemsets_by_size(frequent_business_sets_report(spark, tables_dir, support))
+
+
+def frequent_itemsets_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, user baskets of that state's businesses mined at max(2, ceil(0.5% of baskets))."""
+    directory = (_businesses(spark, tables_dir).select("business_id", "state")
+                 .where(F.col("state").isNotNull()))
+    rows = _clean_interactions(spark, tables_dir).join(directory, "business_id")
+    pairs = rows.select("state", F.col("user_id").alias("basket"),
+                        F.col("business_id").alias("item"))
+    thresholds = (pairs.groupBy("state").agg(F.count_distinct("basket").alias("_n"))
+                  .select("state", F.greatest(F.lit(2), F.ceil(F.col("_n") * 5 / 1000))
+                          .cast("long").alias("min_support")))
+    return its.apriori(pairs, thresholds, ["state"])
