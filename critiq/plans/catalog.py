@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from critiq.operators import reviews as rv
 from critiq.operators import itemsets as its
 from critiq.operators import recommend as rc
+from critiq.operators import similarity as sim
 from critiq.operators import sketches
+from critiq.session import cut_lineage
 from critiq.sources import readers
 
 
@@ -377,3 +379,62 @@ def frequent_itemsets_per_state(spark: SparkSession, tables_dir: str) -> DataFra
                   .select("state", F.greatest(F.lit(2), F.ceil(F.col("_n") * 5 / 1000))
                           .cast("long").alias("min_support")))
     return its.apriori(pairs, thresholds, ["state"])
+
+
+# ---------------------------------------------------------------- set similarity
+
+def _business_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sim.set_members(_clean_interactions(spark, tables_dir), "business_id", "user_id")
+
+
+def _named_pairs(df: DataFrame) -> DataFrame:
+    return (df.withColumnRenamed("set_1", "business_id_1")
+            .withColumnRenamed("set_2", "business_id_2"))
+
+
+def business_minhash_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    signatures = sim.minhash_signatures(_business_members(spark, tables_dir), "linear")
+    return signatures.select(F.col("set").alias("business_id"), "signature")
+
+
+def lsh_band_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    signatures = sim.minhash_signatures(_business_members(spark, tables_dir), "linear")
+    return sim.lsh_buckets(signatures).select(
+        F.col("band").cast("int"), F.col("key")[0].alias("h0"), F.col("key")[1].alias("h1"),
+        F.col("sets").alias("business_ids"), F.col("size").cast("int"))
+
+
+def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    signatures = sim.minhash_signatures(_business_members(spark, tables_dir), "linear")
+    return _named_pairs(sim.lsh_candidate_pairs(signatures))
+
+
+def exact_similar_business_pairs(spark: SparkSession, tables_dir: str,
+                                 threshold: float = 0.5) -> DataFrame:
+    pairs = sim.set_similarity_join(_business_members(spark, tables_dir), threshold)
+    union = F.col("size_1") + F.col("size_2") - F.col("common")
+    return _named_pairs(pairs.select("set_1", "set_2", "common",
+                                     (F.col("common") / union).alias("similarity")))
+
+
+def lsh_recall_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    members = cut_lineage(_business_members(spark, tables_dir))
+    truth = sim.set_similarity_join(members, threshold)
+    candidates = cut_lineage(sim.lsh_candidate_pairs(sim.minhash_signatures(members, "linear")))
+    found = sim.verified_pairs(members, candidates, threshold)
+    counts = (truth.agg(F.count(F.lit(1)).alias("true_pairs"))
+              .crossJoin(candidates.agg(F.count(F.lit(1)).alias("candidate_pairs")))
+              .crossJoin(found.agg(F.count(F.lit(1)).alias("found_pairs"))))
+    return counts.select(
+        "true_pairs", "candidate_pairs", "found_pairs",
+        F.try_divide(F.col("found_pairs"), F.col("true_pairs")).alias("recall"),
+        F.try_divide(F.col("found_pairs"), F.col("candidate_pairs")).alias("precision"))
+
+
+def similar_businesses_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
+                              bands: int = 51, rows: int = 2) -> DataFrame:
+    members = cut_lineage(_business_members(spark, tables_dir))
+    signatures = sim.minhash_signatures(members, "xxhash", bands * rows)
+    candidates = cut_lineage(sim.lsh_candidate_pairs(signatures, bands, rows))
+    found = sim.verified_pairs(members, candidates, threshold)
+    return _named_pairs(found.select("set_1", "set_2", "similarity"))

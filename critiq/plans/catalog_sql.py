@@ -261,3 +261,73 @@ FROM pred p JOIN truth t USING (user_id, business_id)
 RATING_PREDICTION_RMSE_SQL = (
     "(" + _USER_W + _USER_CF_BODY + _SCORE.format(method="user_cf") + ") UNION ALL ("
     + _ITEM_W + _ITEM_CF_BODY + _SCORE.format(method="item_cf") + ")")
+
+# ---------------------------------------------------------------- interactions and similarity
+
+_CLEAN = """
+WITH ci AS (SELECT DISTINCT user_id, business_id FROM interactions
+            WHERE user_id IS DISTINCT FROM 'user_id' AND business_id IS NOT NULL)
+"""
+
+INTERACTION_ROWS_CLEANED_SQL = _CLEAN + "SELECT * FROM ci"
+
+USER_BASKETS_SQL = _CLEAN + """
+SELECT user_id, list_sort(list(business_id)) AS items, CAST(count(*) AS INT) AS size
+FROM ci GROUP BY user_id"""
+
+BUSINESS_BASKETS_SQL = _CLEAN + """
+SELECT business_id, list_sort(list(user_id)) AS items, CAST(count(*) AS INT) AS size
+FROM ci GROUP BY business_id"""
+
+QUALIFIED_USER_BASKETS_SQL = """
+WITH r AS (SELECT user_id, business_id FROM interactions
+           WHERE user_id IS DISTINCT FROM 'user_id' AND business_id IS NOT NULL)
+SELECT user_id, count(*) AS row_count, list_sort(list(DISTINCT business_id)) AS items,
+       CAST(count(DISTINCT business_id) AS INT) AS size
+FROM r GROUP BY user_id HAVING count(*) > 5"""
+
+BASKET_ITEM_UNIVERSE_SQL = _CLEAN + "SELECT business_id, count(*) AS support FROM ci GROUP BY 1"
+
+_SIGNATURES = _CLEAN + """,
+u AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS x
+      FROM (SELECT DISTINCT user_id FROM ci)),
+n AS (SELECT count(*) AS n FROM u),
+m AS (SELECT unnest(range(7, 578)) AS a),
+primes AS (SELECT a, row_number() OVER (ORDER BY a) AS i FROM m
+           WHERE a <> 337 AND NOT EXISTS (
+             SELECT 1 FROM range(2, 25) d(d) WHERE d < a AND a % d = 0)),
+h AS (SELECT business_id, i, min((a * x + 3) % n) AS v
+      FROM ci JOIN u USING (user_id), primes, n GROUP BY business_id, i),
+sig AS (SELECT business_id, list(v ORDER BY i) AS signature FROM h GROUP BY business_id)
+"""
+
+BUSINESS_MINHASH_SIGNATURES_SQL = _SIGNATURES + "SELECT * FROM sig"
+
+_BANDS = _SIGNATURES + """,
+banded AS (SELECT business_id, b AS band, signature[2 * b + 1] AS h0, signature[2 * b + 2] AS h1
+           FROM sig, range(0, 51) r(b))
+"""
+
+LSH_BAND_BUCKETS_SQL = _BANDS + """
+SELECT CAST(band AS INT) AS band, h0, h1, list_sort(list(business_id)) AS business_ids,
+       CAST(count(*) AS INT) AS size
+FROM banded GROUP BY band, h0, h1 HAVING count(*) >= 2"""
+
+LSH_CANDIDATE_PAIRS_SQL = _BANDS + """
+SELECT a.business_id AS business_id_1, b.business_id AS business_id_2,
+       CAST(count(*) AS INT) AS bands
+FROM banded a JOIN banded b ON a.band = b.band AND a.h0 = b.h0 AND a.h1 = b.h1
+WHERE a.business_id < b.business_id GROUP BY 1, 2"""
+
+_EXACT = _CLEAN + """,
+sz AS (SELECT business_id, count(*) AS n FROM ci GROUP BY 1),
+co AS (SELECT a.business_id AS b1, b.business_id AS b2, count(*) AS common
+       FROM ci a JOIN ci b ON a.user_id = b.user_id AND a.business_id < b.business_id
+       GROUP BY 1, 2),
+exact AS (SELECT b1, b2, common, common / (s1.n + s2.n - common) AS similarity
+          FROM co JOIN sz s1 ON s1.business_id = b1 JOIN sz s2 ON s2.business_id = b2
+          WHERE common * 2 >= s1.n + s2.n - common)
+"""
+
+EXACT_SIMILAR_BUSINESS_PAIRS_SQL = _EXACT + """
+SELECT b1 AS business_id_1, b2 AS business_id_2, common, similarity FROM exact"""
