@@ -74,3 +74,32 @@ def position_in_group(df: DataFrame, group: str, order_key: str,
             .join(starts, [group, "_bucket"])
             .withColumn(position_col, (F.col("_start") + F.col("_inner")).cast("long"))
             .drop("_bucket", "_inner", "_start"))
+
+
+def ordered_running_sum(df: DataFrame, order: list[str], value: str,
+                        sum_col: str = "running", step_col: str = "step",
+                        num_partitions: int | None = None) -> DataFrame:
+    """Global 1-based ``step`` and running sum of ``value`` in ``order``, without one-task windows.
+
+    The rows are range-partitioned on ``order`` and checkpointed; each
+    partition's total (one row per partition) gives its starting offset, and a
+    window over one partition adds the rest.
+    """
+    spark = df.sparkSession
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id())
+    totals = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.sum(value).alias("_s"))
+    before = Window.orderBy("_part")
+    offsets = totals.select(
+        "_part",
+        (F.sum("_n").over(before) - F.col("_n")).alias("_n0"),
+        (F.sum("_s").over(before) - F.col("_s")).alias("_s0"))
+    inside = Window.partitionBy("_part").orderBy("_pos")
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(step_col, F.col("_n0") + F.row_number().over(inside))
+            .withColumn(sum_col, F.col("_s0") + F.sum(value).over(
+                inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .drop("_part", "_pos", "_n0", "_s0"))

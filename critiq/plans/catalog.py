@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.operators import reviews as rv
+from critiq.operators import graph as gr
 from critiq.operators import itemsets as its
 from critiq.operators import recommend as rc
 from critiq.operators import similarity as sim
@@ -438,3 +439,101 @@ def similar_businesses_report(spark: SparkSession, tables_dir: str, threshold: f
     candidates = cut_lineage(sim.lsh_candidate_pairs(signatures, bands, rows))
     found = sim.verified_pairs(members, candidates, threshold)
     return _named_pairs(found.select("set_1", "set_2", "similarity"))
+
+
+# ---------------------------------------------------------------- co-visit graph
+
+GRAPH_THRESHOLD = 3
+
+
+def _graph(spark: SparkSession, tables_dir: str, threshold: int):
+    edges = gr.cooccurrence_edges(_clean_interactions(spark, tables_dir), threshold)
+    coded, index = gr.index_graph(edges)
+    return coded, index
+
+
+def _edge_ids(df: DataFrame, index: DataFrame) -> DataFrame:
+    return gr.decode(df, index, {"a": "user_id_1", "b": "user_id_2"})
+
+
+def user_cooccurrence_edges(spark: SparkSession, tables_dir: str,
+                            threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    edges = gr.cooccurrence_edges(_clean_interactions(spark, tables_dir), threshold)
+    return edges.select(F.col("src").alias("user_id_1"), F.col("dst").alias("user_id_2"),
+                        "shared")
+
+
+def user_graph_adjacency(spark: SparkSession, tables_dir: str,
+                         threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    edges = gr.cooccurrence_edges(_clean_interactions(spark, tables_dir), threshold)
+    both = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("_n")).unionByName(
+        edges.select(F.col("dst").alias("user_id"), F.col("src").alias("_n")))
+    return both.groupBy("user_id").agg(F.array_sort(F.collect_list("_n")).alias("neighbours"),
+                                       F.count(F.lit(1)).alias("degree"))
+
+
+def shortest_path_counts(spark: SparkSession, tables_dir: str,
+                         threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    coded, index = _graph(spark, tables_dir, threshold)
+    paths = gr.shortest_path_counts(coded)
+    return gr.decode(paths, index, {"root": "root_id", "target": "target_id"}).select(
+        F.col("root_id").alias("root"), F.col("target_id").alias("target"),
+        F.col("distance").cast("int"), "paths")
+
+
+def _scores(spark: SparkSession, tables_dir: str, threshold: int):
+    coded, index = _graph(spark, tables_dir, threshold)
+    return cut_lineage(gr.edge_betweenness(coded)), index
+
+
+def betweenness_report(spark: SparkSession, tables_dir: str,
+                       threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    scores, index = _scores(spark, tables_dir, threshold)
+    return _edge_ids(gr.rank_edges(scores), index).select(
+        "user_id_1", "user_id_2", "betweenness", "rank")
+
+
+def remove_top_betweenness_edge(spark: SparkSession, tables_dir: str,
+                                threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    scores, index = _scores(spark, tables_dir, threshold)
+    return _edge_ids(gr.remove_top_edge(scores, scores), index).select(
+        "user_id_1", "user_id_2", "betweenness")
+
+
+def _vertex_ids(df: DataFrame, index: DataFrame) -> DataFrame:
+    labelled = gr.decode(df, index, {"v": "user_id"})
+    return gr.decode(labelled.withColumnRenamed("component", "_c"), index, {"_c": "community"})
+
+
+def user_graph_components(spark: SparkSession, tables_dir: str,
+                          threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    coded, index = _graph(spark, tables_dir, threshold)
+    return _vertex_ids(gr.connected_components(coded), index).select(
+        "user_id", F.col("community").alias("component"), "size")
+
+
+def component_modularity(spark: SparkSession, tables_dir: str,
+                         threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    coded, _ = _graph(spark, tables_dir, threshold)
+    components = gr.connected_components(coded)
+    if coded.isEmpty():
+        return spark.createDataFrame([(0, 0, None)],
+                                     "components bigint, edges bigint, modularity double")
+    return (gr.modularity(coded, components.select("v", F.col("component").alias("community")))
+            .select(F.col("communities").alias("components"), "edges", "modularity"))
+
+
+def community_report(spark: SparkSession, tables_dir: str,
+                     threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    coded, index = _graph(spark, tables_dir, threshold)
+    membership, _ = gr.girvan_newman(coded)
+    return _vertex_ids(membership, index).select("user_id", "community", "size")
+
+
+def community_report_capped(spark: SparkSession, tables_dir: str,
+                            threshold: int = GRAPH_THRESHOLD,
+                            max_removals: int = 10) -> DataFrame:
+    coded, index = _graph(spark, tables_dir, threshold)
+    membership, truncated = gr.girvan_newman(coded, max_removals)
+    return (_vertex_ids(membership, index)
+            .select("user_id", "community", "size", F.lit(truncated).alias("truncated")))

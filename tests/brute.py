@@ -35,3 +35,98 @@ def baskets_from(pairs, key_first: bool = True) -> list[frozenset]:
         else:
             groups[b].add(a)
     return [frozenset(v) for v in groups.values()]
+
+
+def bfs_counts(adj: dict, root) -> dict:
+    """Distance and number of shortest paths from ``root`` to every reachable vertex."""
+    dist, sigma = {root: 0}, {root: 1}
+    frontier = [root]
+    while frontier:
+        nxt = {}
+        for v in frontier:
+            for w in adj[v]:
+                if w not in dist or dist[w] == dist[v] + 1:
+                    if w not in dist:
+                        nxt[w] = 0
+                        dist[w] = dist[v] + 1
+                    if dist[w] == dist[v] + 1:
+                        nxt[w] = nxt.get(w, 0) + sigma[v]
+        sigma.update(nxt)
+        frontier = list(nxt)
+    return {v: (dist[v], sigma[v]) for v in dist}
+
+
+def edge_betweenness(edges: list[tuple]) -> dict:
+    """Pair-counting definition: sum over pairs {s, t} of sigma_st(e) / sigma_st."""
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    info = {v: bfs_counts(adj, v) for v in adj}
+    out = {}
+    for a, b in edges:
+        total = 0.0
+        for s in adj:
+            for t in adj:
+                if s >= t or t not in info[s]:
+                    continue
+                d_st, sig_st = info[s][t]
+                for x, y in ((a, b), (b, a)):
+                    if x in info[s] and t in info[y]:
+                        dx, sx = info[s][x]
+                        dy, sy = info[y][t]
+                        if dx + 1 + dy == d_st:
+                            total += sx * sy / sig_st
+        out[(a, b)] = total
+    return out
+
+
+def components(edges: list[tuple], vertices=None) -> dict:
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    for v in vertices or []:
+        adj.setdefault(v, set())
+    label = {}
+    for v in sorted(adj):
+        if v in label:
+            continue
+        seen = set(bfs_counts(adj, v))
+        least = min(seen)
+        for w in seen:
+            label[w] = least
+    return label
+
+
+def modularity(edges: list[tuple], label: dict) -> float:
+    m = len(edges)
+    deg = Counter()
+    for a, b in edges:
+        deg[a] += 1
+        deg[b] += 1
+    inside = Counter(label[a] for a, b in edges if label[a] == label[b])
+    dsum = Counter()
+    for v, c in label.items():
+        dsum[c] += deg[v]
+    return sum(inside[c] / m - (dsum[c] / (2 * m)) ** 2 for c in dsum)
+
+
+def girvan_newman(edges: list[tuple], max_removals=None) -> tuple[dict, bool]:
+    """Plain Girvan-Newman with the tie rules; returns (labels, truncated)."""
+    vertices = sorted({v for e in edges for v in e})
+    current = sorted(edges)
+    best = (round(modularity(edges, components(current, vertices)), 9), 0,
+            components(current, vertices))
+    k = 0
+    limit = len(edges) if max_removals is None else min(len(edges), max_removals)
+    while k < limit:
+        scores = edge_betweenness(current)
+        top = min(scores, key=lambda e: (-round(scores[e], 9), e))
+        current.remove(top)
+        k += 1
+        labels = components(current, vertices)
+        q = round(modularity(edges, labels), 9)
+        if q >= best[0]:
+            best = (q, k, labels)
+    return best[2], (max_removals is not None and max_removals < len(edges))
