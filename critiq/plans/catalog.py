@@ -19,6 +19,7 @@ from critiq.operators import similarity as sim
 from critiq.operators import sketches
 from critiq.session import cut_lineage
 from critiq.sources import readers
+from critiq.streaming import jobs as sj
 
 
 # ---------------------------------------------------------------- inputs
@@ -537,3 +538,51 @@ def community_report_capped(spark: SparkSession, tables_dir: str,
     membership, truncated = gr.girvan_newman(coded, max_removals)
     return (_vertex_ids(membership, index)
             .select("user_id", "community", "size", F.lit(truncated).alias("truncated")))
+
+
+# ---------------------------------------------------------------- streaming over the feed
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from critiq.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def review_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.ingest_reviews(spark, readers.table_path(tables_dir, "reviews"),
+                             _stream_root(spark, "ingest"))
+
+
+def stream_business_running_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.business_running_stars(spark, readers.table_path(tables_dir, "reviews"),
+                                     _stream_root(spark, "business-stars"))
+
+
+def stream_state_stars_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.state_stars_live(spark, readers.table_path(tables_dir, "reviews"),
+                               _businesses(spark, tables_dir), _stream_root(spark, "state-stars"))
+
+
+def stream_daily_top_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.daily_top_businesses(spark, readers.table_path(tables_dir, "reviews"),
+                                   _stream_root(spark, "daily-top"))
+
+
+def stream_late_review_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audit, _ = sj.late_review_audit(spark, readers.table_path(tables_dir, "reviews"),
+                                    _stream_root(spark, "late-audit"))
+    return audit
+
+
+def stream_first_review_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.first_review_per_user(spark, readers.table_path(tables_dir, "reviews"),
+                                    _stream_root(spark, "first-review"))
+
+
+def stream_hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.hourly_review_counts(spark, readers.table_path(tables_dir, "reviews"),
+                                   _stream_root(spark, "hourly"))
+
+
+def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.watermarked_hourly_counts(spark, readers.table_path(tables_dir, "reviews"),
+                                        _stream_root(spark, "watermarked"))

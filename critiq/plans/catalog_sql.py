@@ -331,3 +331,50 @@ exact AS (SELECT b1, b2, common, common / (s1.n + s2.n - common) AS similarity
 
 EXACT_SIMILAR_BUSINESS_PAIRS_SQL = _EXACT + """
 SELECT b1 AS business_id_1, b2 AS business_id_2, common, similarity FROM exact"""
+
+# ---------------------------------------------------------------- streaming results
+
+REVIEW_FEED_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM reviews"
+
+STREAM_BUSINESS_RUNNING_STARS_SQL = _CURRENT + """
+SELECT business_id, count(*) AS review_count,
+       avg(CASE WHEN stars BETWEEN 1 AND 5 THEN stars END) AS mean_stars
+FROM cur WHERE business_id IS NOT NULL GROUP BY 1"""
+
+STREAM_STATE_STARS_LIVE_SQL = _JOINED + """
+SELECT state, count(*) AS review_count, avg(ustars) AS mean_stars FROM joined GROUP BY 1"""
+
+_FIRST_ARRIVAL = """
+WITH first AS (
+  SELECT * FROM reviews
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) = 1),
+f AS (SELECT *, epoch_us(date) AS d_us, epoch_us(ingested_at) AS i_us,
+             CAST(floor(epoch_us(date) / 86400000000) AS BIGINT) AS day_no FROM first)
+"""
+
+STREAM_DAILY_TOP_BUSINESSES_SQL = _FIRST_ARRIVAL + """
+SELECT CAST(DATE '1970-01-01' + CAST(day_no AS INTEGER) AS DATE) AS day, CAST(rank AS INT) AS rank,
+       business_id, review_count FROM (
+  SELECT day_no, business_id, count(*) AS review_count,
+         row_number() OVER (PARTITION BY day_no ORDER BY count(*) DESC, business_id) AS rank
+  FROM f WHERE business_id IS NOT NULL AND i_us <= (day_no + 1) * 86400000000 + 48 * 3600000000
+  GROUP BY day_no, business_id) WHERE rank <= 10"""
+
+STREAM_LATE_REVIEW_AUDIT_SQL = _FIRST_ARRIVAL + """
+SELECT CAST(DATE '1970-01-01' + CAST(day_no AS INTEGER) AS DATE) AS day, count(*) AS reviews,
+       count(*) FILTER (WHERE i_us - d_us > 24 * 3600000000) AS late,
+       max((i_us - d_us) / 3600000000.0) AS max_delay_hours
+FROM f GROUP BY day_no"""
+
+STREAM_FIRST_REVIEW_PER_USER_SQL = """
+SELECT user_id, review_id, date, business_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY date, review_id, ingested_at) AS rn
+  FROM reviews WHERE user_id IS NOT NULL) WHERE rn = 1"""
+
+STREAM_HOURLY_REVIEW_COUNTS_SQL = """
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp((h + 1) * 3600) AS window_end,
+       count(DISTINCT review_id) AS review_count
+FROM (SELECT review_id, CAST(floor(epoch_us(date) / 3600000000) AS BIGINT) AS h,
+             epoch_us(ingested_at) AS i_us FROM reviews)
+WHERE i_us <= (h + 1) * 3600000000 + 24 * 3600000000
+GROUP BY h"""
