@@ -22,7 +22,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critiq.operators import graph as gr
+from critiq.operators import itemsets as its
+from critiq.operators import recommend as rc
 from critiq.operators import reviews as rv
+from critiq.operators import similarity as sim
+from critiq.session import cut_lineage
 from critiq.sources import readers, sinks
 from critiq.sources.schemas import REVIEW_SCHEMA
 
@@ -111,21 +116,105 @@ def validate_reviews_job(spark: SparkSession, reviews_path: str, valid_out: str,
     return spark.read.schema(REVIEW_SCHEMA).parquet(valid_out)
 
 
+# ---------------------------------------------------------------- interaction and rating jobs
+
+def _interactions(spark: SparkSession, path: str) -> DataFrame:
+    return readers.read_interactions(spark, path)
+
+
+def itemsets_job(spark: SparkSession, case: int, support: int, input_path: str,
+                 out_path: str, n_chunks: int = 4) -> DataFrame:
+    """Two-pass frequent itemsets; case 1 mines user baskets, any other case business baskets.
+
+    Writes the itemset report (candidates, then frequent itemsets, one line per
+    size) and returns the frequent itemsets with their supports.
+    """
+    clean = readers.clean_interactions(_interactions(spark, input_path))
+    key, item = ("user_id", "business_id") if int(case) == 1 else ("business_id", "user_id")
+    pairs = its.basket_items(clean, key, item)
+    counted, frequent = its.son_frequent_itemsets(pairs, int(support),
+                                                  its.safe_chunks(int(support), n_chunks))
+    sinks.write_itemset_report(counted, frequent, out_path)
+    return frequent
+
+
+def active_itemsets_job(spark: SparkSession, threshold: int, support: int, input_path: str,
+                        out_path: str, n_chunks: int = 4) -> DataFrame:
+    """Frequent itemsets over baskets of users with more than ``threshold`` rows."""
+    rows = (readers.drop_header_rows(_interactions(spark, input_path))
+            .where(F.col("business_id").isNotNull()))
+    qualified = its.qualified_baskets(rows, int(threshold)).select("user_id")
+    pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"), "user_id", "business_id")
+    counted, frequent = its.son_frequent_itemsets(pairs, int(support),
+                                                  its.safe_chunks(int(support), n_chunks))
+    sinks.write_itemset_report(counted, frequent, out_path)
+    return frequent
+
+
+def similar_businesses_job(spark: SparkSession, input_path: str, out_path: str,
+                           threshold: float = 0.5, bands: int = 51, rows: int = 2) -> DataFrame:
+    """Business pairs with visitor Jaccard >= threshold via LSH; CSV ordered by both ids."""
+    members = cut_lineage(sim.set_members(
+        readers.clean_interactions(_interactions(spark, input_path)), "business_id", "user_id"))
+    candidates = cut_lineage(sim.lsh_candidate_pairs(
+        sim.minhash_signatures(members, "xxhash", bands * rows), bands, rows))
+    found = (sim.verified_pairs(members, candidates, threshold)
+             .select(F.col("set_1").alias("business_id_1"), F.col("set_2").alias("business_id_2"),
+                     "similarity"))
+    sinks.write_result_csv(found, out_path, ["business_id_1", "business_id_2"])
+    return found
+
+
+def prediction_job(spark: SparkSession, train_path: str, test_path: str, method: str,
+                   out_path: str) -> DataFrame:
+    """Predict stars for the test pairs: ``1``/``als``, ``2``/``user_cf``, else item-based."""
+    raw_train = readers.read_ratings(spark, train_path)
+    raw_test = readers.read_ratings(spark, test_path)
+    train = readers.clean_ratings(raw_train)
+    pairs = rc.distinct_test_pairs(raw_test)
+    method = str(method)
+    if method in ("1", "als"):
+        users, businesses = rc.id_indexes(raw_train, raw_test)
+        predictions = rc.predict_als(train, pairs, users, businesses)
+    elif method in ("2", "user_cf"):
+        predictions = rc.predict_user_cf(train, pairs)
+    else:
+        predictions = rc.predict_item_cf(train, pairs)
+    predictions = cut_lineage(predictions)
+    sinks.write_result_csv(predictions, out_path, ["user_id", "business_id"])
+    return predictions
+
+
+def community_job(spark: SparkSession, threshold: int, input_path: str, betweenness_out: str,
+                  communities_out: str, max_removals: int | None = None) -> DataFrame:
+    """Betweenness report of the co-visit graph and its Girvan-Newman communities."""
+    clean = readers.clean_interactions(_interactions(spark, input_path))
+    coded, index = gr.index_graph(gr.cooccurrence_edges(clean, int(threshold)))
+    scores = gr.decode(gr.rank_edges(cut_lineage(gr.edge_betweenness(coded))), index,
+                       {"a": "user_id_1", "b": "user_id_2"})
+    sinks.write_betweenness_report(scores, betweenness_out)
+    membership, _ = gr.girvan_newman(coded, max_removals)
+    named = gr.decode(gr.decode(membership, index, {"v": "user_id"})
+                      .withColumnRenamed("component", "_c"), index, {"_c": "community"})
+    sinks.write_community_report(named.select("user_id", "community", "size"), communities_out)
+    return named
+
+
 def _main(argv: list[str]) -> None:
     from critiq.session import build_session
     spark = build_session()
     command, args = argv[0], argv[1:]
-    if command == "summary":
-        review_summary_job(spark, *args)
-    elif command == "state-stars":
-        state_stars_job(spark, *args)
-    elif command == "validate":
-        validate_reviews_job(spark, *args)
-    elif command == "upsert":
+    commands = {
+        "summary": review_summary_job, "state-stars": state_stars_job,
+        "validate": validate_reviews_job, "itemsets": itemsets_job,
+        "active-itemsets": active_itemsets_job, "similar": similar_businesses_job,
+        "predict": prediction_job, "communities": community_job,
+    }
+    if command == "upsert":
         upsert_reviews(spark, args[1], readers.read_reviews(spark, args[0]))
     else:
-        from critiq.plans import jobs_mining
-        jobs_mining.run(spark, command, args)
+        commands[command](spark, *args)
+    spark.stop()
 
 
 if __name__ == "__main__":

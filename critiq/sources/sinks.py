@@ -1,9 +1,9 @@
 """Distributed sinks for job results.
 
-Every writer is a Spark write: results are never collected to the driver.  The
-text reports are written as ordered fragments with an empty line separator, so
-several tasks write consecutive part files and the report is the parts read in
-name order (``read_report`` does exactly that).
+Every writer is a Spark write: results are never collected to the driver.
+Text reports are globally sorted before writing, so several tasks write
+consecutive part files and the report is the parts read in name order
+(``read_report`` does exactly that).
 """
 
 from __future__ import annotations
@@ -44,20 +44,19 @@ def write_result_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def _write_fragments(fragments: DataFrame, path: str) -> None:
-    """Write (key..., value) fragments in key order with no separator between them."""
-    keys = [c for c in fragments.columns if c != "value"]
-    (fragments.orderBy(*keys).select("value")
-     .write.mode("overwrite").option("lineSep", "").text(path))
+def _write_lines(lines: DataFrame, path: str) -> None:
+    """Write (key..., value) rows as text lines in key order."""
+    keys = [c for c in lines.columns if c != "value"]
+    lines.orderBy(*keys).select("value").write.mode("overwrite").text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> str:
-    """Concatenate a fragment report's part files in order (for tests and checks)."""
-    parts = (spark.read.option("lineSep", "\u0000").text(path)
+    """A text report's lines, read back in order and joined with newlines."""
+    parts = (spark.read.text(path)
              .withColumn("_file", F.input_file_name())
              .withColumn("_pos", F.monotonically_increasing_id()))
     rows = parts.orderBy("_file", "_pos").select("value").collect()
-    return "".join(r.value for r in rows)
+    return "\n".join(r.value for r in rows)
 
 
 def _tuple_text(items: Column) -> Column:
@@ -66,22 +65,17 @@ def _tuple_text(items: Column) -> Column:
     return F.concat(F.lit("("), F.array_join(quoted, ", "), F.lit(")"))
 
 
-def itemset_fragments(itemsets: DataFrame, section: int) -> DataFrame:
-    """One fragment per itemset of a report section, sorted by size then items.
+def _size_lines(itemsets: DataFrame, section: int) -> DataFrame:
+    """One line per itemset size: the size's itemsets in order, comma-separated.
 
-    The first itemset of each size opens its line (after a blank line unless it
-    is the section's first size); the others follow after a comma.  Only the
-    per-size minima are aggregated, never a whole size group.
+    Each line gathers exactly what it prints, so a line's length is bounded
+    by the report itself.
     """
-    sets = itemsets.select("items", F.size("items").alias("size"))
-    firsts = sets.groupBy("size").agg(F.min("items").alias("_first"))
-    first_size = sets.agg(F.min("size").alias("_min_size"))
-    tagged = sets.join(firsts, "size").crossJoin(first_size)
-    lead = (F.when(F.col("items") != F.col("_first"), F.lit(","))
-            .when(F.col("size") == F.col("_min_size"), F.lit(""))
-            .otherwise(F.lit("\n\n")))
-    return tagged.select(F.lit(section).alias("_section"), "size", "items",
-                         F.concat(lead, _tuple_text(F.col("items"))).alias("value"))
+    ordered = F.array_sort(F.collect_list(F.struct("items", _tuple_text(F.col("items"))
+                                                   .alias("t"))))
+    return (itemsets.groupBy(F.size("items").alias("size"))
+            .agg(F.array_join(F.transform(ordered, lambda s: s["t"]), ",").alias("value"))
+            .select(F.lit(section).alias("_section"), "size", F.lit(0).alias("_blank"), "value"))
 
 
 def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
@@ -91,39 +85,38 @@ def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str)
     two sections.
     """
     spark = candidates.sparkSession
-    heads = spark.createDataFrame(
-        [(0, 0, [], "Candidates:\n"), (2, 0, [], "\n\nFrequent Itemsets:\n")],
-        "_section int, size int, items array<string>, value string")
-    body = (heads.unionByName(itemset_fragments(candidates, 1))
-            .unionByName(itemset_fragments(frequent, 3)))
-    _write_fragments(body.select("_section", "size", "items", "value"), path)
+    blank_row = "_section int, size int, _blank int, value string"
+    heads = spark.createDataFrame([(0, 0, 0, "Candidates:"), (2, 0, 0, "Frequent Itemsets:")],
+                                  blank_row)
+    lines = None
+    for section, sets in ((1, candidates), (3, frequent)):
+        per_size = _size_lines(sets, section)
+        # a blank line before every size line except the first of its section
+        blanks = (per_size.select("_section", "size")
+                  .join(per_size.agg(F.min("size").alias("_first")),
+                        F.col("size") > F.col("_first"))
+                  .select("_section", "size", F.lit(-1).alias("_blank"), F.lit("").alias("value")))
+        body = per_size.unionByName(blanks)
+        lines = body if lines is None else lines.unionByName(body)
+    section_gap = spark.createDataFrame([(1, 1 << 30, 0, "")], blank_row)
+    _write_lines(heads.unionByName(lines).unionByName(section_gap), path)
 
 
 def write_betweenness_report(scores: DataFrame, path: str) -> None:
     """Lines ``('u1', 'u2'), score`` in rank order (betweenness descending, then edge)."""
     line = F.concat(F.lit("('"), F.col("user_id_1"), F.lit("', '"), F.col("user_id_2"),
                     F.lit("'), "), F.col("betweenness").cast("string"))
-    first = scores.agg(F.min("rank").alias("_first"))
-    lead = F.when(F.col("rank") == F.col("_first"), F.lit("")).otherwise(F.lit("\n"))
-    fragments = scores.crossJoin(first).select("rank", F.concat(lead, line).alias("value"))
-    _write_fragments(fragments, path)
+    _write_lines(scores.select("rank", line.alias("value")), path)
 
 
 def write_community_report(communities: DataFrame, path: str) -> None:
     """One line ``'u1', 'u2', ...`` per community, by size then first member.
 
     ``communities`` has one row per vertex: user_id, community (least member), size.
-    Members are written one fragment each, so no community is gathered in one row.
     """
     quoted = F.concat(F.lit("'"), F.col("user_id"), F.lit("'"))
-    first_size = communities.agg(F.min("size").alias("_s"))
-    smallest = communities.where(F.col("user_id") == F.col("community"))
-    first_label = (smallest.join(first_size, smallest["size"] == first_size["_s"])
-                   .agg(F.min("community").alias("_c")))
-    tagged = communities.crossJoin(first_label)
-    lead = (F.when(F.col("user_id") != F.col("community"), F.lit(", "))
-            .when(F.col("community") == F.col("_c"), F.lit(""))
-            .otherwise(F.lit("\n")))
-    fragments = tagged.select("size", "community", "user_id",
-                              F.concat(lead, quoted).alias("value"))
-    _write_fragments(fragments, path)
+    lines = (communities.groupBy("size", "community")
+             .agg(F.array_join(F.array_sort(F.collect_list(
+                 F.struct(F.col("user_id"), quoted.alias("q")))).getField("q"), ", ")
+                  .alias("value")))
+    _write_lines(lines, path)
