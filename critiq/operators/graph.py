@@ -172,7 +172,7 @@ def shortest_path_counts(edges: DataFrame, batches: int = 1) -> DataFrame:
     return out
 
 
-def edge_betweenness(edges: DataFrame, batches: int = 1) -> DataFrame:
+def distributed_edge_betweenness(edges: DataFrame, batches: int = 1) -> DataFrame:
     """``(a, b, betweenness)``: sum over vertex pairs of the share of shortest paths on the edge.
 
     Brandes accumulation: a vertex ``w`` at depth ``d`` passes
@@ -211,6 +211,122 @@ def edge_betweenness(edges: DataFrame, batches: int = 1) -> DataFrame:
     return total.groupBy("a", "b").agg((F.sum("credit") / 2).alias("betweenness"))
 
 
+def _csr(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    src = np.concatenate([a, b])
+    dst = np.concatenate([b, a])
+    order = np.argsort(src, kind="stable")
+    indptr = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(indptr, src + 1, 1)
+    return np.cumsum(indptr), dst[order]
+
+
+def _expand(indptr: np.ndarray, frontier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adjacency slots of the frontier vertices, and the vertex owning each slot."""
+    starts, ends = indptr[frontier], indptr[frontier + 1]
+    counts = ends - starts
+    total = int(counts.sum())
+    owner = np.repeat(frontier, counts)
+    first = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    return first + np.arange(total), owner
+
+
+def brandes_credits(indptr: np.ndarray, indices: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Brandes dependency credits per adjacency slot, summed over ``roots``.
+
+    The credit of slot (w -> v) is what child ``w`` passes to parent ``v``; an
+    undirected edge's betweenness is the sum over both of its slots, halved.
+    """
+    n = len(indptr) - 1
+    credits = np.zeros(len(indices))
+    for root in roots:
+        dist = np.full(n, -1, dtype=np.int64)
+        sigma = np.zeros(n)
+        dist[root], sigma[root] = 0, 1.0
+        frontier = np.array([root], dtype=np.int64)
+        levels = [frontier]
+        depth = 0
+        while True:
+            slots, owner = _expand(indptr, frontier)
+            reached = indices[slots]
+            fresh = dist[reached] == -1
+            dist[reached[fresh]] = depth + 1
+            on_next = dist[reached] == depth + 1
+            np.add.at(sigma, reached[on_next], sigma[owner[on_next]])
+            frontier = np.unique(reached[fresh])
+            if frontier.size == 0:
+                break
+            levels.append(frontier)
+            depth += 1
+        delta = np.zeros(n)
+        for d in range(len(levels) - 1, 0, -1):
+            slots, owner = _expand(indptr, levels[d])
+            parent = indices[slots]
+            up = dist[parent] == d - 1
+            slots, owner, parent = slots[up], owner[up], parent[up]
+            credit = sigma[parent] / sigma[owner] * (1.0 + delta[owner])
+            np.add.at(delta, parent, credit)
+            credits[slots] += credit
+    return credits
+
+
+BETWEENNESS_SCHEMA = "a long, b long, credit double"
+
+
+def _local_betweenness(labelled: DataFrame, roots_per_task: int) -> DataFrame:
+    """Betweenness credits of bounded components, roots split across tasks.
+
+    ``labelled`` holds ``(component, size, a, b)``.  Each component's edges are
+    copied to ``ceil(size / roots_per_task)`` groups; group ``i`` runs Brandes
+    from the vertices whose rank in the component is ``i`` modulo the group count.
+    """
+    groups = (labelled.select("component", "size").distinct()
+              .select("component", F.explode(F.sequence(
+                  F.lit(0), F.ceil(F.col("size") / F.lit(roots_per_task)).cast("int") - 1))
+                      .alias("part"),
+                      F.ceil(F.col("size") / F.lit(roots_per_task)).cast("int").alias("parts")))
+    copies = labelled.select("component", "a", "b").join(groups, "component")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        part, parts = int(pdf["part"].iloc[0]), int(pdf["parts"].iloc[0])
+        vertices = np.unique(np.concatenate([pdf["a"].to_numpy(), pdf["b"].to_numpy()]))
+        a = np.searchsorted(vertices, pdf["a"].to_numpy())
+        b = np.searchsorted(vertices, pdf["b"].to_numpy())
+        indptr, indices = _csr(a, b, len(vertices))
+        roots = np.arange(part, len(vertices), parts)
+        credits = brandes_credits(indptr, indices, roots)
+        owner = np.repeat(np.arange(len(vertices)), np.diff(indptr))
+        lo = np.minimum(owner, indices)
+        hi = np.maximum(owner, indices)
+        out = pd.DataFrame({"a": vertices[lo], "b": vertices[hi], "credit": credits})
+        return out.groupby(["a", "b"], as_index=False)["credit"].sum()
+
+    return copies.groupBy("component", "part").applyInPandas(run, BETWEENNESS_SCHEMA)
+
+
+def edge_betweenness(edges: DataFrame, local_limit: int = 5000, roots_per_task: int = 256,
+                     batches: int = 1) -> DataFrame:
+    """``(a, b, betweenness)`` of every edge, summed over all vertex pairs and halved.
+
+    Components of at most ``local_limit`` vertices run Brandes in numpy, their
+    roots spread over several tasks; larger components run the distributed
+    level-by-level version.  Both give the same sums.
+    """
+    edges = cut_lineage(edges.select("a", "b"))
+    components = connected_components(edges)
+    labelled = cut_lineage(edges.join(components.select(F.col("v").alias("a"), "component",
+                                                        "size"), "a"))
+    small = labelled.where(F.col("size") <= local_limit)
+    big = labelled.where(F.col("size") > local_limit).select("a", "b")
+    parts = [_local_betweenness(small, roots_per_task)
+             .groupBy("a", "b").agg((F.sum("credit") / 2).alias("betweenness"))]
+    if not big.isEmpty():
+        parts.append(distributed_edge_betweenness(big, batches))
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def rank_edges(scores: DataFrame) -> DataFrame:
     """Add ``rank``: betweenness rounded to 9 decimals descending, then (a, b).
 
@@ -366,7 +482,7 @@ def _distributed_log(edges: DataFrame, degrees: DataFrame, m_total: int,
     rows = []
     step = 0
     while (limit is None or step < limit) and not current.isEmpty():
-        scores = edge_betweenness(current)
+        scores = distributed_edge_betweenness(current)
         top = (scores.orderBy(F.round("betweenness", DECIMALS).desc(), "a", "b")
                .limit(1).first())
         current = cut_lineage(current.where(~((F.col("a") == top.a) & (F.col("b") == top.b))))

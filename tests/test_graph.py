@@ -1,6 +1,7 @@
 """Graph queries against brute-force definitions, on sf0.01 and the seven-vertex graph."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from critiq.operators import graph as gr
 from critiq.plans import catalog
@@ -87,3 +88,15 @@ def test_capped_search(spark):
     membership, truncated = gr.girvan_newman(coded, max_removals=0)
     assert truncated
     assert {r.component for r in membership.collect()} == {0}
+
+
+def test_local_and_distributed_betweenness_agree(spark):
+    edges = catalog.user_cooccurrence_edges(spark, data_dir("sf0.01"))
+    coded, _ = gr.index_graph(edges.select(F.col("user_id_1").alias("src"),
+                                           F.col("user_id_2").alias("dst")))
+    local = {(r.a, r.b): r.betweenness
+             for r in gr.edge_betweenness(coded, roots_per_task=16).collect()}
+    spread = {(r.a, r.b): r.betweenness
+              for r in gr.edge_betweenness(coded, local_limit=0).collect()}
+    assert set(local) == set(spread)
+    assert all(abs(local[e] - spread[e]) < 1e-6 for e in local)
