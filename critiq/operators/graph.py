@@ -111,11 +111,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         hop = proposed.select(F.col("v").alias("label"), F.col("label").alias("_next"))
         jumped = (proposed.join(hop, "label", "left")
                   .select("v", F.least("label", F.coalesce("_next", "label")).alias("label")))
-        fresh = cut_lineage(jumped)
-        moved = (fresh.join(labels.withColumnRenamed("label", "_old"), "v")
-                 .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = fresh
-        if moved == 0:
+        fresh = cut_lineage(
+            jumped.join(labels.withColumnRenamed("label", "_old"), "v")
+            .select("v", "label", (F.col("label") != F.col("_old")).alias("_moved")))
+        labels = fresh.select("v", "label")
+        if fresh.where("_moved").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("v", F.col("label").alias("component"), "size")

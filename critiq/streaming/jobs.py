@@ -45,12 +45,14 @@ def ingest_reviews(spark: SparkSession, source: str, root: str,
     """Append every distinct review record to ``{root}/reviews`` exactly once.
 
     Re-deliveries inside a batch collapse on (review_id, ingested_at); rows
-    already stored are removed by an anti-join on the same key plus the
-    ingestion day, the table's partition column, so only matching partitions
-    are read.  A re-run batch finds its rows stored and appends nothing.
+    already stored are removed by an anti-join on the same key plus the UTC
+    month of ingestion, the table's partition column, so only the partitions
+    of the batch's months are read.  A re-run batch finds its rows stored and
+    appends nothing.
     """
     table = f"{root}/reviews"
-    stored_schema = T.StructType(REVIEW_SCHEMA.fields + [T.StructField("ingest_day", T.DateType())])
+    stored_schema = T.StructType(REVIEW_SCHEMA.fields
+                                 + [T.StructField("ingest_month", T.StringType())])
 
     def stored() -> DataFrame:
         try:
@@ -60,13 +62,14 @@ def ingest_reviews(spark: SparkSession, source: str, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = (batch.dropDuplicates(["review_id", "ingested_at"])
-                 .withColumn("ingest_day", _day_of(F.unix_micros("ingested_at"))))
-        keys = ["ingest_day", "review_id", "ingested_at"]
+                 .withColumn("ingest_month", F.substring(
+                     _day_of(F.unix_micros("ingested_at")).cast("string"), 1, 7)))
+        keys = ["ingest_month", "review_id", "ingested_at"]
         new = fresh.join(stored().select(*keys), keys, "left_anti")
-        new.write.mode("append").partitionBy("ingest_day").parquet(table)
+        new.write.mode("append").partitionBy("ingest_month").parquet(table)
 
     _run(review_stream(spark, source, max_files).writeStream.foreachBatch(handle), root, "ingest")
-    return stored().drop("ingest_day")
+    return stored().drop("ingest_month")
 
 
 # ---------------------------------------------------------------- latest-version aggregates
