@@ -301,3 +301,38 @@ def merge_latest(existing: DataFrame, updates: DataFrame) -> DataFrame:
     """
     cols = existing.columns
     return current_reviews(existing.unionByName(updates.select(*cols)), cols)
+
+
+def normalised_state(column: str = "state") -> Column:
+    """A region code as typed by people: blanks trimmed, upper case; empty becomes NULL."""
+    cleaned = F.upper(F.trim(F.col(column)))
+    return F.when(cleaned != "", cleaned)
+
+
+def normalised_state_average_stars(current: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Mean usable stars per *normalised* state code (' nv' and 'NV' together), ranked."""
+    directory = businesses.select("business_id", normalised_state().alias("state"))
+    return state_average_stars(current, directory)
+
+
+def business_categories(businesses: DataFrame) -> DataFrame:
+    """One row per (business_id, category): the comma-separated list split, trimmed, de-duplicated."""
+    parts = F.transform(F.split(F.col("categories"), ","), lambda c: F.trim(c))
+    return (businesses.where(F.col("categories").isNotNull())
+            .select("business_id", F.explode(F.array_distinct(parts)).alias("category"))
+            .where(F.col("category") != ""))
+
+
+def category_review_stats(current: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per category: businesses listed, their current reviews and mean usable stars.
+
+    Reviews are totalled per business before the join, so a business's reviews
+    are counted once for each of its distinct categories.
+    """
+    totals = per_business_totals(current)
+    listed = business_categories(businesses)
+    return (listed.join(totals, "business_id", "left")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("businesses"),
+                 F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("review_count"),
+                 F.try_divide(F.sum("star_sum"), F.sum("rated")).alias("mean_stars")))

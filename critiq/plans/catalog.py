@@ -586,3 +586,15 @@ def stream_hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sj.watermarked_hourly_counts(spark, readers.table_path(tables_dir, "reviews"),
                                         _stream_root(spark, "watermarked"))
+
+
+# ---------------------------------------------------------------- directory clean-ups
+
+def normalised_state_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = _current(spark, tables_dir, ["business_id", "stars"])
+    return rv.normalised_state_average_stars(cur, _businesses(spark, tables_dir))
+
+
+def category_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = _current(spark, tables_dir, ["business_id", "stars"])
+    return rv.category_review_stats(cur, _businesses(spark, tables_dir))

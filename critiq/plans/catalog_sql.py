@@ -378,3 +378,26 @@ FROM (SELECT review_id, CAST(floor(epoch_us(date) / 3600000000) AS BIGINT) AS h,
              epoch_us(ingested_at) AS i_us FROM reviews)
 WHERE i_us <= (h + 1) * 3600000000 + 24 * 3600000000
 GROUP BY h"""
+
+# ---------------------------------------------------------------- directory clean-ups
+
+NORMALISED_STATE_STARS_SQL = _CURRENT + """,
+nb AS (SELECT business_id, nullif(upper(trim(state)), '') AS state FROM businesses),
+j AS (SELECT nb.state, CASE WHEN cur.stars BETWEEN 1 AND 5 THEN cur.stars END AS ustars
+      FROM cur JOIN nb ON cur.business_id = nb.business_id WHERE nb.state IS NOT NULL)
+SELECT state, stars, CAST(row_number() OVER (ORDER BY stars DESC, state) AS INT) AS rank
+FROM (SELECT state, avg(ustars) AS stars FROM j GROUP BY state) WHERE stars IS NOT NULL
+"""
+
+CATEGORY_REVIEW_STATS_SQL = _CURRENT + """,
+cats AS (SELECT DISTINCT business_id, trim(c) AS category
+         FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c
+               FROM businesses WHERE categories IS NOT NULL) WHERE trim(c) <> ''),
+tot AS (SELECT business_id, count(*) AS n,
+               sum(CASE WHEN stars BETWEEN 1 AND 5 THEN stars END) AS s,
+               count(CASE WHEN stars BETWEEN 1 AND 5 THEN stars END) AS r
+        FROM cur WHERE business_id IS NOT NULL GROUP BY 1)
+SELECT category, count(*) AS businesses, CAST(coalesce(sum(n), 0) AS BIGINT) AS review_count,
+       sum(s) / nullif(sum(r), 0) AS mean_stars
+FROM cats LEFT JOIN tot USING (business_id) GROUP BY category
+"""

@@ -12,7 +12,8 @@ REVIEW_QUERIES = [
     "top_states_by_stars", "orphan_review_businesses", "business_review_stats",
     "top_businesses_per_state", "state_city_review_rollup", "monthly_state_average_stars",
     "state_five_star_share", "user_vote_totals", "review_star_revisions",
-    "review_records_validated", "current_reviews_upsert",
+    "review_records_validated", "current_reviews_upsert", "normalised_state_stars",
+    "category_review_stats",
 ]
 
 
