@@ -78,3 +78,23 @@ def test_itemsets_by_size_sorted(spark):
     df = spark.createDataFrame([(["b", "c"],), (["a", "c"],), (["a"],)], "items array<string>")
     rows = {r["size"]: r for r in its.itemsets_by_size(df.withColumn("size", F.size("items"))).collect()}
     assert rows[2]["itemsets"] == [["a", "c"], ["b", "c"]] and rows[2]["count"] == 2
+
+
+def test_per_state_itemsets_match_brute_force(spark):
+    con = duck("sf0.01")
+    rows = con.execute(
+        "SELECT DISTINCT b.state, i.user_id, i.business_id FROM interactions i "
+        "JOIN businesses b USING (business_id) WHERE i.user_id IS DISTINCT FROM 'user_id' "
+        "AND b.state IS NOT NULL").fetchall()
+    by_state = {}
+    for state, user, business in rows:
+        by_state.setdefault(state, []).append((user, business))
+    truth = {}
+    for state, pairs in by_state.items():
+        baskets = brute.baskets_from(pairs)
+        support = max(2, math.ceil(0.005 * len(baskets)))
+        for items, count in brute.frequent_itemsets(baskets, support).items():
+            truth[(state, items)] = count
+    got = {(r.state, tuple(r["items"])): r.support
+           for r in catalog.frequent_itemsets_per_state(spark, data_dir("sf0.01")).collect()}
+    assert got == truth
