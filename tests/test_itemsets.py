@@ -42,7 +42,6 @@ def test_son_candidates_contain_frequent_and_supports_are_exact(spark, clean_pai
     baskets = brute.baskets_from(clean_pairs)
     support = max(12, math.ceil(0.005 * len(baskets)))
     counted = catalog.candidate_itemset_support(spark, d).collect()
-    truth = brute.frequent_itemsets(baskets, 1) if False else None
     for row in counted:
         items = set(row["items"])
         assert row["support"] == sum(1 for b in baskets if items <= b)
