@@ -97,3 +97,22 @@ def test_per_state_itemsets_match_brute_force(spark):
     got = {(r.state, tuple(r["items"])): r.support
            for r in catalog.frequent_itemsets_per_state(spark, data_dir("sf0.01")).collect()}
     assert got == truth
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+BASKETS = st.lists(st.sets(st.sampled_from("abcdefg"), min_size=1, max_size=5),
+                   min_size=1, max_size=12)
+
+
+@settings(max_examples=6, deadline=None)
+@given(baskets=BASKETS, support=st.integers(1, 4), chunks=st.integers(1, 4))
+def test_son_equals_brute_force_for_any_chunking(spark, baskets, support, chunks):
+    rows = [(f"u{i:02d}", item) for i, basket in enumerate(baskets) for item in basket]
+    pairs = its.basket_items(spark.createDataFrame(rows, "user_id string, business_id string"),
+                             "user_id", "business_id")
+    counted, frequent = its.son_frequent_itemsets(pairs, support, chunks)
+    truth = brute.frequent_itemsets([frozenset(b) for b in baskets], support)
+    assert _as_dict(frequent) == truth
+    assert set(_as_dict(counted)) >= set(truth)
