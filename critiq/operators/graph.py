@@ -330,10 +330,12 @@ def edge_betweenness(edges: DataFrame, local_limit: int = 5000, roots_per_task:
 def rank_edges(scores: DataFrame) -> DataFrame:
     """Add ``rank``: betweenness rounded to 9 decimals descending, then (a, b).
 
-    The window sees one row per edge of the graph.
+    Ranks come from range partitions and per-partition offsets, so no single
+    task sees every edge.
     """
-    order = Window.orderBy(F.round("betweenness", DECIMALS).desc(), "a", "b")
-    return scores.withColumn("rank", F.row_number().over(order).cast("int"))
+    keyed = scores.withColumn("_nb", -F.round("betweenness", DECIMALS)).withColumn("_one", F.lit(1))
+    ranked = ordered_running_sum(keyed, ["_nb", "a", "b"], "_one", "_count", "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).drop("_nb", "_one", "_count")
 
 
 def remove_top_edge(edges: DataFrame, scores: DataFrame) -> DataFrame:
