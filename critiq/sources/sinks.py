@@ -2,13 +2,12 @@
 
 Every writer is a Spark write: results are never collected to the driver.
 Text reports are globally sorted before writing, so several tasks write
-consecutive part files and the report is the parts read in name order
-(``read_report`` does exactly that).
+consecutive part files and the report is the parts read in name order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,15 +49,6 @@ def _write_lines(lines: DataFrame, path: str) -> None:
     lines.orderBy(*keys).select("value").write.mode("overwrite").text(path)
 
 
-def read_report(spark: SparkSession, path: str) -> str:
-    """A text report's lines, read back in order and joined with newlines."""
-    parts = (spark.read.text(path)
-             .withColumn("_file", F.input_file_name())
-             .withColumn("_pos", F.monotonically_increasing_id()))
-    rows = parts.orderBy("_file", "_pos").select("value").collect()
-    return "\n".join(r.value for r in rows)
-
-
 def _tuple_text(items: Column) -> Column:
     """Python-tuple spelling: ('a') for one item, ('a', 'b') for more."""
     quoted = F.transform(items, lambda x: F.concat(F.lit("'"), x, F.lit("'")))

@@ -75,3 +75,13 @@ def spark_rows(df) -> list:
 
 def duck_rows(con, sql: str) -> list:
     return normalise(con.execute(sql).fetchall())
+
+
+def read_report(spark, path: str) -> str:
+    """A text report's lines, read back in part-file order and joined with newlines."""
+    from pyspark.sql import functions as F
+    parts = (spark.read.text(path)
+             .withColumn("_file", F.input_file_name())
+             .withColumn("_pos", F.monotonically_increasing_id()))
+    rows = parts.orderBy("_file", "_pos").select("value").collect()
+    return "\n".join(r.value for r in rows)

@@ -9,8 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from critiq.plans import catalog, jobs
-from critiq.sources import sinks
-from tests.conftest import data_dir
+from tests.conftest import data_dir, read_report
 
 
 def _csv(rows, header):
@@ -41,7 +40,7 @@ def test_itemset_report_format(spark, tmp_root):
     out = os.path.join(tmp_root, "itemsets")
     frequent = jobs.itemsets_job(spark, 1, 3, src, out)
     assert frequent.count() == 6
-    text = sinks.read_report(spark, out)
+    text = read_report(spark, out)
     assert text == ("Candidates:\n('a'),('b'),('c')\n\n('a', 'b'),('a', 'c'),('b', 'c')\n\n"
                     "Frequent Itemsets:\n('a'),('b'),('c')\n\n('a', 'b'),('a', 'c'),('b', 'c')")
 
@@ -92,9 +91,9 @@ def test_community_job_reports(spark, tmp_root):
     src = _csv(rows, ["user_id", "business_id"])
     b_out, c_out = os.path.join(tmp_root, "btw"), os.path.join(tmp_root, "com")
     jobs.community_job(spark, 2, src, b_out, c_out)
-    betweenness = sinks.read_report(spark, b_out).split("\n")
+    betweenness = read_report(spark, b_out).split("\n")
     assert betweenness[0] == "('B', 'D'), 12.0"
-    assert sinks.read_report(spark, c_out) == "'A', 'B', 'C'\n'D', 'E', 'F', 'G'"
+    assert read_report(spark, c_out) == "'A', 'B', 'C'\n'D', 'E', 'F', 'G'"
 
 
 def test_upsert_is_order_independent_and_idempotent(spark, tmp_root):
