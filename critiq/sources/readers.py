@@ -39,14 +39,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     """Scan ``path`` with a declared schema.
 
     JSON uses FAILFAST, so a malformed record fails the job; a missing key is a
-    NULL.  CSV is read without quote handling, every field as declared.
+    NULL.  CSV is read without quote handling, every field as declared; a
+    truncated line yields NULLs for its missing fields, which the cleaning
+    steps then drop.
     """
     fmt = fmt or _format_of(path)
     reader = spark.read.schema(schema)
     if fmt == "json":
         return reader.option("mode", "FAILFAST").json(path)
     if fmt == "csv":
-        return reader.option("quote", "").option("mode", "FAILFAST").csv(path)
+        return reader.option("quote", "").option("mode", "PERMISSIVE").csv(path)
     return reader.parquet(path)
 
 
