@@ -368,6 +368,21 @@ def modularity(edges: DataFrame, membership: DataFrame) -> DataFrame:
                    F.when(F.first("_m") > 0, F.sum(term)).alias("modularity"))
 
 
+def community_listing(membership: DataFrame) -> DataFrame:
+    """One row per community: its sorted members, size and report position.
+
+    ``membership`` is ``(v, component)``; communities are ordered by size, then
+    by their first member.  Each row holds one community's members, so its
+    size is that community's.
+    """
+    listed = (membership.groupBy(F.col("component").alias("community"))
+              .agg(F.array_sort(F.collect_list("v")).alias("members"))
+              .withColumn("size", F.size("members")))
+    keyed = listed.withColumn("_one", F.lit(1))
+    ranked = ordered_running_sum(keyed, ["size", "community"], "_one", "_count", "position")
+    return ranked.select("community", "members", "size", "position")
+
+
 # ---------------------------------------------------------------- Girvan-Newman
 
 def _dense_betweenness(adj: np.ndarray) -> np.ndarray:

@@ -435,11 +435,8 @@ def lsh_recall_report(spark: SparkSession, tables_dir: str, threshold: float = 0
 
 def similar_businesses_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
                               bands: int = 51, rows: int = 2) -> DataFrame:
-    members = cut_lineage(_business_members(spark, tables_dir))
-    signatures = sim.minhash_signatures(members, "xxhash", bands * rows)
-    candidates = cut_lineage(sim.lsh_candidate_pairs(signatures, bands, rows))
-    found = sim.verified_pairs(members, candidates, threshold)
-    return _named_pairs(found.select("set_1", "set_2", "similarity"))
+    members = _business_members(spark, tables_dir)
+    return _named_pairs(sim.similar_pairs(members, threshold, bands, rows))
 
 
 # ---------------------------------------------------------------- co-visit graph

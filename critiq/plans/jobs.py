@@ -154,11 +154,9 @@ def active_itemsets_job(spark: SparkSession, threshold: int, support: int, input
 def similar_businesses_job(spark: SparkSession, input_path: str, out_path: str,
                            threshold: float = 0.5, bands: int = 51, rows: int = 2) -> DataFrame:
     """Business pairs with visitor Jaccard >= threshold via LSH; CSV ordered by both ids."""
-    members = cut_lineage(sim.set_members(
-        readers.clean_interactions(_interactions(spark, input_path)), "business_id", "user_id"))
-    candidates = cut_lineage(sim.lsh_candidate_pairs(
-        sim.minhash_signatures(members, "xxhash", bands * rows), bands, rows))
-    found = (sim.verified_pairs(members, candidates, threshold)
+    members = sim.set_members(readers.clean_interactions(_interactions(spark, input_path)),
+                              "business_id", "user_id")
+    found = (sim.similar_pairs(members, threshold, bands, rows)
              .select(F.col("set_1").alias("business_id_1"), F.col("set_2").alias("business_id_2"),
                      "similarity"))
     sinks.write_result_csv(found, out_path, ["business_id_1", "business_id_2"])

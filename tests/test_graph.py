@@ -100,3 +100,10 @@ def test_local_and_distributed_betweenness_agree(spark):
               for r in gr.edge_betweenness(coded, local_limit=0).collect()}
     assert set(local) == set(spread)
     assert all(abs(local[e] - spread[e]) < 1e-6 for e in local)
+
+
+def test_community_listing_orders_by_size_then_first_member(spark):
+    membership = spark.createDataFrame([(5, 5), (6, 5), (7, 5), (1, 1), (2, 1), (3, 3), (4, 3)],
+                                       "v long, component long")
+    rows = gr.community_listing(membership).orderBy("position").collect()
+    assert [(r.members, r.position) for r in rows] == [([1, 2], 1), ([3, 4], 2), ([5, 6, 7], 3)]

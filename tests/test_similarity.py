@@ -73,3 +73,11 @@ def test_candidate_pairs_count_shared_bands(spark):
     assert got == {("a", "b"): 1, ("a", "c"): 1}
     buckets = sim.lsh_buckets(sigs, 2, 2).where(F.col("band") == 1).collect()
     assert [r.sets for r in buckets] == [["a", "c"]]
+
+
+def test_pair_jaccard_for_given_pairs(spark):
+    rows = [("x", 1), ("x", 2), ("x", 3), ("w", 3), ("w", 5)]
+    members = sim.set_members(spark.createDataFrame(rows, "s string, e int"), "s", "e")
+    pairs = spark.createDataFrame([("w", "x")], "set_1 string, set_2 string")
+    got = sim.pair_jaccard(members, pairs).first()
+    assert (got.common, got.similarity) == (1, 0.25)
