@@ -87,12 +87,20 @@ def top_by_count(current: DataFrame, key: str, k: int = 20,
     return top.withColumn("rank", rank.cast("int"))
 
 
-def _top_list(current: DataFrame, key: str, k: int, alias: str) -> DataFrame:
-    top = top_by_count(current, key, k, "count")
-    ordered = F.array_sort(F.collect_list(F.struct("rank", F.col(key).alias("id"), "count")))
-    return top.agg(F.transform(ordered, lambda s: F.struct(s["id"].alias("id"),
-                                                           s["count"].alias("count")))
-                   .alias(alias))
+def _id_counts(current: DataFrame, key: str) -> DataFrame:
+    return (current.where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.count(F.lit(1)).alias("count")))
+
+
+def _top_list(counts: DataFrame, key: str, k: int, alias: str) -> DataFrame:
+    """The ``k`` largest counts as an array of (id, count), plus the number of ids."""
+    top = counts.orderBy(F.col("count").desc(), F.col(key).asc()).limit(k)
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("_neg"),
+                                                   F.col(key).alias("id"), "count")))
+    listed = top.agg(F.transform(ordered, lambda s: F.struct(s["id"].alias("id"),
+                                                             s["count"].alias("count")))
+                     .alias(alias))
+    return listed.crossJoin(counts.agg(F.count(F.lit(1)).alias(f"_{alias}_n")))
 
 
 def review_summary(current: DataFrame, k: int = 20) -> DataFrame:
@@ -100,20 +108,22 @@ def review_summary(current: DataFrame, k: int = 20) -> DataFrame:
 
     Columns: useful_count, 5_stars_rating, longest_characters, distinct_users,
     top_20_users, distinct_business, top_20_businesses (top lists are arrays of
-    (id, count) in rank order).  Only one-row frames are cross-joined.
+    (id, count) in rank order).  Distinct counts and top lists come from the
+    same per-id counts, so each id column is aggregated once; only one-row
+    frames are cross-joined.
     """
     scalars = current.agg(
         F.count_if(F.col("useful") > 0).alias("useful_count"),
         F.count_if(F.col("stars") == 5.0).alias("5_stars_rating"),
         F.coalesce(F.max(code_point_length("text")), F.lit(0)).cast("int")
-        .alias("longest_characters"),
-        F.count_distinct("user_id").alias("distinct_users"),
-        F.count_distinct("business_id").alias("distinct_business"))
-    users = _top_list(current, "user_id", k, "top_20_users")
-    businesses = _top_list(current, "business_id", k, "top_20_businesses")
+        .alias("longest_characters"))
+    users = _top_list(_id_counts(current, "user_id"), "user_id", k, "top_20_users")
+    businesses = _top_list(_id_counts(current, "business_id"), "business_id", k,
+                           "top_20_businesses")
     return (scalars.crossJoin(users).crossJoin(businesses)
             .select("useful_count", "5_stars_rating", "longest_characters",
-                    "distinct_users", "top_20_users", "distinct_business",
+                    F.col("_top_20_users_n").alias("distinct_users"), "top_20_users",
+                    F.col("_top_20_businesses_n").alias("distinct_business"),
                     "top_20_businesses"))
 
 
