@@ -135,20 +135,17 @@ def review_records_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into an empty review table in two batches, newest batch first.
+    """Merge the whole feed into an empty review table, then merge it again.
 
-    Versions of one review land in either batch, so the second merge sees both
-    older and newer rows; the stored table is read back from shared storage.
+    The second merge of the same input must change nothing; the stored table
+    is read back from shared storage.
     """
     from critiq.plans.jobs import upsert_reviews
     from critiq.session import scratch_path
     feed = _reviews(spark, tables_dir)
     table = scratch_path(spark, "review-table")
-    half = F.pmod(F.xxhash64("review_id", "ingested_at"), F.lit(2))
-    newest_first = [feed.where(half == 1), feed.where(half == 0)]
-    for batch in newest_first:
-        upsert_reviews(spark, table, batch)
-    return upsert_reviews(spark, table, None)
+    upsert_reviews(spark, table, feed)
+    return upsert_reviews(spark, table, feed)
 
 
 # ---------------------------------------------------------------- sketches

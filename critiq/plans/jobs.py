@@ -18,6 +18,7 @@ anything else for item-based filtering, as in the original command line.
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed version folders of a table: version number -> one folder path."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
         name = status.getPath().getName()
         if name.startswith(_VERSION_PREFIX) and fs.exists(
                 spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(found)
+            number = int(name[len(_VERSION_PREFIX):].split("-")[0])
+            found.setdefault(number, status.getPath().toString())
+    return found
 
 
-def _version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
+def _new_version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/{_VERSION_PREFIX}{version:08d}-{uuid.uuid4().hex}"
 
 
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:
@@ -64,23 +67,24 @@ def read_review_table(spark: SparkSession, table: str) -> DataFrame:
     versions = _versions(spark, table)
     if not versions:
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    return spark.read.schema(REVIEW_SCHEMA).parquet(_version_path(table, versions[-1]))
+    return spark.read.schema(REVIEW_SCHEMA).parquet(versions[max(versions)])
 
 
 def upsert_reviews(spark: SparkSession, table: str, updates: DataFrame | None) -> DataFrame:
     """Merge ``updates`` into the review table at ``table``; return the new table.
 
-    Each merge writes a new complete version folder and readers take the latest
-    one with a success marker, so a failed merge leaves the previous version in
-    place and a re-run is safe.  Older or repeated rows never replace newer ones.
+    Each merge writes a new, uniquely named version folder and readers take the
+    newest one with a success marker, so a failed merge leaves the previous
+    version in place, a re-run is safe and nothing is ever deleted.  Older or
+    repeated rows never replace newer ones.
     """
     if updates is None:
         return read_review_table(spark, table)
     versions = _versions(spark, table)
     merged = rv.merge_latest(read_review_table(spark, table),
                              updates.select(*REVIEW_SCHEMA.fieldNames()))
-    target = _version_path(table, (versions[-1] + 1) if versions else 0)
-    merged.write.mode("overwrite").parquet(target)
+    target = _new_version_path(table, (max(versions) + 1) if versions else 0)
+    merged.write.parquet(target)
     return spark.read.schema(REVIEW_SCHEMA).parquet(target)
 
 
@@ -111,8 +115,8 @@ def validate_reviews_job(spark: SparkSession, reviews_path: str, valid_out: str,
                          quarantine_out: str) -> DataFrame:
     """Typed load with validation: valid rows to one table, invalid ones with a reason."""
     valid, quarantine = rv.validate_reviews(readers.read_reviews(spark, reviews_path))
-    quarantine.write.mode("overwrite").parquet(quarantine_out)
-    valid.write.mode("overwrite").parquet(valid_out)
+    quarantine.write.parquet(quarantine_out)
+    valid.write.parquet(valid_out)
     return spark.read.schema(REVIEW_SCHEMA).parquet(valid_out)
 
 

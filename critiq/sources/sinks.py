@@ -1,6 +1,7 @@
 """Distributed sinks for job results.
 
-Every writer is a Spark write: results are never collected to the driver.
+Every writer is a Spark write: results are never collected to the driver, and
+a writer never replaces what already exists at its output path.
 Text reports are globally sorted before writing, so several tasks write
 consecutive part files and the report is the parts read in name order.
 """
@@ -34,19 +35,19 @@ def write_summary_json(summary: DataFrame, path: str) -> None:
         F.lit(',"distinct_business":'), F.col("distinct_business").cast("string"),
         F.lit(',"top20_business":'), _pairs_json(F.col("top_20_businesses")),
         F.lit("}"))
-    summary.select(line.alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    summary.select(line.alias("value")).coalesce(1).write.text(path)
 
 
 def write_result_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV with a header line, globally ordered when ``order_by`` is given."""
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
     """Write (key..., value) rows as text lines in key order."""
     keys = [c for c in lines.columns if c != "value"]
-    lines.orderBy(*keys).select("value").write.mode("overwrite").text(path)
+    lines.orderBy(*keys).select("value").write.text(path)
 
 
 def _tuple_text(items: Column) -> Column:

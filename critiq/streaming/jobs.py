@@ -171,6 +171,12 @@ def daily_top_businesses(spark: SparkSession, source: str, root: str, k: int = 1
             .where(F.col("rank") <= k).select("day", "rank", "business_id", "review_count"))
 
 
+_LATE_ROWS = T.StructType([
+    T.StructField("review_id", T.StringType()), T.StructField("user_id", T.StringType()),
+    T.StructField("business_id", T.StringType()), T.StructField("stars", T.DoubleType()),
+    T.StructField("date", T.TimestampType()), T.StructField("first_ingested_at", T.TimestampType()),
+    T.StructField("delay_hours", T.DoubleType())])
+
 _DAY_AUDIT = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("reviews", T.LongType()),
     T.StructField("late", T.LongType()), T.StructField("max_delay_hours", T.DoubleType())])
@@ -181,22 +187,21 @@ def late_review_audit(spark: SparkSession, source: str, root: str, late_after_ho
     """Per UTC day of writing: reviews, late ones and the greatest delay, plus the late records.
 
     Delay is first arrival minus writing time.  Late first arrivals are also
-    written to a side table, one folder per micro-batch (rewritten if a batch
-    re-runs).  Returns (audit, late records).
+    written to a side table, one folder per micro-batch (a re-run batch's copy
+    is read instead of added).  Returns (audit, late records).
     """
     table = BatchTable(spark, f"{root}/day_audit", _DAY_AUDIT)
-    side = f"{root}/late_reviews"
+    side = BatchTable(spark, f"{root}/late_reviews", _LATE_ROWS)
     changes = version_changes(review_stream(spark, source, max_files), "first")
     delay = (F.col("ingested_us") - F.col("date_us")) / F.lit(float(HOUR_US))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_delay", delay).withColumn("_late", F.col("_delay") > late_after_hours)
-        (rows.where((F.col("sign") > 0) & F.col("_late"))
-         .select("review_id", "user_id", "business_id", "stars",
-                 F.timestamp_micros("date_us").alias("date"),
-                 F.timestamp_micros("ingested_us").alias("first_ingested_at"),
-                 F.col("_delay").alias("delay_hours"))
-         .write.mode("overwrite").parquet(f"{side}/batch={batch_id:012d}"))
+        side.write(batch_id, rows.where((F.col("sign") > 0) & F.col("_late")).select(
+            "review_id", "user_id", "business_id", "stars",
+            F.timestamp_micros("date_us").alias("date"),
+            F.timestamp_micros("ingested_us").alias("first_ingested_at"),
+            F.col("_delay").alias("delay_hours")))
         delta = rows.groupBy(_day_of(F.col("date_us")).alias("day")).agg(
             F.sum("sign").cast("long").alias("reviews"),
             F.sum(F.when(F.col("_late"), F.col("sign")).otherwise(0)).cast("long").alias("late"),
@@ -209,11 +214,7 @@ def late_review_audit(spark: SparkSession, source: str, root: str, late_after_ho
         table.write(batch_id, merged)
 
     _run(changes.writeStream.foreachBatch(handle), root, "late_audit")
-    try:
-        late = spark.read.parquet(side).drop("batch")
-    except Exception:
-        late = spark.createDataFrame([], "review_id string")
-    return table.read(), late
+    return table.read(), side.read_log()
 
 
 # ---------------------------------------------------------------- native aggregations

@@ -2,13 +2,16 @@
 
 A ``BatchTable`` keeps one complete version folder per micro-batch id.  The
 handler of batch ``n`` reads the newest version older than ``n``, merges the
-batch into it and overwrites version ``n``; readers take the newest version
-with a success marker.  Re-running a batch after a failure therefore writes the
-same version again, and a restart resumes from the newest committed one.
+batch into it and writes version ``n`` to a new, uniquely named folder;
+readers take the newest version with a success marker.  Re-running a batch
+after a failure writes the same content again under another name (either
+copy may be read), a restart resumes from the newest committed version, and
+nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,32 +26,39 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> dict[int, str]:
+        """Committed folders: batch id -> one folder path."""
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
             name = status.getPath().getName()
             if name.startswith(_PREFIX) and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
-
-    def _at(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:012d}"
+                found.setdefault(int(name[len(_PREFIX):].split("-")[0]),
+                                 status.getPath().toString())
+        return found
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (older than ``before`` when given)."""
-        versions = [v for v in self._versions() if before is None or v < before]
+        versions = {v: p for v, p in self._versions().items() if before is None or v < before}
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._at(versions[-1]))
+        return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
+
+    def read_log(self) -> DataFrame:
+        """Every batch's rows, one committed folder per batch id (for per-batch logs)."""
+        paths = list(self._versions().values())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, version: int, df: DataFrame) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._at(version))
+        target = f"{self.path}/{_PREFIX}{version:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(target)
 
 
 def merging_handler(table: BatchTable,

@@ -91,3 +91,15 @@ def test_watermarked_counts_never_exceed_distinct_reviews(spark, con):
     assert all(r.review_count >= 1 for r in rows)
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
     assert sum(r.review_count for r in rows) <= sum(truth.values())
+
+
+def test_late_side_table_holds_each_late_review_once(spark, split_feed):
+    root, files = split_feed
+    run_id = tempfile.mkdtemp(prefix="critiq-late-", dir=root)
+    _deliver(files, os.path.join(run_id, "in"), 6)
+    audit, late = sj.late_review_audit(spark, os.path.join(run_id, "in"),
+                                       os.path.join(run_id, "out"), max_files=2)
+    late_rows = late.collect()
+    assert len({r.review_id for r in late_rows}) == len(late_rows)
+    assert len(late_rows) == sum(r.late for r in audit.collect())
+    assert all(r.delay_hours > 24 for r in late_rows)
