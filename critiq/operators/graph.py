@@ -251,7 +251,7 @@ def brandes_credits(indptr: np.ndarray, indices: np.ndarray, roots: np.ndarray)
             fresh = dist[reached] == -1
             dist[reached[fresh]] = depth + 1
             on_next = dist[reached] == depth + 1
-            np.add.at(sigma, reached[on_next], sigma[owner[on_next]])
+            sigma += np.bincount(reached[on_next], weights=sigma[owner[on_next]], minlength=n)
             frontier = np.unique(reached[fresh])
             if frontier.size == 0:
                 break
@@ -264,7 +264,7 @@ def brandes_credits(indptr: np.ndarray, indices: np.ndarray, roots: np.ndarray)
             up = dist[parent] == d - 1
             slots, owner, parent = slots[up], owner[up], parent[up]
             credit = sigma[parent] / sigma[owner] * (1.0 + delta[owner])
-            np.add.at(delta, parent, credit)
+            delta += np.bincount(parent, weights=credit, minlength=n)
             credits[slots] += credit
     return credits
 
