@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from critiq.operators import graph as gr
 from critiq.operators import recommend as rc
