@@ -20,13 +20,14 @@ QUANTILES = [0.25, 0.5, 0.75, 0.99]
 STAR_VALUES = [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
-def approx_distinct_users_per_business(current: DataFrame, rsd: float = 0.01,
+def approx_distinct_users_per_business(current: DataFrame, rsd: float = 0.02,
                                        exact_limit: int = 400) -> DataFrame:
     """Estimated distinct non-null reviewers per non-null business.
 
     Businesses whose sketch estimate is at most ``exact_limit`` are counted
     exactly from their (business, user) pairs, which bounds the extra shuffle
-    to the rows of small businesses.
+    to the rows of small businesses.  With ``rsd`` 0.02 a sketch holds 4,096
+    registers per business and a 10% error is a five-sigma event.
     """
     rows = current.where(F.col("business_id").isNotNull()).select("business_id", "user_id")
     sketched = rows.groupBy("business_id").agg(
