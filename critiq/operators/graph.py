@@ -16,8 +16,8 @@ every aggregate on them is a fixed-width hash aggregate.
   its own removal log in one grouped pandas task; the logs are merged into the
   global removal order by sorting on each log's running worst key (the greedy
   merge of sequences), and the modularity of every step is a running sum in
-  that order.  Components above the size bound are cut with the distributed
-  betweenness instead.
+  that order.  Components above the size bound are cut with a cluster-wide
+  betweenness per removal instead.
 """
 
 from __future__ import annotations
@@ -491,15 +491,20 @@ def _local_logs(edges_by_component: DataFrame, m_total: int,
     return edges_by_component.groupBy("component").applyInPandas(run, LOG_SCHEMA)
 
 
-def _distributed_log(edges: DataFrame, degrees: DataFrame, m_total: int,
-                     limit: int | None) -> DataFrame:
-    """Removal log of the large components, one distributed betweenness per removal."""
+def _large_component_log(edges: DataFrame, degrees: DataFrame, m_total: int,
+                         limit: int | None) -> DataFrame:
+    """Removal log of the large components: one full betweenness per removal.
+
+    Each betweenness runs on the cluster (root batches in numpy for components
+    of bounded size, level-by-level joins beyond), so no task holds a large
+    component's whole search.
+    """
     spark = edges.sparkSession
     current = cut_lineage(edges.select("a", "b"))
     rows = []
     step = 0
     while (limit is None or step < limit) and not current.isEmpty():
-        scores = distributed_edge_betweenness(current)
+        scores = edge_betweenness(current)
         top = (scores.orderBy(F.round("betweenness", DECIMALS).desc(), "a", "b")
                .limit(1).first())
         current = cut_lineage(current.where(~((F.col("a") == top.a) & (F.col("b") == top.b))))
@@ -544,7 +549,7 @@ def girvan_newman(edges: DataFrame, max_removals: int | None = None,
     log = _local_logs(small, m_total, max_removals)
     if not big.isEmpty():
         degrees = directed(edges).groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("k"))
-        log = log.unionByName(_distributed_log(big, degrees, m_total, max_removals))
+        log = log.unionByName(_large_component_log(big, degrees, m_total, max_removals))
     log = cut_lineage(log)
     prefix = Window.partitionBy("component").orderBy("step").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
