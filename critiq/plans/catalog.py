@@ -39,97 +39,117 @@ def _current(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFr
 # ---------------------------------------------------------------- review analytics
 
 def review_summary_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Counts, longest text, distinct users / businesses and top-k lists of current reviews, as one row."""
     cur = _current(spark, tables_dir, ["user_id", "business_id", "stars", "useful", "text"])
     return rv.review_summary(cur, k)
 
 
 def useful_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of current reviews marked useful at least once."""
     return rv.useful_review_count(_current(spark, tables_dir, ["useful"]))
 
 
 def five_star_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of current reviews rated exactly five stars."""
     return rv.star_review_count(_current(spark, tables_dir, ["stars"]), 5.0)
 
 
 def longest_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest text length of current reviews, in code points."""
     return rv.longest_text_length(_current(spark, tables_dir, ["text"]))
 
 
 def distinct_review_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct authors of current reviews."""
     return rv.distinct_count(_current(spark, tables_dir, ["user_id"]), "user_id",
                              "distinct_users")
 
 
 def distinct_reviewed_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct businesses named by current reviews."""
     return rv.distinct_count(_current(spark, tables_dir, ["business_id"]), "business_id",
                              "distinct_businesses")
 
 
 def top_users_by_reviews(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k users with most current reviews, ranked (ties by id)."""
     return rv.top_by_count(_current(spark, tables_dir, ["user_id"]), "user_id", k)
 
 
 def top_businesses_by_reviews(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k businesses with most current reviews, ranked (ties by id)."""
     return rv.top_by_count(_current(spark, tables_dir, ["business_id"]), "business_id", k)
 
 
 def reviews_with_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current review of a listed business, with that business's state."""
     cur = _current(spark, tables_dir, ["user_id", "business_id", "stars"])
     return rv.reviews_with_state(cur, _businesses(spark, tables_dir))
 
 
 def state_stars_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean usable stars per state as stored, ranked from the highest."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.state_average_stars(cur, _businesses(spark, tables_dir))
 
 
 def top_states_by_stars(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k best-rated states of the state ranking."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.top_states(cur, _businesses(spark, tables_dir), k)
 
 
 def orphan_review_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses named by reviews but missing from the directory, with counts and dates."""
     cur = _current(spark, tables_dir, ["business_id", "date"])
     return rv.orphan_review_businesses(cur, _businesses(spark, tables_dir))
 
 
 def business_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: current reviews, mean usable stars, vote totals, first and last dates."""
     cur = _current(spark, tables_dir,
                    ["business_id", "stars", "useful", "funny", "cool", "date"])
     return rv.business_review_stats(cur)
 
 
 def top_businesses_per_state(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Per state, the k businesses with most current reviews."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.top_businesses_per_state(cur, _businesses(spark, tables_dir), k)
 
 
 def state_city_review_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review counts and mean stars per (state, city), per state and overall."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.state_city_review_rollup(cur, _businesses(spark, tables_dir))
 
 
 def monthly_state_average_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean usable stars per state and UTC month of writing."""
     cur = _current(spark, tables_dir, ["business_id", "stars", "date"])
     return rv.monthly_state_average_stars(cur, _businesses(spark, tables_dir))
 
 
 def state_five_star_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: reviews with usable stars, five-star ones and their share."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.state_five_star_share(cur, _businesses(spark, tables_dir))
 
 
 def user_vote_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: current reviews, vote totals and mean text length."""
     cur = _current(spark, tables_dir, ["user_id", "useful", "funny", "cool", "text"])
     return rv.user_vote_totals(cur)
 
 
 def review_star_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews whose stars changed between their first and latest version."""
     return rv.review_star_revisions(
         _reviews(spark, tables_dir).select("review_id", "stars", "ingested_at"))
 
 
 def review_records_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid review records (re-deliveries collapsed); invalid ones go to quarantine."""
     valid, _ = rv.validate_reviews(_reviews(spark, tables_dir))
     return valid
 
@@ -151,16 +171,19 @@ def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sketches
 
 def approx_distinct_users_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per business (exact for small counts)."""
     cur = _current(spark, tables_dir, ["business_id", "user_id"])
     return sketches.approx_distinct_users_per_business(cur)
 
 
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate text-length quartiles and 99th percentile per star value."""
     cur = _current(spark, tables_dir, ["stars", "text"])
     return sketches.approx_review_length_quantiles(cur)
 
 
 def approx_heavy_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses holding at least 1% of current reviews."""
     cur = _current(spark, tables_dir, ["business_id"])
     return sketches.heavy_businesses(cur, 0.01)
 
@@ -180,32 +203,39 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_rows_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training ratings without header rows or missing stars, one per pair (highest stars)."""
     return _train(spark, tables_dir)
 
 
 def test_pairs_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct pairs to score with held-out stars and cold-start flags."""
     return readers.test_pairs(_raw_test(spark, tables_dir), _train(spark, tables_dir))
 
 
 def user_dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of train and test numbered 0..n-1 in id order."""
     users, _ = rc.id_indexes(_raw_train(spark, tables_dir), _raw_test(spark, tables_dir))
     return users
 
 
 def business_dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses of train and test numbered 0..n-1 in id order."""
     _, businesses = rc.id_indexes(_raw_train(spark, tables_dir), _raw_test(spark, tables_dir))
     return businesses
 
 
 def user_rating_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: number of training ratings and their mean."""
     return rc.rating_profiles(_train(spark, tables_dir), "user_id")
 
 
 def business_rating_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: number of training ratings and their mean."""
     return rc.rating_profiles(_train(spark, tables_dir), "business_id")
 
 
 def centered_train_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training rating with its user's count, mean, deviation and leave-one-out mean."""
     return (rc.centered_ratings(_train(spark, tables_dir), "user_id")
             .select("user_id", "business_id", "stars",
                     F.col("count").alias("user_count"), F.col("mean").alias("user_mean"),
@@ -213,26 +243,31 @@ def centered_train_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_pair_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity weights between test users and the raters of their test businesses."""
     pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
     return rc.user_pair_weights(_train(spark, tables_dir), pairs)
 
 
 def business_pair_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity weights between test businesses and the businesses their users rated."""
     pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
     return rc.business_pair_weights(_train(spark, tables_dir), pairs)
 
 
 def user_cf_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-based neighbourhood predictions for every distinct test pair."""
     pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
     return rc.predict_user_cf(_train(spark, tables_dir), pairs)
 
 
 def item_cf_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-based neighbourhood predictions for every distinct test pair."""
     pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
     return rc.predict_item_cf(_train(spark, tables_dir), pairs)
 
 
 def rating_prediction_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE of the user-based and item-based predictions against held-out stars."""
     train = _train(spark, tables_dir)
     raw_test = _raw_test(spark, tables_dir)
     truth = readers.test_pairs(raw_test, train)
@@ -257,11 +292,13 @@ def _als_predictions(spark: SparkSession, tables_dir: str, seed: int | None = No
 
 def als_rating_predictions(spark: SparkSession, tables_dir: str,
                            seed: int | None = None) -> DataFrame:
+    """ALS predictions for every distinct test pair, 3.7 for cold pairs."""
     predictions, _, _ = _als_predictions(spark, tables_dir, seed)
     return predictions
 
 
 def als_test_rmse(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
+    """Held-out RMSE of the ALS predictions, overall and on warm pairs."""
     predictions, train, raw_test = _als_predictions(spark, tables_dir, seed)
     truth = readers.test_pairs(raw_test, train)
     return rc.prediction_error(predictions, truth).select("n", "warm_n", "rmse", "warm_rmse")
@@ -290,25 +327,30 @@ def _as_report(itemsets: DataFrame) -> DataFrame:
 
 
 def interaction_rows_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (user, business) pairs without header rows or truncated lines."""
     return _clean_interactions(spark, tables_dir)
 
 
 def user_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One basket per user: the sorted set of businesses visited."""
     return its.build_baskets(_clean_interactions(spark, tables_dir), "user_id", "business_id")
 
 
 def business_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One basket per business: the sorted set of its visitors."""
     return its.build_baskets(_clean_interactions(spark, tables_dir), "business_id", "user_id")
 
 
 def qualified_user_baskets(spark: SparkSession, tables_dir: str,
                            threshold: int = 5) -> DataFrame:
+    """Baskets of users with more than ``threshold`` interaction rows (repeats counted)."""
     rows = (readers.drop_header_rows(_raw_interactions(spark, tables_dir))
             .where(F.col("business_id").isNotNull()))
     return its.qualified_baskets(rows, threshold)
 
 
 def basket_item_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every business of the user baskets with its support."""
     return (its.item_universe(_user_pairs(spark, tables_dir))
             .select(F.col("item").alias("business_id"), "support"))
 
@@ -320,12 +362,14 @@ def _son_support(pairs: DataFrame, support: int | None, n_chunks: int) -> int:
 
 def son_candidate_itemsets(spark: SparkSession, tables_dir: str, support: int | None = None,
                            n_chunks: int = 4) -> DataFrame:
+    """Itemsets frequent within at least one chunk of the user baskets."""
     pairs = _user_pairs(spark, tables_dir)
     return its.son_candidates(pairs, _son_support(pairs, support, n_chunks), n_chunks)
 
 
 def candidate_itemset_support(spark: SparkSession, tables_dir: str,
                               support: int | None = None, n_chunks: int = 4) -> DataFrame:
+    """Exact support of every chunk candidate over all user baskets."""
     pairs = _user_pairs(spark, tables_dir)
     s = _son_support(pairs, support, n_chunks)
     counted, _ = its.son_frequent_itemsets(pairs, s, n_chunks)
@@ -334,6 +378,7 @@ def candidate_itemset_support(spark: SparkSession, tables_dir: str,
 
 def frequent_business_sets_report(spark: SparkSession, tables_dir: str,
                                   support: int | None = None) -> DataFrame:
+    """Every set of businesses visited together by at least ``support`` users."""
     pairs = _user_pairs(spark, tables_dir)
     s = support if support is not None else its.default_support(pairs)
     _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
@@ -342,6 +387,7 @@ def frequent_business_sets_report(spark: SparkSession, tables_dir: str,
 
 def frequent_user_sets_report(spark: SparkSession, tables_dir: str,
                               support: int | None = None) -> DataFrame:
+    """Every set of users who share at least ``support`` businesses."""
     pairs = _business_pairs(spark, tables_dir)
     # at least three baskets: below that, two overlapping visitor lists make every
     # subset of their overlap frequent
@@ -352,6 +398,7 @@ def frequent_user_sets_report(spark: SparkSession, tables_dir: str,
 
 def qualified_user_itemsets_report(spark: SparkSession, tables_dir: str, threshold: int = 5,
                                    support: int | None = None) -> DataFrame:
+    """Frequent business sets over the baskets of active users only."""
     rows = (readers.drop_header_rows(_raw_interactions(spark, tables_dir))
             .where(F.col("business_id").isNotNull()))
     qualified = its.qualified_baskets(rows, threshold).select("user_id")
@@ -364,6 +411,7 @@ def qualified_user_itemsets_report(spark: SparkSession, tables_dir: str, thresho
 
 def frequent_itemsets_by_size(spark: SparkSession, tables_dir: str,
                               support: int | None = None) -> DataFrame:
+    """The frequent business sets grouped by size, each group sorted."""
     return its.itemsets_by_size(frequent_business_sets_report(spark, tables_dir, support))
 
 
@@ -392,11 +440,13 @@ def _named_pairs(df: DataFrame) -> DataFrame:
 
 
 def business_minhash_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min-hash signature of each business's visitor set (fixed linear family)."""
     signatures = sim.minhash_signatures(_business_members(spark, tables_dir), "linear")
     return signatures.select(F.col("set").alias("business_id"), "signature")
 
 
 def lsh_band_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band buckets shared by at least two businesses."""
     signatures = sim.minhash_signatures(_business_members(spark, tables_dir), "linear")
     return sim.lsh_buckets(signatures).select(
         F.col("band").cast("int"), F.col("key")[0].alias("h0"), F.col("key")[1].alias("h1"),
@@ -404,12 +454,14 @@ def lsh_band_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business pairs sharing at least one band bucket, with the number of shared bands."""
     signatures = sim.minhash_signatures(_business_members(spark, tables_dir), "linear")
     return _named_pairs(sim.lsh_candidate_pairs(signatures))
 
 
 def exact_similar_business_pairs(spark: SparkSession, tables_dir: str,
                                  threshold: float = 0.5) -> DataFrame:
+    """Every business pair with visitor Jaccard at least ``threshold``, found exactly."""
     pairs = sim.set_similarity_join(_business_members(spark, tables_dir), threshold)
     union = F.col("size_1") + F.col("size_2") - F.col("common")
     return _named_pairs(pairs.select("set_1", "set_2", "common",
@@ -417,6 +469,7 @@ def exact_similar_business_pairs(spark: SparkSession, tables_dir: str,
 
 
 def lsh_recall_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Recall and precision of the linear-family LSH against the exact pairs."""
     members = cut_lineage(_business_members(spark, tables_dir))
     truth = sim.set_similarity_join(members, threshold)
     candidates = cut_lineage(sim.lsh_candidate_pairs(sim.minhash_signatures(members, "linear")))
@@ -432,6 +485,7 @@ def lsh_recall_report(spark: SparkSession, tables_dir: str, threshold: float = 0
 
 def similar_businesses_report(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
                               bands: int = 51, rows: int = 2) -> DataFrame:
+    """Business pairs with visitor Jaccard at least ``threshold``, found through LSH."""
     members = _business_members(spark, tables_dir)
     return _named_pairs(sim.similar_pairs(members, threshold, bands, rows))
 
@@ -453,6 +507,7 @@ def _edge_ids(df: DataFrame, index: DataFrame) -> DataFrame:
 
 def user_cooccurrence_edges(spark: SparkSession, tables_dir: str,
                             threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Co-visit graph edges: user pairs sharing at least ``threshold`` businesses."""
     edges = gr.cooccurrence_edges(_clean_interactions(spark, tables_dir), threshold)
     return edges.select(F.col("src").alias("user_id_1"), F.col("dst").alias("user_id_2"),
                         "shared")
@@ -460,6 +515,7 @@ def user_cooccurrence_edges(spark: SparkSession, tables_dir: str,
 
 def user_graph_adjacency(spark: SparkSession, tables_dir: str,
                          threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Each co-visit graph vertex with its sorted neighbours and degree."""
     edges = gr.cooccurrence_edges(_clean_interactions(spark, tables_dir), threshold)
     both = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("_n")).unionByName(
         edges.select(F.col("dst").alias("user_id"), F.col("src").alias("_n")))
@@ -469,6 +525,7 @@ def user_graph_adjacency(spark: SparkSession, tables_dir: str,
 
 def shortest_path_counts(spark: SparkSession, tables_dir: str,
                          threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Hop distance and number of shortest paths for every connected vertex pair."""
     coded, index = _graph(spark, tables_dir, threshold)
     paths = gr.shortest_path_counts(coded)
     return gr.decode(paths, index, {"root": "root_id", "target": "target_id"}).select(
@@ -483,6 +540,7 @@ def _scores(spark: SparkSession, tables_dir: str, threshold: int):
 
 def betweenness_report(spark: SparkSession, tables_dir: str,
                        threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Edge betweenness of the co-visit graph, ranked."""
     scores, index = _scores(spark, tables_dir, threshold)
     return _edge_ids(gr.rank_edges(scores), index).select(
         "user_id_1", "user_id_2", "betweenness", "rank")
@@ -490,6 +548,7 @@ def betweenness_report(spark: SparkSession, tables_dir: str,
 
 def remove_top_betweenness_edge(spark: SparkSession, tables_dir: str,
                                 threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """The co-visit graph without its edge of highest betweenness."""
     scores, index = _scores(spark, tables_dir, threshold)
     return _edge_ids(gr.remove_top_edge(scores, scores), index).select(
         "user_id_1", "user_id_2", "betweenness")
@@ -502,6 +561,7 @@ def _vertex_ids(df: DataFrame, index: DataFrame) -> DataFrame:
 
 def user_graph_components(spark: SparkSession, tables_dir: str,
                           threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Connected components of the co-visit graph, labelled by least member."""
     coded, index = _graph(spark, tables_dir, threshold)
     return _vertex_ids(gr.connected_components(coded), index).select(
         "user_id", F.col("community").alias("component"), "size")
@@ -509,6 +569,7 @@ def user_graph_components(spark: SparkSession, tables_dir: str,
 
 def component_modularity(spark: SparkSession, tables_dir: str,
                          threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Modularity of the co-visit graph's partition into its components."""
     coded, _ = _graph(spark, tables_dir, threshold)
     components = gr.connected_components(coded)
     if coded.isEmpty():
@@ -520,6 +581,7 @@ def component_modularity(spark: SparkSession, tables_dir: str,
 
 def community_report(spark: SparkSession, tables_dir: str,
                      threshold: int = GRAPH_THRESHOLD) -> DataFrame:
+    """Girvan-Newman communities of the co-visit graph at the highest modularity."""
     coded, index = _graph(spark, tables_dir, threshold)
     membership, _ = gr.girvan_newman(coded)
     return _vertex_ids(membership, index).select("user_id", "community", "size")
@@ -528,6 +590,7 @@ def community_report(spark: SparkSession, tables_dir: str,
 def community_report_capped(spark: SparkSession, tables_dir: str,
                             threshold: int = GRAPH_THRESHOLD,
                             max_removals: int = 10) -> DataFrame:
+    """Girvan-Newman communities scored over at most ``max_removals`` removals."""
     coded, index = _graph(spark, tables_dir, threshold)
     membership, truncated = gr.girvan_newman(coded, max_removals)
     return (_vertex_ids(membership, index)
@@ -542,42 +605,50 @@ def _stream_root(spark: SparkSession, name: str) -> str:
 
 
 def review_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed streamed into an append-only table, every distinct record once."""
     return sj.ingest_reviews(spark, readers.table_path(tables_dir, "reviews"),
                              _stream_root(spark, "ingest"))
 
 
 def stream_business_running_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-business current review counts and mean stars."""
     return sj.business_running_stars(spark, readers.table_path(tables_dir, "reviews"),
                                      _stream_root(spark, "business-stars"))
 
 
 def stream_state_stars_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-state current review counts and mean stars."""
     return sj.state_stars_live(spark, readers.table_path(tables_dir, "reviews"),
                                _businesses(spark, tables_dir), _stream_root(spark, "state-stars"))
 
 
 def stream_daily_top_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily top ten businesses by newly counted reviews."""
     return sj.daily_top_businesses(spark, readers.table_path(tables_dir, "reviews"),
                                    _stream_root(spark, "daily-top"))
 
 
 def stream_late_review_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-day review counts, late arrivals and greatest delay."""
     audit, _ = sj.late_review_audit(spark, readers.table_path(tables_dir, "reviews"),
                                     _stream_root(spark, "late-audit"))
     return audit
 
 
 def stream_first_review_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming earliest review of each user."""
     return sj.first_review_per_user(spark, readers.table_path(tables_dir, "reviews"),
                                     _stream_root(spark, "first-review"))
 
 
 def stream_hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming distinct reviews per hour of writing, up to a day late."""
     return sj.hourly_review_counts(spark, readers.table_path(tables_dir, "reviews"),
                                    _stream_root(spark, "hourly"))
 
 
 def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming hourly review counts behind an event-time watermark."""
     return sj.watermarked_hourly_counts(spark, readers.table_path(tables_dir, "reviews"),
                                         _stream_root(spark, "watermarked"))
 
@@ -585,10 +656,12 @@ def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> Da
 # ---------------------------------------------------------------- directory clean-ups
 
 def normalised_state_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean usable stars per trimmed, upper-cased state code, ranked."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.normalised_state_average_stars(cur, _businesses(spark, tables_dir))
 
 
 def category_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business category: businesses, current reviews and mean stars."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.category_review_stats(cur, _businesses(spark, tables_dir))
