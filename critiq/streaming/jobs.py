@@ -191,7 +191,7 @@ def late_review_audit(spark: SparkSession, source: str, root: str, late_after_ho
     is read instead of added).  Returns (audit, late records).
     """
     table = BatchTable(spark, f"{root}/day_audit", _DAY_AUDIT)
-    side = BatchTable(spark, f"{root}/late_reviews", _LATE_ROWS)
+    side = BatchTable(spark, f"{root}/late_reviews", _LATE_ROWS, keep=None)
     changes = version_changes(review_stream(spark, source, max_files), "first")
     delay = (F.col("ingested_us") - F.col("date_us")) / F.lit(float(HOUR_US))
 

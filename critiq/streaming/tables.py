@@ -21,10 +21,22 @@ _PREFIX = "batch="
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    """Versioned result table of a streaming job.
+
+    ``keep`` bounds the folders this object itself wrote that stay on disk:
+    after each write the older ones are deleted, newest ``keep`` kept (the
+    newest two suffice for a re-run batch to find its predecessor).  Folders
+    written by earlier runs are never touched.  ``keep=None`` keeps every
+    folder, as a per-batch log needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 keep: int | None = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._written: list[str] = []
 
     def _versions(self) -> dict[int, str]:
         """Committed folders: batch id -> one folder path."""
@@ -59,6 +71,15 @@ class BatchTable:
     def write(self, version: int, df: DataFrame) -> None:
         target = f"{self.path}/{_PREFIX}{version:012d}-{uuid.uuid4().hex}"
         df.select(*self.schema.fieldNames()).write.parquet(target)
+        self._written.append(target)
+        if self.keep is not None:
+            while len(self._written) > self.keep:
+                self._remove_own(self._written.pop(0))
+
+    def _remove_own(self, folder: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def merging_handler(table: BatchTable,
