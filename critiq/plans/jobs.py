@@ -1,5 +1,7 @@
 """Batch jobs: read inputs, compute, write results.  Also runnable as a CLI.
 
+    python -m critiq.plans.jobs [--checkpoint-dir SHARED_DIR] COMMAND ARGS...
+
     python -m critiq.plans.jobs summary REVIEWS OUT
     python -m critiq.plans.jobs state-stars REVIEWS BUSINESSES OUT_CSV
     python -m critiq.plans.jobs validate REVIEWS VALID_OUT QUARANTINE_OUT
@@ -204,7 +206,11 @@ def community_job(spark: SparkSession, threshold: int, input_path: str, betweenn
 
 def _main(argv: list[str]) -> None:
     from critiq.session import build_session
-    spark = build_session()
+    extra = {}
+    if argv and argv[0] == "--checkpoint-dir":
+        extra["spark.checkpoint.dir"] = argv[1]
+        argv = argv[2:]
+    spark = build_session(extra=extra)
     command, args = argv[0], argv[1:]
     commands = {
         "summary": review_summary_job, "state-stars": state_stars_job,
