@@ -107,3 +107,20 @@ def test_community_listing_orders_by_size_then_first_member(spark):
                                        "v long, component long")
     rows = gr.community_listing(membership).orderBy("position").collect()
     assert [(r.members, r.position) for r in rows] == [([1, 2], 1), ([3, 4], 2), ([5, 6, 7], 3)]
+
+
+def test_adjacency_lists_sorted_neighbours(spark, edges):
+    truth = {}
+    for a, b in edges:
+        truth.setdefault(a, []).append(b)
+        truth.setdefault(b, []).append(a)
+    rows = catalog.user_graph_adjacency(spark, data_dir("sf0.01")).collect()
+    assert {r.user_id: (r.neighbours, r.degree) for r in rows} == {
+        v: (sorted(ns), len(ns)) for v, ns in truth.items()}
+
+
+def test_removing_the_top_edge(spark, edges):
+    truth = brute.edge_betweenness(edges)
+    top = min(truth, key=lambda e: (-round(truth[e], 9), e))
+    rows = catalog.remove_top_betweenness_edge(spark, data_dir("sf0.01")).collect()
+    assert {(r.user_id_1, r.user_id_2) for r in rows} == set(edges) - {top}

@@ -116,3 +116,28 @@ def test_son_equals_brute_force_for_any_chunking(spark, baskets, support, chunks
     truth = brute.frequent_itemsets([frozenset(b) for b in baskets], support)
     assert _as_dict(frequent) == truth
     assert set(_as_dict(counted)) >= set(truth)
+
+
+def test_active_user_itemsets_match_brute_force(spark):
+    con = duck("sf0.01")
+    rows = con.execute("SELECT user_id, business_id FROM interactions "
+                       "WHERE user_id IS DISTINCT FROM 'user_id' AND business_id IS NOT NULL"
+                       ).fetchall()
+    counts = {}
+    for user, _ in rows:
+        counts[user] = counts.get(user, 0) + 1
+    kept = [(u, b) for u, b in rows if counts[u] > 5]
+    baskets = brute.baskets_from(set(kept))
+    support = max(3, math.ceil(0.005 * len(baskets)))
+    got = _as_dict(catalog.qualified_user_itemsets_report(spark, data_dir("sf0.01")))
+    assert got == brute.frequent_itemsets(baskets, support)
+
+
+def test_itemsets_by_size_lists_the_frequent_sets(spark, clean_pairs):
+    baskets = brute.baskets_from(clean_pairs)
+    truth = brute.frequent_itemsets(baskets, math.ceil(0.005 * len(baskets)))
+    rows = catalog.frequent_itemsets_by_size(spark, data_dir("sf0.01")).collect()
+    for row in rows:
+        expected = sorted(list(s) for s in truth if len(s) == row["size"])
+        assert row["itemsets"] == expected and row["count"] == len(expected)
+    assert sum(r["count"] for r in rows) == len(truth)
