@@ -424,16 +424,37 @@ def _component_of(neighbours: dict, start: int) -> set:
     return seen
 
 
+DENSE_LIMIT = 400
+
+
 def _scores_for(neighbours: dict, vertices: set) -> dict:
+    """Rounded betweenness of the edges inside ``vertices`` (one component).
+
+    Small components use dense matrix products over all roots at once; larger
+    ones the sparse per-root kernel, whose memory stays linear in the edges.
+    """
     order = sorted(vertices)
     pos = {v: i for i, v in enumerate(order)}
-    adj = np.zeros((len(order), len(order)))
-    for v in order:
-        for w in neighbours[v]:
-            adj[pos[v], pos[w]] = 1.0
-    dense = _dense_betweenness(adj)
-    return {(v, w): round(float(dense[pos[v], pos[w]]), DECIMALS)
-            for v in order for w in neighbours[v] if v < w}
+    if len(order) <= DENSE_LIMIT:
+        adj = np.zeros((len(order), len(order)))
+        for v in order:
+            for w in neighbours[v]:
+                adj[pos[v], pos[w]] = 1.0
+        dense = _dense_betweenness(adj)
+        return {(v, w): round(float(dense[pos[v], pos[w]]), DECIMALS)
+                for v in order for w in neighbours[v] if v < w}
+    pairs = [(pos[v], pos[w]) for v in order for w in neighbours[v] if v < w]
+    a = np.array([p[0] for p in pairs], dtype=np.int64)
+    b = np.array([p[1] for p in pairs], dtype=np.int64)
+    indptr, indices = _csr(a, b, len(order))
+    credits = brandes_credits(indptr, indices, np.arange(len(order)))
+    owner = np.repeat(np.arange(len(order)), np.diff(indptr))
+    totals: dict = {}
+    for slot in range(len(indices)):
+        x, y = int(owner[slot]), int(indices[slot])
+        key = (order[min(x, y)], order[max(x, y)])
+        totals[key] = totals.get(key, 0.0) + float(credits[slot])
+    return {k: round(v / 2.0, DECIMALS) for k, v in totals.items()}
 
 
 def removal_log(pairs: list[tuple[int, int]], m_total: int,

@@ -124,3 +124,24 @@ def test_removing_the_top_edge(spark, edges):
     top = min(truth, key=lambda e: (-round(truth[e], 9), e))
     rows = catalog.remove_top_betweenness_edge(spark, data_dir("sf0.01")).collect()
     assert {(r.user_id_1, r.user_id_2) for r in rows} == set(edges) - {top}
+
+
+def test_dense_and_sparse_kernels_agree(monkeypatch):
+    import random
+    rng = random.Random(3)
+    for _ in range(3):
+        edges = set()
+        while len(edges) < 150:
+            a, b = rng.sample(range(60), 2)
+            edges.add((min(a, b), max(a, b)))
+        neighbours = {}
+        for a, b in edges:
+            neighbours.setdefault(a, set()).add(b)
+            neighbours.setdefault(b, set()).add(a)
+        component = gr._component_of(neighbours, next(iter(neighbours)))
+        monkeypatch.setattr(gr, "DENSE_LIMIT", 400)
+        dense = gr._scores_for(neighbours, component)
+        monkeypatch.setattr(gr, "DENSE_LIMIT", 0)
+        sparse = gr._scores_for(neighbours, component)
+        assert dense.keys() == sparse.keys()
+        assert all(abs(dense[k] - sparse[k]) < 1e-7 for k in dense)
