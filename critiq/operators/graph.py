@@ -150,6 +150,15 @@ def bfs_levels(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
         previous, level = level, fresh
 
 
+STATE_ROWS_PER_BATCH = 200_000_000
+
+
+def _batches_for(edges: DataFrame) -> int:
+    """Root batches keeping (roots in a batch) x (vertices) under the row budget."""
+    n = vertices_of(edges).count()
+    return max(1, -(-n * n // STATE_ROWS_PER_BATCH))
+
+
 def _root_batches(vertices: DataFrame, batches: int) -> list[DataFrame]:
     roots = vertices.select(F.col("v").alias("root"))
     if batches <= 1:
@@ -157,9 +166,14 @@ def _root_batches(vertices: DataFrame, batches: int) -> list[DataFrame]:
     return [roots.where(F.pmod(F.col("root"), F.lit(batches)) == i) for i in range(batches)]
 
 
-def shortest_path_counts(edges: DataFrame, batches: int = 1) -> DataFrame:
-    """``(root, target, distance, paths)`` for every ordered pair of connected vertices."""
+def shortest_path_counts(edges: DataFrame, batches: int | None = None) -> DataFrame:
+    """``(root, target, distance, paths)`` for every ordered pair of connected vertices.
+
+    Roots are processed in batches (by default as many as keep the search state
+    under ``STATE_ROWS_PER_BATCH`` rows).
+    """
     out = None
+    batches = batches or _batches_for(edges)
     for roots in _root_batches(vertices_of(edges), batches):
         levels = bfs_levels(edges, roots)
         for d, level in enumerate(levels[1:], start=1):
@@ -320,7 +334,7 @@ def edge_betweenness(edges: DataFrame, local_limit: int = 5000, roots_per_task:
     parts = [_local_betweenness(small, roots_per_task)
              .groupBy("a", "b").agg((F.sum("credit") / 2).alias("betweenness"))]
     if not big.isEmpty():
-        parts.append(distributed_edge_betweenness(big, batches))
+        parts.append(distributed_edge_betweenness(big, max(batches, _batches_for(big))))
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more)
