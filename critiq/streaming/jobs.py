@@ -46,8 +46,8 @@ def ingest_reviews(spark: SparkSession, source: str, root: str,
 
     Re-deliveries inside a batch collapse on (review_id, ingested_at); rows
     already stored are removed by an anti-join on the same key plus the UTC
-    month of ingestion, the table's partition column, so only the partitions
-    of the batch's months are read.  A re-run batch finds its rows stored and
+    month of ingestion, the table's partition column; the stored table is
+    filtered to the batch's months, so only those partitions are read.  A re-run batch finds its rows stored and
     appends nothing.
     """
     table = f"{root}/reviews"
@@ -65,7 +65,10 @@ def ingest_reviews(spark: SparkSession, source: str, root: str,
                  .withColumn("ingest_month", F.substring(
                      _day_of(F.unix_micros("ingested_at")).cast("string"), 1, 7)))
         keys = ["ingest_month", "review_id", "ingested_at"]
-        new = fresh.join(stored().select(*keys), keys, "left_anti")
+        # a batch spans a few months; naming them prunes the stored table statically
+        months = [r[0] for r in fresh.select("ingest_month").distinct().collect()]
+        existing = stored().where(F.col("ingest_month").isin(months)).select(*keys)
+        new = fresh.join(existing, keys, "left_anti")
         new.write.mode("append").partitionBy("ingest_month").parquet(table)
 
     _run(review_stream(spark, source, max_files).writeStream.foreachBatch(handle), root, "ingest")
