@@ -108,12 +108,18 @@ FROM cur WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 REVIEW_STAR_REVISIONS_SQL = """
-SELECT review_id, count(DISTINCT ingested_at) AS versions,
-       arg_min(stars, ingested_at) AS first_stars, arg_max(stars, ingested_at) AS latest_stars,
-       min(ingested_at) AS first_ingested_at, max(ingested_at) AS latest_ingested_at
-FROM reviews GROUP BY review_id
-HAVING count(DISTINCT ingested_at) >= 2
-   AND arg_min(stars, ingested_at) IS DISTINCT FROM arg_max(stars, ingested_at)
+WITH v AS (
+  SELECT review_id, stars, ingested_at,
+         row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS first_rank,
+         row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) AS latest_rank
+  FROM reviews),
+r AS (
+  SELECT review_id, count(DISTINCT ingested_at) AS versions,
+         max(stars) FILTER (WHERE first_rank = 1) AS first_stars,
+         max(stars) FILTER (WHERE latest_rank = 1) AS latest_stars,
+         min(ingested_at) AS first_ingested_at, max(ingested_at) AS latest_ingested_at
+  FROM v GROUP BY review_id)
+SELECT * FROM r WHERE versions >= 2 AND first_stars IS DISTINCT FROM latest_stars
 """
 
 REVIEW_RECORDS_VALIDATED_SQL = """

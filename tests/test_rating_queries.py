@@ -47,3 +47,10 @@ def test_als_held_out_error(spark):
     row = catalog.als_test_rmse(spark, data_dir("sf0.01")).first()
     assert row.n > 0 and 0 < row.warm_n <= row.n
     assert row.warm_rmse <= 1.5
+
+
+@pytest.mark.parametrize("name", RATING_QUERIES)
+def test_odd_rows_match_reference_sql(spark, name):
+    df = getattr(catalog, name)(spark, data_dir("odd"))
+    sql = getattr(catalog_sql, name.upper() + "_SQL")
+    assert spark_rows(df) == duck_rows(duck("odd"), sql)

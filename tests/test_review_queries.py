@@ -27,3 +27,15 @@ def test_matches_reference_sql(spark, con, name):
     df = getattr(catalog, name)(spark, data_dir("sf0.01"))
     sql = getattr(catalog_sql, name.upper() + "_SQL")
     assert spark_rows(df) == duck_rows(con, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    return duck("odd")
+
+
+@pytest.mark.parametrize("name", REVIEW_QUERIES)
+def test_odd_rows_match_reference_sql(spark, odd_con, name):
+    df = getattr(catalog, name)(spark, data_dir("odd"))
+    sql = getattr(catalog_sql, name.upper() + "_SQL")
+    assert spark_rows(df) == duck_rows(odd_con, sql)

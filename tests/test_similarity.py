@@ -81,3 +81,10 @@ def test_pair_jaccard_for_given_pairs(spark):
     pairs = spark.createDataFrame([("w", "x")], "set_1 string, set_2 string")
     got = sim.pair_jaccard(members, pairs).first()
     assert (got.common, got.similarity) == (1, 0.25)
+
+
+@pytest.mark.parametrize("name", SQL_QUERIES)
+def test_odd_rows_match_reference_sql(spark, name):
+    df = getattr(catalog, name)(spark, data_dir("odd"))
+    sql = getattr(catalog_sql, name.upper() + "_SQL")
+    assert spark_rows(df) == duck_rows(duck("odd"), sql)
