@@ -103,3 +103,19 @@ def test_late_side_table_holds_each_late_review_once(spark, split_feed):
     assert len({r.review_id for r in late_rows}) == len(late_rows)
     assert len(late_rows) == sum(r.late for r in audit.collect())
     assert all(r.delay_hours > 24 for r in late_rows)
+
+
+@pytest.mark.parametrize("job", ["ingest", "business"])
+def test_reverse_arrival_order_gives_the_same_result(spark, split_feed, job):
+    root, files = split_feed
+    run_id = tempfile.mkdtemp(prefix=f"critiq-rev-{job}-", dir=root)
+    run = sj.ingest_reviews if job == "ingest" else sj.business_running_stars
+    forward, backward = os.path.join(run_id, "fwd"), os.path.join(run_id, "bwd")
+    _deliver(files, os.path.join(forward, "in"), 6)
+    expected = spark_rows(run(spark, os.path.join(forward, "in"), os.path.join(forward, "out"),
+                              max_files=1))
+    reversed_files = list(reversed(files))
+    for upto in (2, 4, 6):
+        _deliver(reversed_files, os.path.join(backward, "in"), upto)
+        got = run(spark, os.path.join(backward, "in"), os.path.join(backward, "out"), max_files=1)
+    assert spark_rows(got) == expected
