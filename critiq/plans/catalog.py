@@ -401,7 +401,7 @@ def qualified_user_itemsets_report(spark: SparkSession, tables_dir: str, thresho
     """Frequent business sets over the baskets of active users only."""
     rows = (readers.drop_header_rows(_raw_interactions(spark, tables_dir))
             .where(F.col("business_id").isNotNull()))
-    qualified = its.qualified_baskets(rows, threshold).select("user_id")
+    qualified = its.qualified_keys(rows, threshold).select("user_id")
     pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"),
                              "user_id", "business_id")
     s = support if support is not None else its.default_support(pairs, floor=3)

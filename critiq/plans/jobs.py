@@ -149,7 +149,7 @@ def active_itemsets_job(spark: SparkSession, threshold: int, support: int, input
     """Frequent itemsets over baskets of users with more than ``threshold`` rows."""
     rows = (readers.drop_header_rows(_interactions(spark, input_path))
             .where(F.col("business_id").isNotNull()))
-    qualified = its.qualified_baskets(rows, int(threshold)).select("user_id")
+    qualified = its.qualified_keys(rows, int(threshold)).select("user_id")
     pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"), "user_id", "business_id")
     counted, frequent = its.son_frequent_itemsets(pairs, int(support),
                                                   its.safe_chunks(int(support), n_chunks))
