@@ -88,3 +88,27 @@ def test_odd_rows_match_reference_sql(spark, name):
     df = getattr(catalog, name)(spark, data_dir("odd"))
     sql = getattr(catalog_sql, name.upper() + "_SQL")
     assert spark_rows(df) == duck_rows(duck("odd"), sql)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+SETS = st.dictionaries(st.sampled_from([f"s{i}" for i in range(8)]),
+                       st.sets(st.integers(0, 9), min_size=1, max_size=7), min_size=2)
+
+
+@settings(max_examples=5, deadline=None)
+@given(sets=SETS, jaccard=st.sampled_from([0.3, 0.5, 0.8]), overlap=st.integers(1, 3))
+def test_similarity_join_equals_brute_force(spark, sets, jaccard, overlap):
+    rows = [(name, e) for name, members in sets.items() for e in members]
+    members = sim.set_members(spark.createDataFrame(rows, "s string, e int"), "s", "e")
+    names = sorted(sets)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    want_j = {(a, b) for a, b in pairs
+              if len(sets[a] & sets[b]) >= jaccard * len(sets[a] | sets[b]) - 1e-12}
+    want_o = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= overlap}
+    got_j = {(r.set_1, r.set_2) for r in sim.set_similarity_join(members, jaccard).collect()}
+    got_o = {(r.set_1, r.set_2)
+             for r in sim.set_similarity_join(members, overlap, "overlap").collect()}
+    assert got_j == want_j
+    assert got_o == want_o
