@@ -346,3 +346,28 @@ def category_review_stats(current: DataFrame, businesses: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("businesses"),
                  F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("review_count"),
                  F.try_divide(F.sum("star_sum"), F.sum("rated")).alias("mean_stars")))
+
+
+def clean_directory(businesses: DataFrame) -> DataFrame:
+    """The business directory with its typing noise removed.
+
+    Names and cities are trimmed; states are trimmed and upper-cased (empty
+    becomes NULL); empty postal codes become NULL; categories become a sorted
+    array of distinct trimmed names (NULL stays NULL); the wifi attribute loses
+    its quoting variants (``u'free'`` and ``'no'`` read as ``free`` and ``no``).
+    """
+    parts = F.transform(F.split(F.col("categories"), ","), lambda c: F.trim(c))
+    wifi = F.regexp_replace(F.lower(F.trim(F.col("attributes.wifi"))), r"^u?'(.*)'$", "$1")
+    return businesses.select(
+        "business_id",
+        F.trim("name").alias("name"),
+        F.trim("city").alias("city"),
+        normalised_state().alias("state"),
+        F.when(F.trim("postal_code") != "", F.trim("postal_code")).alias("postal_code"),
+        "latitude", "longitude", "is_open",
+        F.when(F.col("categories").isNotNull(),
+               F.array_sort(F.array_distinct(F.filter(parts, lambda c: c != ""))))
+        .alias("categories"),
+        F.col("attributes.price_range").alias("price_range"),
+        F.col("attributes.accepts_cards").alias("accepts_cards"),
+        F.when(wifi != "", wifi).alias("wifi"))

@@ -665,3 +665,8 @@ def category_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business category: businesses, current reviews and mean stars."""
     cur = _current(spark, tables_dir, ["business_id", "stars"])
     return rv.category_review_stats(cur, _businesses(spark, tables_dir))
+
+
+def business_directory_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business directory with trimmed names, normalised codes, category arrays and wifi."""
+    return rv.clean_directory(_businesses(spark, tables_dir))

@@ -407,3 +407,15 @@ SELECT category, count(*) AS businesses, CAST(coalesce(sum(n), 0) AS BIGINT) AS
        sum(s) / nullif(sum(r), 0) AS mean_stars
 FROM cats LEFT JOIN tot USING (business_id) GROUP BY category
 """
+
+BUSINESS_DIRECTORY_CLEANED_SQL = """
+SELECT business_id, trim(name) AS name, trim(city) AS city,
+       nullif(upper(trim(state)), '') AS state, nullif(trim(postal_code), '') AS postal_code,
+       latitude, longitude, is_open,
+       CASE WHEN categories IS NOT NULL THEN list_sort(list_distinct(list_filter(
+            list_transform(string_split(categories, ','), lambda c: trim(c)), lambda c: c <> ''))) END
+         AS categories,
+       attributes.price_range AS price_range, attributes.accepts_cards AS accepts_cards,
+       nullif(regexp_replace(lower(trim(attributes.wifi)), '^u?''(.*)''$', '\\1'), '') AS wifi
+FROM businesses
+"""

@@ -13,7 +13,7 @@ REVIEW_QUERIES = [
     "top_businesses_per_state", "state_city_review_rollup", "monthly_state_average_stars",
     "state_five_star_share", "user_vote_totals", "review_star_revisions",
     "review_records_validated", "current_reviews_upsert", "normalised_state_stars",
-    "category_review_stats",
+    "category_review_stats", "business_directory_cleaned",
 ]
 
 
