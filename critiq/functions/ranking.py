@@ -60,8 +60,14 @@ def position_in_group(df: DataFrame, group: str, order_key: str,
     sees one row per non-empty bucket.
     """
     if bucket_size is None:
-        top = df.agg(F.max(order_key)).first()[0]
+        top, largest = (df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"),
+                                              F.max(order_key).alias("_k"))
+                        .agg(F.max("_k"), F.max("_n")).first())
         bucket_size = max(64, int(math.isqrt(int(top or 0) + 1)) + 1)
+        if (largest or 0) <= bucket_size:
+            # every group fits in one bucket: a plain per-group window is just as bounded
+            plain = Window.partitionBy(group).orderBy(order_key)
+            return df.withColumn(position_col, (F.row_number().over(plain) - 1).cast("long"))
     bucketed = df.withColumn("_bucket", F.floor(F.col(order_key) / F.lit(bucket_size)))
     counts = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     starts = counts.select(
