@@ -108,3 +108,31 @@ def test_upsert_is_order_independent_and_idempotent(spark, tmp_root):
     expected = sorted(map(tuple, catalog.current_reviews_upsert(spark, data_dir("sf0.001"))
                           .collect()))
     assert first == again == expected
+
+
+def test_json_lines_inputs(spark, tmp_root):
+    folder = tempfile.mkdtemp(prefix="critiq-jsonl-")
+    reviews = os.path.join(folder, "reviews.json")
+    businesses = os.path.join(folder, "businesses.json")
+    # made-up records; the second review lacks its business key, one id holds a quote
+    records = [
+        {"review_id": "r1", "user_id": 'u"1', "business_id": "b1", "stars": 5.0, "useful": 2,
+         "text": "great", "date": "2018-01-01T10:00:00Z", "ingested_at": "2018-01-01T11:00:00Z"},
+        {"review_id": "r2", "user_id": "u2", "stars": 3.0, "useful": 0, "text": "ok",
+         "date": "2018-01-02T10:00:00Z", "ingested_at": "2018-01-02T11:00:00Z"},
+        {"review_id": "r3", "user_id": "u2", "business_id": "b2", "stars": 2.0, "useful": 1,
+         "text": "meh", "date": "2018-01-03T10:00:00Z", "ingested_at": "2018-01-03T11:00:00Z"},
+    ]
+    with open(reviews, "w") as fh:
+        fh.write("\n".join(json.dumps(r) for r in records) + "\n")
+    with open(businesses, "w") as fh:
+        fh.write(json.dumps({"business_id": "b1", "state": "NV"}) + "\n")
+        fh.write(json.dumps({"business_id": "b2", "state": "AZ"}) + "\n")
+    ranked = jobs.state_stars_job(spark, reviews, businesses, os.path.join(tmp_root, "jstates"))
+    assert [(r.state, r.stars, r.rank) for r in ranked.orderBy("rank").collect()] == [
+        ("NV", 5.0, 1), ("AZ", 2.0, 2)]
+    out = os.path.join(tmp_root, "jsummary")
+    jobs.review_summary_job(spark, reviews, out)
+    obj = json.loads("".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "part-*")))))
+    assert obj["useful_count"] == 2 and obj["distinct_business"] == 2
+    assert ['u"1', 1] in obj["top_20_users"]
