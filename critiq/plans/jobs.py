@@ -14,7 +14,7 @@
 
 Inputs may be Parquet, JSON lines or CSV (chosen by extension); repeated CSV
 header lines are dropped.  ``METHOD`` is ``1``/``als``, ``2``/``user_cf`` or
-anything else for item-based filtering, as in the original command line.
+anything else for item-based filtering.
 """
 
 from __future__ import annotations
