@@ -136,3 +136,16 @@ def test_json_lines_inputs(spark, tmp_root):
     obj = json.loads("".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "part-*")))))
     assert obj["useful_count"] == 2 and obj["distinct_business"] == 2
     assert ['u"1', 1] in obj["top_20_users"]
+
+
+def test_validation_job_writes_both_tables_and_never_replaces(spark, tmp_root):
+    import pytest
+    src = os.path.join(data_dir("odd"), "reviews.parquet")
+    valid_out = os.path.join(tmp_root, "valid")
+    quarantine_out = os.path.join(tmp_root, "quarantine")
+    valid = jobs.validate_reviews_job(spark, src, valid_out, quarantine_out)
+    reasons = {r.reason for r in spark.read.parquet(quarantine_out).select("reason").distinct().collect()}
+    assert valid.count() > 0
+    assert reasons <= {"missing_field", "bad_stars", "negative_votes"} and reasons
+    with pytest.raises(Exception):
+        jobs.validate_reviews_job(spark, src, valid_out, os.path.join(tmp_root, "q2"))
