@@ -50,3 +50,13 @@ def test_same_result_at_other_partition_counts(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert rows["3"] == rows["11"]
+
+
+def test_business_totals_combine_map_side(spark):
+    plan = _plan(catalog.state_stars_report(spark, data_dir("sf0.01")))
+    assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_signatures_combine_map_side(spark):
+    plan = _plan(catalog.business_minhash_signatures(spark, data_dir("sf0.01")))
+    assert "partial_min" in plan
