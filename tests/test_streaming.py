@@ -54,7 +54,7 @@ def _deliver(files, folder, upto):
             os.link(path, target)
 
 
-@pytest.mark.parametrize("job", ["ingest", "business", "daily", "first", "hourly"])
+@pytest.mark.parametrize("job", ["ingest", "business", "daily", "first", "hourly", "state", "late"])
 def test_restart_gives_the_uninterrupted_result(spark, split_feed, job):
     root, files = split_feed
     run_id = tempfile.mkdtemp(prefix=f"critiq-{job}-", dir=root)
@@ -68,6 +68,13 @@ def test_restart_gives_the_uninterrupted_result(spark, split_feed, job):
             return sj.daily_top_businesses(spark, folder, out, max_files=1)
         if job == "first":
             return sj.first_review_per_user(spark, folder, out, max_files=1)
+        if job == "state":
+            directory = readers.read_businesses(
+                spark, readers.table_path(data_dir("sf0.001"), "businesses"))
+            return sj.state_stars_live(spark, folder, directory, out, max_files=1)
+        if job == "late":
+            audit, _ = sj.late_review_audit(spark, folder, out, max_files=1)
+            return audit
         return sj.hourly_review_counts(spark, folder, out, max_files=1)
 
     once = os.path.join(run_id, "once")
