@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "critiq",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -40,8 +41,9 @@ def build_session(master: str | None = None, app_name: str = "critiq",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  The context's checkpoint
-    folder is set from it when the context has none yet.
+    Reads ``spark.checkpoint.dir`` from the session; where it is unset, the folder
+    lies in the session's warehouse, which all executors share as well.  The
+    context's checkpoint folder is set from it when the context has none yet.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
@@ -49,8 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -61,6 +62,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and return it reread.
+
+    Like a checkpoint, but columnar, compressed and with sizes that the planner
+    sees, so that later joins broadcast a side only when it is small.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint and return the truncated frame."""
     checkpoint_root(df.sparkSession)
