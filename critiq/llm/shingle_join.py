@@ -108,7 +108,7 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 def guaranteed(n: int) -> int:
     """Of the smallest hashes taken from a set of ``n``, how many a linked set surely shares."""
-    return max(1, n // 16)
+    return max(1, n // 8)
 
 
 def shared_counts(documents: DataFrame) -> DataFrame:
@@ -144,24 +144,27 @@ def promising_sets(documents: DataFrame, signed: DataFrame) -> DataFrame:
                .withColumn("key", F.conv(F.substring("class", 1, 15), 16, 10).cast("long")))
     overlap = F.ceil(F.col("n") * PERCENT / 100)
     passed = stored(classes.join(shared_counts(documents), "key")
-                    .where(F.col("shared") >= F.greatest(F.lit(1), F.floor(overlap / 16)))
-                    .select(F.col("doc_id").alias("chosen"), "class", "n"), "classes")
+                    .where(F.col("shared") >= F.greatest(F.lit(1), F.floor(overlap / 8)))
+                    .select(F.col("doc_id").alias("chosen"), "class", "n",
+                            F.monotonically_increasing_id().alias("number")), "classes")
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, name in zip(batch["text"], batch["class"], strict=True):
-                found = shingles(text)
-                if set_class(found) == name:  # another text may bear the same id
-                    yield pd.DataFrame({"class": name, "n": len(found), "hash": found.view(np.int64)})
+            sets = [(number, found) for text, name, number in zip(
+                batch["text"], batch["class"], batch["number"], strict=True)
+                if set_class(found := shingles(text)) == name]  # others may bear the same id
+            if sets:
+                yield pd.DataFrame({"number": np.repeat([x for x, _ in sets], [len(f) for _, f in sets]),
+                                    "hash": np.concatenate([f for _, f in sets]).view(np.int64)})
 
     entries = (documents.select("doc_id", "text")
-               .join(passed, F.col("doc_id").eqNullSafe(F.col("chosen"))).select("text", "class")
-               .mapInPandas(spread, "class string, n long, hash long").distinct())
+               .join(passed, F.col("doc_id").eqNullSafe(F.col("chosen")))
+               .select("text", "class", "number").mapInPandas(spread, "number long, hash long"))
     holders = F.count("*").over(Window.partitionBy("hash")).alias("holders")
-    return (entries.select("class", "n", "hash", holders).where("holders > 1")
-            .groupBy("class", "n")  # at most a text's own shingles
-            .agg(F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("ranked"))
-            .where(F.size("ranked") >= overlap)
+    ranked = (entries.select("number", "hash", holders).where("holders > 1")
+              .groupBy("number")  # at most a text's own shingles
+              .agg(F.sort_array(F.collect_set(F.struct("holders", "hash"))).alias("ranked")))
+    return (ranked.join(passed, "number").where(F.size("ranked") >= overlap)
             .select("class", "n", F.col("ranked.hash").alias("shared")))
 
 
