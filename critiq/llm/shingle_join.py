@@ -95,15 +95,15 @@ def set_class(found: np.ndarray) -> str | None:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the class of equal sets (NULL for an empty set)."""
+    """doc_id, print, n_shingles and the class of equal sets (NULL for an empty set)."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": batch["print"], "n_shingles": [len(s) for s in sets],
                                 "class": [set_class(s) for s in sets]})
 
-    return documents.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, class string")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("print")).mapInPandas(
+        sign, "doc_id long, print long, n_shingles long, class string")
 
 
 def guaranteed(n: int) -> int:
@@ -243,21 +243,43 @@ def groups(sets: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(more), sets.select(F.col("class").alias("v")))
 
 
+def grouped(documents: DataFrame) -> DataFrame:
+    """doc_id, print, n_shingles and ``group`` (NULL for texts without words)."""
+    signed = stored(signatures(documents), "signatures")
+    sets = stored(promising_sets(documents, signed), "sets")
+    found = groups(sets).select(F.col("v").alias("class"), "component")
+    return (signed.join(found, "class", "left")
+            .select("doc_id", "print", "n_shingles", F.coalesce("component", "class").alias("group")))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id of each document's group.
 
     ``documents`` has the columns ``doc_id`` and ``text``; others are ignored.
     """
-    signed = stored(signatures(documents), "signatures")
-    sets = stored(promising_sets(documents, signed), "sets")
-    found = groups(sets).select(F.col("v").alias("class"), "component")
-    named = signed.join(found, "class", "left").withColumn("group", F.coalesce("component", "class"))
+    named = grouped(documents)
     smallest = (named.where("group IS NOT NULL").groupBy("group")
                 .agg(F.min("doc_id").alias("component_id")))
     return named.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The row of the smallest id of each group, and every row without words."""
+    named = stored(grouped(documents), "grouped")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "print"))
+    chosen = (named.where("group IS NOT NULL").groupBy("group").agg(first.alias("row")).select("row.*")
+              .unionByName(named.where("group IS NULL").select(
+                  F.col("doc_id").isNull().alias("nameless"), "doc_id", "print").distinct())
+              .select(F.col("doc_id").alias("_id"), F.col("print").alias("_print")))
+    marked = documents.withColumn("_mark", F.xxhash64("text"))
+    kept = marked.join(chosen, F.expr("doc_id <=> _id AND _mark = _print"), "left_semi")
+    repeated = named.where("group IS NOT NULL").groupBy("doc_id", "print").count().where("count > 1")
+    if not repeated.isEmpty():  # whole rows that repeat
+        kept = kept.dropDuplicates(["doc_id", "_mark"])
+    return kept.select(*documents.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
