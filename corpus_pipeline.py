@@ -1,5 +1,67 @@
-"""Cleaning and packing of a text corpus in stages, each one pass of an operator."""
+"""Cleaning and packing of a text corpus, stage by stage.
+
+Each stage takes the documents that the stage before kept, and its result is written
+as Parquet and read again, so a lost executor costs at most the stage at hand:
+
+1. toxic documents go;
+2. one document of each group of near duplicates stays;
+3. passages that repeat within or across documents are cut out;
+4. secrets are replaced by their kind;
+5. the texts are tokenized and packed into training sequences.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from critiq.llm import packing, repeats, secrets, shingle_join, toxicity
+from critiq.session import stored
+
+#: bytes of a repeated passage, a little under fifty words
+PASSAGE_BYTES = 240
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date, where they have it."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.where(toxicity.toxicity_score("text", model) < toxicity.TOXIC_SCORE)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return shingle_join.one_of_each_group(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return with_length(repeats.remove_repeats(docs, PASSAGE_BYTES))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return with_length(secrets.redact(docs))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeats),
+    ("secrets", redact_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed sequences of the documents in ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
