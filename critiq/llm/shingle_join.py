@@ -11,8 +11,9 @@ when their Jaccard similarity reaches the threshold; linked documents form group
 4. A T-occurrence search verifies each class against its candidates (DivideSkip): the
    candidates' inverted lists are short or long; the short ones are merged by a heap,
    and what stands in enough of them is looked up in the long ones by binary search.
-5. Candidates are first the least class of each list, which joins a large group of near
-   copies through few comparisons; then only pairs from different groups are left.
+5. Candidates are first the hub of each list, the class whose shingles are held by the
+   most others.  That joins a large group of near copies to its original through few
+   comparisons; then only pairs from different groups are left.
 
 Defined results: texts without words have an empty set and no group partner; rows with
 equal ids are judged each by its own text; a group is named by its smallest id, and a
@@ -138,7 +139,11 @@ def shared_counts(documents: DataFrame) -> DataFrame:
 
 
 def promising_sets(documents: DataFrame, signed: DataFrame) -> DataFrame:
-    """(class, n, shared): the shared hashes, rarest first, of sets that may have a partner."""
+    """(class, n, shared, central) of sets that may have a partner.
+
+    ``shared`` holds the hashes that other sets hold too, rarest first; ``central`` is
+    the number of sets that hold them, added up.
+    """
     classes = (signed.where(F.col("class").isNotNull()).groupBy("class")
                .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
                .withColumn("key", F.conv(F.substring("class", 1, 15), 16, 10).cast("long")))
@@ -165,7 +170,8 @@ def promising_sets(documents: DataFrame, signed: DataFrame) -> DataFrame:
               .groupBy("number")  # at most a text's own shingles
               .agg(F.sort_array(F.collect_set(F.struct("holders", "hash"))).alias("ranked")))
     return (ranked.join(passed, "number").where(F.size("ranked") >= overlap)
-            .select("class", "n", F.col("ranked.hash").alias("shared")))
+            .select("class", "n", F.col("ranked.hash").alias("shared"), F.aggregate(
+                "ranked", F.lit(0).cast("long"), lambda sum, x: sum + x["holders"]).alias("central")))
 
 
 def occurrences(query: list[int], lists: list[list[int]], needed: int) -> dict[int, int]:
@@ -223,19 +229,24 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def groups(sets: DataFrame) -> DataFrame:
     """(v, component): classes that links connect, each with its group's least class."""
     first = F.size("shared") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    lists = stored(sets.select("class", F.explode(F.slice("shared", F.lit(1), first.cast("int")))
-                               .alias("hash")), "lists")
-    hubs = lists.groupBy("hash").agg(F.min("class").alias("a"))
-    near = lists.join(hubs, "hash").where("a < class").select("a", F.col("class").alias("b")).distinct()
-    links = stored(verify(near.select(F.col("b").alias("a"), F.col("a").alias("b")), sets), "links")
+    lists = stored(sets.select("class", "n", "central", F.size("shared").alias("size"), F.posexplode(
+        F.slice("shared", F.lit(1), first.cast("int"))).alias("at", "hash"))
+        .select("hash", "class", "n", "central", (F.col("size") - F.col("at")).alias("rest")), "lists")
+    # where two sets first meet, what is left of either must hold their whole overlap
+    fits = F.expr(f"{100 + PERCENT} * least(l.rest, r.rest) >= {PERCENT} * (l.n + r.n)")
+    hubs = (lists.groupBy("hash").agg(F.max(F.struct("central", "class", "n", "rest")).alias("hub"))
+            .select("hash", "hub.*"))
+    near = (lists.alias("l").join(hubs.alias("r"), "hash").where(fits & F.expr("l.class != r.class"))
+            .select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct())
+    links = stored(verify(near, sets), "links")
     found = stored(connected_components(links, sets.select(F.col("class").alias("v"))), "groups")
-    # what the least classes did not join: pairs that meet in a list but not in a group
-    grouped = lists.join(found.withColumnRenamed("v", "class"), "class").select("hash", "class", "component")
+    # what the hubs did not join: pairs that meet in a list but not in a group
+    grouped = lists.join(found.withColumnRenamed("v", "class"), "class").drop("central")
     mixed = (grouped.groupBy("hash").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("hash"))
     left = grouped.join(mixed, "hash")
     pairs = (left.alias("l").join(left.alias("r"), "hash")
-             .where("l.component < r.component")
+             .where(fits & F.expr("l.component < r.component"))
              .select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct())
     more = stored(verify(pairs, sets), "links")
     if more.isEmpty():
