@@ -82,20 +82,21 @@ def runs(data: bytes, length: int, k: int) -> tuple[np.ndarray, ...]:
 
 
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array and its inverse; every 0 ends a text and differs from the others."""
-    ends = np.flatnonzero(symbols == 0)
-    rank = symbols.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    n, step = len(symbols), 1
+    """Suffix array of symbols below 257, and its inverse."""
+    n, step = len(symbols), 7  # seven symbols fit into one integer
+    padded = np.concatenate((symbols + 1, np.zeros(step, np.int64)))
+    rank = np.zeros(n, np.int64)
+    for i in range(step):
+        rank = rank * 258 + padded[i:i + n]
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         new = np.concatenate(([0], np.cumsum(np.diff(rank[order]) > 0)))
         rank = np.empty(n, np.int64)
         rank[order] = new
         if new[-1] == n - 1:
             return order, rank
         follow = np.zeros(n, np.int64)
-        follow[:n - step] = rank[step:] + 1
+        follow[:max(n - step, 0)] = rank[step:] + 1
         rank = rank * (n + 1) + follow
         step *= 2
 
@@ -104,20 +105,15 @@ def repeated_strings(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, where strings of ``length`` bytes start that occur twice in ``texts``."""
     symbols = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8).astype(np.int64) + 1
     first = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    symbols[first[1:] - 1] = 0
+    symbols[first[1:] - 1] = 0  # ends a text
     order, rank = suffix_order(symbols)
     before = order - 1  # of each row of the transform: the symbol and row of the longer suffix
     letter, longer = np.where(before >= 0, symbols[before], 0), rank[before]
-    n, ends = len(symbols), len(texts)
-    known = np.zeros(n + 1, bool)
-    known[:ends + 1] = known[n] = True
-    low, high = np.arange(ends + 1), np.arange(1, ends + 2)
-    low[ends], high[ends] = ends, n
-    # the letters' own intervals come first, then one byte is put before each string a round
-    cuts = np.flatnonzero(np.diff(symbols[order[ends:]])) + 1 + ends
-    low = np.concatenate((np.arange(ends), [ends], cuts))
-    high = np.concatenate((np.arange(1, ends + 1), cuts, [n]))
-    known[cuts] = True
+    cuts = np.flatnonzero(np.diff(symbols[order])) + 1
+    low, high = np.concatenate(([0], cuts)), np.append(cuts, len(symbols))
+    known = np.zeros(len(symbols) + 1, bool)
+    known[0] = known[high] = True
+    # intervals of one symbol come first, then one byte is put before each string a round
     for _ in range(1, length):
         if not len(low):
             break
@@ -138,8 +134,10 @@ def repeated_strings(texts: list[bytes], length: int) -> list[np.ndarray]:
         known[high] = True
     same = ~known
     places = np.sort(order[same[:-1] | same[1:]])
-    return [places[a:b] - f for a, b, f in zip(np.searchsorted(places, first[:-1]),
-                                               np.searchsorted(places, first[1:]), first, strict=False)]
+    found = [places[a:b] - f for a, b, f in zip(np.searchsorted(places, first[:-1]),
+                                                np.searchsorted(places, first[1:]), first, strict=False)]
+    # prefixes that run over a text's end are not strings of it
+    return [f[f <= len(t) - length] for f, t in zip(found, texts, strict=True)]
 
 
 def spans_of(starts: np.ndarray) -> list[tuple[int, int]]:
