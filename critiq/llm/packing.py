@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from critiq.llm.byte_bpe import ChunkCache, in_slices
+from critiq.llm.byte_bpe import WORDS, ChunkCache, in_slices, read_ranks
 from critiq.session import stored
 
 WINDOW = 2048
@@ -42,23 +42,21 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 @cache
 def chunk_ids(path: str) -> ChunkCache:
-    """A task process's cache over the tokenizer file at ``path``."""
-    from tokenizers import Tokenizer
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return ChunkCache(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(
-        chunks, add_special_tokens=False)])
+    """A task process's cache over the vocabulary in the rank file at ``path``."""
+    import tiktoken
+    encoding = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=read_ranks(path),
+                                 special_tokens={})
+    return ChunkCache(lambda chunks: map(encoding.encode_ordinary, chunks))
 
 
 def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
+def tokenize(documents: DataFrame, rank_file: str, window: int = WINDOW) -> DataFrame:
     """doc_id, doc_tokens, checksums of the full windows, the remaining ids and their sketch."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = chunk_ids(tokenizer_file)
+        ids_of = chunk_ids(rank_file)
         for batch in batches:
             rows = []
             for texts in in_slices(list(batch["text"])):
@@ -198,9 +196,9 @@ def lay_out(documents: Iterator[tuple], idf: np.ndarray, window: int, task: int)
         filled -= length
 
 
-def pack(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
+def pack(documents: DataFrame, rank_file: str, window: int = WINDOW) -> DataFrame:
     """Pieces of all documents, each in one sequence at one offset."""
-    tokenized = stored(tokenize(documents, tokenizer_file, window), "tokenized")
+    tokenized = stored(tokenize(documents, rank_file, window), "tokenized")
     total, counts = document_frequencies(tokenized)
     idf = np.log1p((total - counts + 0.5) / (counts + 0.5))
 
@@ -238,4 +236,4 @@ def packed_documents(spark: SparkSession, tables_dir: str,
     """All documents in sequences of 2,048 tokens of the 50k byte-level vocabulary."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                os.path.join(folder, "byte_bpe_50k.json"))
+                os.path.join(folder, "byte_bpe_50k.tiktoken"))
