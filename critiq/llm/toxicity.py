@@ -30,6 +30,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 WORD = re.compile(r"\w+")
 STEM_LETTERS = 4
 HELD_OUT_FOLD = 2
+#: standard deviations between a term's toxic texts and their expected number
+SURPRISE = 4.0
 #: Scores from here on count as toxic.
 TOXIC_SCORE = 0.3
 
@@ -81,12 +83,12 @@ class FactorizationMachine:
 
 
 def fit(term_lists: list, labels: np.ndarray, buckets: int, factors: int = 4,
-        epochs: int = 16, batch: int = 256, rate: float = 0.1, sparsity: float = 5e-4,
+        steps: int = 1000, batch: int = 256, rate: float = 0.1, sparsity: float = 5e-4,
         seed: int = 11) -> FactorizationMachine:
     """Fit by adaptive gradient steps on the log loss, with linear weights shrunk to 0.
 
-    Terms of a third or more of the texts, and of fewer than one in 800 (or three)
-    texts, are left out: they carry noise into long texts.
+    Only terms count whose share of toxic texts in the sample is too far from the
+    overall share to be chance; the others carry noise into long texts.
     """
     rng = np.random.default_rng(seed)
     n = len(labels)
@@ -99,11 +101,14 @@ def fit(term_lists: list, labels: np.ndarray, buckets: int, factors: int = 4,
         return model
     counts = np.bincount(np.concatenate([np.asarray(t, np.int64) for t in term_lists]),
                          minlength=buckets)
-    model.values = ((counts >= max(3, n / 800)) & (counts < n / 3)).astype(float)
+    toxic = np.bincount(np.concatenate([np.asarray(t, np.int64) for t, y in zip(
+        term_lists, labels, strict=True) if y]), minlength=buckets)
+    surprise = (toxic - counts * share) / np.sqrt(np.maximum(counts, 1) * share * (1 - share))
+    model.values = ((counts >= 3) & (np.abs(surprise) >= SURPRISE)).astype(float)
     kept = [np.asarray(t, np.int64) for t in term_lists]
     kept = [t[model.values[t] > 0] for t in kept]
     w_sum, v_sum, b_sum = np.full(buckets, 1e-6), np.full((factors, buckets), 1e-6), 1e-6
-    for _ in range(epochs):
+    for _ in range(-(-steps // -(-n // batch))):
         order = rng.permutation(n)
         for start in range(0, n, batch):
             part = order[start:start + batch]
