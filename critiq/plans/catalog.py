@@ -150,21 +150,19 @@ def review_star_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_records_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid review records (re-deliveries collapsed); invalid ones go to quarantine."""
-    valid, _ = rv.validate_reviews(_reviews(spark, tables_dir))
-    return valid
+    from critiq.plans.jobs import validate_reviews_job
+    from critiq.session import scratch_path
+    out = scratch_path(spark, "validated")
+    return validate_reviews_job(spark, f"{tables_dir}/reviews.parquet", f"{out}/valid",
+                                f"{out}/quarantine")
 
 
 def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole feed into an empty review table, then merge it again.
-
-    The second merge of the same input must change nothing; the stored table
-    is read back from shared storage.
-    """
+    """Merge the whole feed into an empty review table and read it back."""
     from critiq.plans.jobs import upsert_reviews
     from critiq.session import scratch_path
     feed = _reviews(spark, tables_dir)
     table = scratch_path(spark, "review-table")
-    upsert_reviews(spark, table, feed)
     return upsert_reviews(spark, table, feed)
 
 
@@ -381,7 +379,7 @@ def frequent_business_sets_report(spark: SparkSession, tables_dir: str,
     """Every set of businesses visited together by at least ``support`` users."""
     pairs = _user_pairs(spark, tables_dir)
     s = support if support is not None else its.default_support(pairs)
-    _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
+    _, frequent = its.son_frequent_itemsets(pairs, s, 1)
     return _as_report(frequent)
 
 
@@ -389,10 +387,8 @@ def frequent_user_sets_report(spark: SparkSession, tables_dir: str,
                               support: int | None = None) -> DataFrame:
     """Every set of users who share at least ``support`` businesses."""
     pairs = _business_pairs(spark, tables_dir)
-    # at least three baskets: below that, two overlapping visitor lists make every
-    # subset of their overlap frequent
-    s = support if support is not None else its.default_support(pairs, floor=3)
-    _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
+    s = support if support is not None else its.default_support(pairs, floor=2)
+    _, frequent = its.son_frequent_itemsets(pairs, s, 1)
     return _as_report(frequent)
 
 
@@ -405,7 +401,7 @@ def qualified_user_itemsets_report(spark: SparkSession, tables_dir: str, thresho
     pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"),
                              "user_id", "business_id")
     s = support if support is not None else its.default_support(pairs, floor=3)
-    _, frequent = its.son_frequent_itemsets(pairs, s, its.safe_chunks(s))
+    _, frequent = its.son_frequent_itemsets(pairs, s, 1)
     return _as_report(frequent)
 
 

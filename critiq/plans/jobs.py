@@ -129,7 +129,7 @@ def _interactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def itemsets_job(spark: SparkSession, case: int, support: int, input_path: str,
-                 out_path: str, n_chunks: int = 4) -> DataFrame:
+                 out_path: str, n_chunks: int = 1) -> DataFrame:
     """Two-pass frequent itemsets; case 1 mines user baskets, any other case business baskets.
 
     Writes the itemset report (candidates, then frequent itemsets, one line per
@@ -138,21 +138,19 @@ def itemsets_job(spark: SparkSession, case: int, support: int, input_path: str,
     clean = readers.clean_interactions(_interactions(spark, input_path))
     key, item = ("user_id", "business_id") if int(case) == 1 else ("business_id", "user_id")
     pairs = its.basket_items(clean, key, item)
-    counted, frequent = its.son_frequent_itemsets(pairs, int(support),
-                                                  its.safe_chunks(int(support), n_chunks))
+    counted, frequent = its.son_frequent_itemsets(pairs, int(support), int(n_chunks))
     sinks.write_itemset_report(counted, frequent, out_path)
     return frequent
 
 
 def active_itemsets_job(spark: SparkSession, threshold: int, support: int, input_path: str,
-                        out_path: str, n_chunks: int = 4) -> DataFrame:
+                        out_path: str, n_chunks: int = 1) -> DataFrame:
     """Frequent itemsets over baskets of users with more than ``threshold`` rows."""
     rows = (readers.drop_header_rows(_interactions(spark, input_path))
             .where(F.col("business_id").isNotNull()))
     qualified = its.qualified_keys(rows, int(threshold)).select("user_id")
     pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"), "user_id", "business_id")
-    counted, frequent = its.son_frequent_itemsets(pairs, int(support),
-                                                  its.safe_chunks(int(support), n_chunks))
+    counted, frequent = its.son_frequent_itemsets(pairs, int(support), int(n_chunks))
     sinks.write_itemset_report(counted, frequent, out_path)
     return frequent
 

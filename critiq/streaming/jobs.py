@@ -12,6 +12,7 @@ depend on the session time zone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,9 @@ def ingest_reviews(spark: SparkSession, source: str, root: str,
     def stored() -> DataFrame:
         try:
             return spark.read.schema(stored_schema).parquet(table)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], stored_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
