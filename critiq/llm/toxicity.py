@@ -99,14 +99,13 @@ def fit(term_lists: list, labels: np.ndarray, buckets: int, factors: int = 4,
     model.bias = float(np.log(clipped / (1 - clipped)))
     if n < 2 or share in (0.0, 1.0):
         return model
-    counts = np.bincount(np.concatenate([np.asarray(t, np.int64) for t in term_lists]),
-                         minlength=buckets)
-    toxic = np.bincount(np.concatenate([np.asarray(t, np.int64) for t, y in zip(
-        term_lists, labels, strict=True) if y]), minlength=buckets)
+    counts, toxic = np.zeros(buckets), np.zeros(buckets)
+    for terms, label in zip(term_lists, labels, strict=True):  # a text's terms are distinct
+        counts[terms] += 1
+        toxic[terms] += label
     surprise = (toxic - counts * share) / np.sqrt(np.maximum(counts, 1) * share * (1 - share))
     model.values = ((counts >= 3) & (np.abs(surprise) >= SURPRISE)).astype(float)
-    kept = [np.asarray(t, np.int64) for t in term_lists]
-    kept = [t[model.values[t] > 0] for t in kept]
+    kept = [np.array([t for t in terms if model.values[t]], np.int64) for terms in term_lists]
     w_sum, v_sum, b_sum = np.full(buckets, 1e-6), np.full((factors, buckets), 1e-6), 1e-6
     for _ in range(-(-steps // -(-n // batch))):
         order = rng.permutation(n)
@@ -145,7 +144,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(documents: DataFrame, labels: DataFrame, buckets: int = 1 << 17,
-          training_rows: int = 16_000) -> FactorizationMachine:
+          training_rows: int = 10_000) -> FactorizationMachine:
     """Fit on at most ``training_rows`` labelled documents outside the held-out fold."""
     sample = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()
                            & ~held_out(F.col("doc_id")))
@@ -161,7 +160,7 @@ def train(documents: DataFrame, labels: DataFrame, buckets: int = 1 << 17,
             .join(F.broadcast(sample), "doc_id")
             .select("doc_id", F.pandas_udf(terms, ArrayType(IntegerType()))("text").alias("terms"),
                     "toxic")
-            .toPandas().drop_duplicates("doc_id").sort_values("doc_id"))
+            .dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id"))
     return fit(list(rows["terms"]), rows["toxic"].to_numpy(dtype=float), buckets)
 
 
