@@ -1,4 +1,4 @@
-"""Co-visit graphs: edges, shortest paths, edge betweenness, components, communities.
+"""Co-visit graphs: edges, shortest paths, edge betweenness, components, modularity.
 
 Graphs are undirected and unweighted.  Vertices are numbered densely in the
 byte order of their ids (``index_graph``), so an edge is ``(a, b)`` with
@@ -11,22 +11,11 @@ every aggregate on them is a fixed-width hash aggregate.
   from the deepest up.  Roots can be split into batches to bound the
   (root, vertex) state.
 * Components use minimum-label propagation with pointer jumping.
-* Girvan-Newman removes edges one at a time.  A removal changes betweenness
-  only inside its own component, so each component of bounded size produces
-  its own removal log in one grouped pandas task; the logs are merged into the
-  global removal order by sorting on each log's running worst key (the greedy
-  merge of sequences), and the modularity of every step is a running sum in
-  that order.  Components above the size bound are cut with a cluster-wide
-  betweenness per removal instead.
 """
 
 from __future__ import annotations
 
-from collections import deque
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from critiq.functions.ranking import dense_index, ordered_running_sum
@@ -34,7 +23,6 @@ from critiq.operators.similarity import set_members, set_similarity_join
 from critiq.session import cut_lineage
 
 DECIMALS = 9
-LOCAL_VERTEX_LIMIT = 2000
 
 
 # ---------------------------------------------------------------- edges and numbering
@@ -84,14 +72,6 @@ def vertices_of(edges: DataFrame) -> DataFrame:
     return directed(edges).select(F.col("src").alias("v")).distinct()
 
 
-def vertex_adjacency(edges: DataFrame) -> DataFrame:
-    """Each vertex with its sorted neighbours and its degree."""
-    return (directed(edges).groupBy("src")
-            .agg(F.array_sort(F.collect_list("dst")).alias("neighbours"),
-                 F.count(F.lit(1)).alias("degree"))
-            .withColumnRenamed("src", "v"))
-
-
 # ---------------------------------------------------------------- components
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -186,16 +166,18 @@ def shortest_path_counts(edges: DataFrame, batches: int | None = None) -> DataFr
     return out
 
 
-def distributed_edge_betweenness(edges: DataFrame, batches: int = 1) -> DataFrame:
+def edge_betweenness(edges: DataFrame, batches: int | None = None) -> DataFrame:
     """``(a, b, betweenness)``: sum over vertex pairs of the share of shortest paths on the edge.
 
     Brandes accumulation: a vertex ``w`` at depth ``d`` passes
     ``sigma_v / sigma_w * (1 + delta_w)`` to each parent ``v``; the edge sums of
-    all roots are halved (each pair is seen from both ends).
+    all roots are halved (each pair is seen from both ends).  Roots are processed in
+    batches, as in ``shortest_path_counts``.
     """
+    edges = cut_lineage(edges.select("a", "b"))
     adj = cut_lineage(directed(edges))
     parts = []
-    for roots in _root_batches(vertices_of(edges), batches):
+    for roots in _root_batches(vertices_of(edges), batches or _batches_for(edges)):
         levels = bfs_levels(edges, roots)
         delta = None
         for d in range(len(levels) - 1, 0, -1):
@@ -225,122 +207,6 @@ def distributed_edge_betweenness(edges: DataFrame, batches: int = 1) -> DataFram
     return total.groupBy("a", "b").agg((F.sum("credit") / 2).alias("betweenness"))
 
 
-def _csr(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    src = np.concatenate([a, b])
-    dst = np.concatenate([b, a])
-    order = np.argsort(src, kind="stable")
-    indptr = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(indptr, src + 1, 1)
-    return np.cumsum(indptr), dst[order]
-
-
-def _expand(indptr: np.ndarray, frontier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Adjacency slots of the frontier vertices, and the vertex owning each slot."""
-    starts, ends = indptr[frontier], indptr[frontier + 1]
-    counts = ends - starts
-    total = int(counts.sum())
-    owner = np.repeat(frontier, counts)
-    first = np.repeat(starts - (np.cumsum(counts) - counts), counts)
-    return first + np.arange(total), owner
-
-
-def brandes_credits(indptr: np.ndarray, indices: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Brandes dependency credits per adjacency slot, summed over ``roots``.
-
-    The credit of slot (w -> v) is what child ``w`` passes to parent ``v``; an
-    undirected edge's betweenness is the sum over both of its slots, halved.
-    """
-    n = len(indptr) - 1
-    credits = np.zeros(len(indices))
-    for root in roots:
-        dist = np.full(n, -1, dtype=np.int64)
-        sigma = np.zeros(n)
-        dist[root], sigma[root] = 0, 1.0
-        frontier = np.array([root], dtype=np.int64)
-        levels = [frontier]
-        depth = 0
-        while True:
-            slots, owner = _expand(indptr, frontier)
-            reached = indices[slots]
-            fresh = dist[reached] == -1
-            dist[reached[fresh]] = depth + 1
-            on_next = dist[reached] == depth + 1
-            sigma += np.bincount(reached[on_next], weights=sigma[owner[on_next]], minlength=n)
-            frontier = np.unique(reached[fresh])
-            if frontier.size == 0:
-                break
-            levels.append(frontier)
-            depth += 1
-        delta = np.zeros(n)
-        for d in range(len(levels) - 1, 0, -1):
-            slots, owner = _expand(indptr, levels[d])
-            parent = indices[slots]
-            up = dist[parent] == d - 1
-            slots, owner, parent = slots[up], owner[up], parent[up]
-            credit = sigma[parent] / sigma[owner] * (1.0 + delta[owner])
-            delta += np.bincount(parent, weights=credit, minlength=n)
-            credits[slots] += credit
-    return credits
-
-
-BETWEENNESS_SCHEMA = "a long, b long, credit double"
-
-
-def _local_betweenness(labelled: DataFrame, roots_per_task: int) -> DataFrame:
-    """Betweenness credits of bounded components, roots split across tasks.
-
-    ``labelled`` holds ``(component, size, a, b)``.  Each component's edges are
-    copied to ``ceil(size / roots_per_task)`` groups; group ``i`` runs Brandes
-    from the vertices whose rank in the component is ``i`` modulo the group count.
-    """
-    groups = (labelled.select("component", "size").distinct()
-              .select("component", F.explode(F.sequence(
-                  F.lit(0), F.ceil(F.col("size") / F.lit(roots_per_task)).cast("int") - 1))
-                      .alias("part"),
-                      F.ceil(F.col("size") / F.lit(roots_per_task)).cast("int").alias("parts")))
-    copies = labelled.select("component", "a", "b").join(groups, "component")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        part, parts = int(pdf["part"].iloc[0]), int(pdf["parts"].iloc[0])
-        vertices = np.unique(np.concatenate([pdf["a"].to_numpy(), pdf["b"].to_numpy()]))
-        a = np.searchsorted(vertices, pdf["a"].to_numpy())
-        b = np.searchsorted(vertices, pdf["b"].to_numpy())
-        indptr, indices = _csr(a, b, len(vertices))
-        roots = np.arange(part, len(vertices), parts)
-        credits = brandes_credits(indptr, indices, roots)
-        owner = np.repeat(np.arange(len(vertices)), np.diff(indptr))
-        lo = np.minimum(owner, indices)
-        hi = np.maximum(owner, indices)
-        out = pd.DataFrame({"a": vertices[lo], "b": vertices[hi], "credit": credits})
-        return out.groupby(["a", "b"], as_index=False)["credit"].sum()
-
-    return copies.groupBy("component", "part").applyInPandas(run, BETWEENNESS_SCHEMA)
-
-
-def edge_betweenness(edges: DataFrame, local_limit: int = 5000, roots_per_task: int = 256,
-                     batches: int = 1) -> DataFrame:
-    """``(a, b, betweenness)`` of every edge, summed over all vertex pairs and halved.
-
-    Components of at most ``local_limit`` vertices run Brandes in numpy, their
-    roots spread over several tasks; larger components run the distributed
-    level-by-level version.  Both give the same sums.
-    """
-    edges = cut_lineage(edges.select("a", "b"))
-    components = connected_components(edges)
-    labelled = cut_lineage(edges.join(components.select(F.col("v").alias("a"), "component",
-                                                        "size"), "a"))
-    small = labelled.where(F.col("size") <= local_limit)
-    big = labelled.where(F.col("size") > local_limit).select("a", "b")
-    parts = [_local_betweenness(small, roots_per_task)
-             .groupBy("a", "b").agg((F.sum("credit") / 2).alias("betweenness"))]
-    if not big.isEmpty():
-        parts.append(distributed_edge_betweenness(big, max(batches, _batches_for(big))))
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
-
-
 def rank_edges(scores: DataFrame) -> DataFrame:
     """Add ``rank``: betweenness rounded to 9 decimals descending, then (a, b).
 
@@ -395,219 +261,3 @@ def community_listing(membership: DataFrame) -> DataFrame:
     keyed = listed.withColumn("_one", F.lit(1))
     ranked = ordered_running_sum(keyed, ["size", "community"], "_one", "_count", "position")
     return ranked.select("community", "members", "size", "position")
-
-
-# ---------------------------------------------------------------- Girvan-Newman
-
-def _dense_betweenness(adj: np.ndarray) -> np.ndarray:
-    """All-roots Brandes on a dense 0/1 adjacency matrix; returns halved edge scores."""
-    n = adj.shape[0]
-    frontier = np.eye(n)
-    visited = np.eye(n, dtype=bool)
-    levels = [frontier]
-    while True:
-        reached = frontier @ adj
-        reached[visited] = 0.0
-        if not reached.any():
-            break
-        visited |= reached > 0
-        levels.append(reached)
-        frontier = reached
-    delta = np.zeros((n, n))
-    scores = np.zeros((n, n))
-    for d in range(len(levels) - 1, 0, -1):
-        sigma_w = levels[d]
-        coeff = np.zeros((n, n))
-        mask = sigma_w > 0
-        coeff[mask] = (1.0 + delta[mask]) / sigma_w[mask]
-        sigma_v = levels[d - 1]
-        delta += sigma_v * (coeff @ adj)
-        scores += (sigma_v.T @ coeff) * adj
-    return (scores + scores.T) / 2.0
-
-
-def _component_of(neighbours: dict, start: int) -> set:
-    seen = {start}
-    queue = deque([start])
-    while queue:
-        v = queue.popleft()
-        for w in neighbours[v]:
-            if w not in seen:
-                seen.add(w)
-                queue.append(w)
-    return seen
-
-
-DENSE_LIMIT = 400
-
-
-def _scores_for(neighbours: dict, vertices: set) -> dict:
-    """Rounded betweenness of the edges inside ``vertices`` (one component).
-
-    Small components use dense matrix products over all roots at once; larger
-    ones the sparse per-root kernel, whose memory stays linear in the edges.
-    """
-    order = sorted(vertices)
-    pos = {v: i for i, v in enumerate(order)}
-    if len(order) <= DENSE_LIMIT:
-        adj = np.zeros((len(order), len(order)))
-        for v in order:
-            for w in neighbours[v]:
-                adj[pos[v], pos[w]] = 1.0
-        dense = _dense_betweenness(adj)
-        return {(v, w): round(float(dense[pos[v], pos[w]]), DECIMALS)
-                for v in order for w in neighbours[v] if v < w}
-    pairs = [(pos[v], pos[w]) for v in order for w in neighbours[v] if v < w]
-    a = np.array([p[0] for p in pairs], dtype=np.int64)
-    b = np.array([p[1] for p in pairs], dtype=np.int64)
-    indptr, indices = _csr(a, b, len(order))
-    credits = brandes_credits(indptr, indices, np.arange(len(order)))
-    owner = np.repeat(np.arange(len(order)), np.diff(indptr))
-    totals: dict = {}
-    for slot in range(len(indices)):
-        x, y = int(owner[slot]), int(indices[slot])
-        key = (order[min(x, y)], order[max(x, y)])
-        totals[key] = totals.get(key, 0.0) + float(credits[slot])
-    return {k: round(v / 2.0, DECIMALS) for k, v in totals.items()}
-
-
-def removal_log(pairs: list[tuple[int, int]], m_total: int,
-                limit: int | None = None) -> list[tuple[int, int, int, float, int]]:
-    """Girvan-Newman inside one connected component.
-
-    Returns ``(step, a, b, betweenness, dn)`` per removal, where ``dn`` is the
-    change of ``4m * sum L_c - sum D_c^2`` (``m_total`` edges in the whole
-    graph, original edges and degrees) caused by the removal.
-    """
-    neighbours: dict[int, set] = {}
-    for a, b in pairs:
-        neighbours.setdefault(a, set()).add(b)
-        neighbours.setdefault(b, set()).add(a)
-    degree = {v: len(ns) for v, ns in neighbours.items()}
-    original = {frozenset(p) for p in pairs}
-    scores = _scores_for(neighbours, set(neighbours))
-    log = []
-    step = 0
-    while scores and (limit is None or step < limit):
-        (a, b), value = min(scores.items(), key=lambda kv: (-kv[1], kv[0]))
-        neighbours[a].discard(b)
-        neighbours[b].discard(a)
-        del scores[(a, b)]
-        part_a = _component_of(neighbours, a)
-        dn = 0
-        affected = [part_a]
-        if b not in part_a:
-            part_b = _component_of(neighbours, b)
-            affected.append(part_b)
-            d_a = sum(degree[v] for v in part_a)
-            d_b = sum(degree[v] for v in part_b)
-            cut = sum(1 for e in original if len(e & part_a) == 1 and len(e & part_b) == 1)
-            dn = 2 * d_a * d_b - 4 * m_total * cut
-        for part in affected:
-            for key in [k for k in scores if k[0] in part]:
-                del scores[key]
-            if len(part) > 1:
-                scores.update(_scores_for(neighbours, part))
-        step += 1
-        log.append((step, a, b, value, dn))
-    return log
-
-
-LOG_SCHEMA = "component long, step long, a long, b long, betweenness double, dn long"
-
-
-def _local_logs(edges_by_component: DataFrame, m_total: int,
-                limit: int | None) -> DataFrame:
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        component = int(pdf["component"].iloc[0])
-        rows = removal_log(list(zip(pdf["a"].astype(int), pdf["b"].astype(int))), m_total, limit)
-        return pd.DataFrame([(component, *r) for r in rows],
-                            columns=["component", "step", "a", "b", "betweenness", "dn"])
-    return edges_by_component.groupBy("component").applyInPandas(run, LOG_SCHEMA)
-
-
-def _large_component_log(edges: DataFrame, degrees: DataFrame, m_total: int,
-                         limit: int | None) -> DataFrame:
-    """Removal log of the large components: one full betweenness per removal.
-
-    Each betweenness runs on the cluster (root batches in numpy for components
-    of bounded size, level-by-level joins beyond), so no task holds a large
-    component's whole search.
-    """
-    spark = edges.sparkSession
-    current = cut_lineage(edges.select("a", "b"))
-    rows = []
-    step = 0
-    while (limit is None or step < limit) and not current.isEmpty():
-        scores = edge_betweenness(current)
-        top = (scores.orderBy(F.round("betweenness", DECIMALS).desc(), "a", "b")
-               .limit(1).first())
-        current = cut_lineage(current.where(~((F.col("a") == top.a) & (F.col("b") == top.b))))
-        labels = connected_components(current, spark.createDataFrame(
-            [(top.a,), (top.b,)], "v long").unionByName(vertices_of(current)))
-        la = labels.where(F.col("v") == top.a).first().component
-        lb = labels.where(F.col("v") == top.b).first().component
-        dn = 0
-        if la != lb:
-            sides = labels.where(F.col("component").isin(la, lb)).join(degrees, "v")
-            d = {r.component: r.d for r in sides.groupBy("component")
-                 .agg(F.sum("k").alias("d")).collect()}
-            side = sides.select("v", "component")
-            cut = (edges.join(side.select(F.col("v").alias("a"), F.col("component").alias("_ca")), "a")
-                   .join(side.select(F.col("v").alias("b"), F.col("component").alias("_cb")), "b")
-                   .where(F.col("_ca") != F.col("_cb")).count())
-            dn = 2 * d[la] * d[lb] - 4 * m_total * cut
-        step += 1
-        rows.append((-1, step, top.a, top.b, round(float(top.betweenness), DECIMALS), dn))
-    return spark.createDataFrame(rows, LOG_SCHEMA)
-
-
-def girvan_newman(edges: DataFrame, max_removals: int | None = None,
-                  local_limit: int = LOCAL_VERTEX_LIMIT) -> tuple[DataFrame, bool]:
-    """Communities of highest modularity along Girvan-Newman edge removals.
-
-    Scores the partitions after ``k = 0 .. min(m, max_removals)`` removals
-    against the original graph, picks the highest modularity rounded to 9
-    decimals (the latest among equals) and returns ``((v, community, size),
-    truncated)``; ``truncated`` says whether ``max_removals`` stopped the
-    search before the graph was empty.
-    """
-    spark = edges.sparkSession
-    edges = cut_lineage(edges.select("a", "b"))
-    m_total = edges.count()
-    all_vertices = cut_lineage(vertices_of(edges))
-    components = cut_lineage(connected_components(edges))
-    labelled = cut_lineage(edges.join(components.select(F.col("v").alias("a"), "component",
-                                                        "size"), "a"))
-    small = labelled.where(F.col("size") <= local_limit).select("component", "a", "b")
-    big = labelled.where(F.col("size") > local_limit).select("a", "b")
-    log = _local_logs(small, m_total, max_removals)
-    if not big.isEmpty():
-        degrees = directed(edges).groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("k"))
-        log = log.unionByName(_large_component_log(big, degrees, m_total, max_removals))
-    log = cut_lineage(log)
-    prefix = Window.partitionBy("component").orderBy("step").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    worst = F.max(F.struct((-F.col("betweenness")).alias("nb"), F.col("a").alias("wa"),
-                           F.col("b").alias("wb"))).over(prefix)
-    keyed = log.withColumn("_w", worst).select(
-        F.col("_w.nb").alias("_w1"), F.col("_w.wa").alias("_w2"), F.col("_w.wb").alias("_w3"),
-        "component", "step", "a", "b", "dn")
-    ordered = ordered_running_sum(keyed, ["_w1", "_w2", "_w3", "component", "step"], "dn",
-                                  "_dn_sum", "k")
-    truncated = max_removals is not None and max_removals < m_total
-    if max_removals is not None:
-        ordered = ordered.where(F.col("k") <= max_removals)
-    ordered = cut_lineage(ordered)
-    # modularity numerator of the original components: 4m L_c - (2 L_c)^2 per component
-    base = (labelled.groupBy("component").agg(F.count(F.lit(1)).alias("_l"))
-            .agg(F.sum(F.lit(4 * m_total) * F.col("_l") - F.lit(4) * F.col("_l") * F.col("_l"))
-                 .alias("_n0")).first()["_n0"] or 0)
-    denominator = float(4 * m_total * m_total) if m_total else 1.0
-    steps = ordered.select("k", (F.lit(base) + F.col("_dn_sum")).alias("_num")).unionByName(
-        spark.createDataFrame([(0, base)], "k long, _num long"))
-    best = (steps.select("k", F.round(F.col("_num") / F.lit(denominator), DECIMALS).alias("_q"))
-            .orderBy(F.col("_q").desc(), F.col("k").desc()).limit(1).first())
-    removed = ordered.where(F.col("k") <= best.k).select("a", "b")
-    remaining = edges.join(removed, ["a", "b"], "left_anti")
-    return connected_components(remaining, all_vertices), truncated

@@ -32,6 +32,11 @@ def utc_wall_clock(df: DataFrame, column: str) -> Column:
     return F.to_utc_timestamp(F.col(column), _session_tz(df))
 
 
+def with_text_length(reviews: DataFrame) -> DataFrame:
+    """Add ``text_length`` in code points, so that later shuffles need not carry the text."""
+    return reviews.withColumn("text_length", code_point_length("text"))
+
+
 def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of every review: per ``review_id`` the row with the latest ``ingested_at``.
 
@@ -64,7 +69,7 @@ def star_review_count(current: DataFrame, stars: float = 5.0,
 def longest_text_length(current: DataFrame) -> DataFrame:
     """Greatest text length in code points; NULL text ignored, 0 when none."""
     return current.agg(
-        F.coalesce(F.max(code_point_length("text")), F.lit(0)).cast("int")
+        F.coalesce(F.max("text_length"), F.lit(0)).cast("int")
         .alias("longest_characters"))
 
 
@@ -110,12 +115,12 @@ def review_summary(current: DataFrame, k: int = 20) -> DataFrame:
     top_20_users, distinct_business, top_20_businesses (top lists are arrays of
     (id, count) in rank order).  Distinct counts and top lists come from the
     same per-id counts, so each id column is aggregated once; only one-row
-    frames are cross-joined.
+    frames are cross-joined.  ``current`` is read three times: pass it materialised.
     """
     scalars = current.agg(
         F.count_if(F.col("useful") > 0).alias("useful_count"),
         F.count_if(F.col("stars") == 5.0).alias("5_stars_rating"),
-        F.coalesce(F.max(code_point_length("text")), F.lit(0)).cast("int")
+        F.coalesce(F.max("text_length"), F.lit(0)).cast("int")
         .alias("longest_characters"))
     users = _top_list(_id_counts(current, "user_id"), "user_id", k, "top_20_users")
     businesses = _top_list(_id_counts(current, "business_id"), "business_id", k,
@@ -255,7 +260,7 @@ def user_vote_totals(current: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("useful"), F.lit(0)).cast("long").alias("useful_total"),
                  F.coalesce(F.sum("funny"), F.lit(0)).cast("long").alias("funny_total"),
                  F.coalesce(F.sum("cool"), F.lit(0)).cast("long").alias("cool_total"),
-                 F.avg(code_point_length("text")).alias("mean_text_length")))
+                 F.avg("text_length").alias("mean_text_length")))
 
 
 def review_star_revisions(reviews: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from critiq.functions.columns import code_point_length
-
 QUANTILES = [0.25, 0.5, 0.75, 0.99]
 STAR_VALUES = [1.0, 2.0, 3.0, 4.0, 5.0]
 
@@ -45,8 +43,8 @@ def approx_review_length_quantiles(current: DataFrame, accuracy: int = 10_000) -
 
     Rank error is at most ``n / accuracy`` per group.
     """
-    rows = (current.where(F.col("stars").isin(STAR_VALUES) & F.col("text").isNotNull())
-            .select("stars", code_point_length("text").alias("len")))
+    rows = (current.where(F.col("stars").isin(STAR_VALUES) & F.col("text_length").isNotNull())
+            .select("stars", F.col("text_length").alias("len")))
     q = F.percentile_approx("len", QUANTILES, accuracy)
     return (rows.groupBy("stars")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

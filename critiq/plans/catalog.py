@@ -33,15 +33,16 @@ def _businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    return rv.current_reviews(_reviews(spark, tables_dir), columns)
+    return rv.current_reviews(rv.with_text_length(_reviews(spark, tables_dir)), columns)
 
 
 # ---------------------------------------------------------------- review analytics
 
 def review_summary_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Counts, longest text, distinct users / businesses and top-k lists of current reviews, as one row."""
-    cur = _current(spark, tables_dir, ["user_id", "business_id", "stars", "useful", "text"])
-    return rv.review_summary(cur, k)
+    cur = _current(spark, tables_dir,
+                   ["user_id", "business_id", "stars", "useful", "text_length"])
+    return rv.review_summary(cut_lineage(cur), k)
 
 
 def useful_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def five_star_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greatest text length of current reviews, in code points."""
-    return rv.longest_text_length(_current(spark, tables_dir, ["text"]))
+    return rv.longest_text_length(_current(spark, tables_dir, ["text_length"]))
 
 
 def distinct_review_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def state_five_star_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_vote_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: current reviews, vote totals and mean text length."""
-    cur = _current(spark, tables_dir, ["user_id", "useful", "funny", "cool", "text"])
+    cur = _current(spark, tables_dir, ["user_id", "useful", "funny", "cool", "text_length"])
     return rv.user_vote_totals(cur)
 
 
@@ -176,7 +177,7 @@ def approx_distinct_users_per_business(spark: SparkSession, tables_dir: str) ->
 
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate text-length quartiles and 99th percentile per star value."""
-    cur = _current(spark, tables_dir, ["stars", "text"])
+    cur = _current(spark, tables_dir, ["stars", "text_length"])
     return sketches.approx_review_length_quantiles(cur)
 
 
@@ -575,24 +576,6 @@ def component_modularity(spark: SparkSession, tables_dir: str,
             .select(F.col("communities").alias("components"), "edges", "modularity"))
 
 
-def community_report(spark: SparkSession, tables_dir: str,
-                     threshold: int = GRAPH_THRESHOLD) -> DataFrame:
-    """Girvan-Newman communities of the co-visit graph at the highest modularity."""
-    coded, index = _graph(spark, tables_dir, threshold)
-    membership, _ = gr.girvan_newman(coded)
-    return _vertex_ids(membership, index).select("user_id", "community", "size")
-
-
-def community_report_capped(spark: SparkSession, tables_dir: str,
-                            threshold: int = GRAPH_THRESHOLD,
-                            max_removals: int = 10) -> DataFrame:
-    """Girvan-Newman communities scored over at most ``max_removals`` removals."""
-    coded, index = _graph(spark, tables_dir, threshold)
-    membership, truncated = gr.girvan_newman(coded, max_removals)
-    return (_vertex_ids(membership, index)
-            .select("user_id", "community", "size", F.lit(truncated).alias("truncated")))
-
-
 # ---------------------------------------------------------------- streaming over the feed
 
 def _stream_root(spark: SparkSession, name: str) -> str:

@@ -95,9 +95,9 @@ def upsert_reviews(spark: SparkSession, table: str, updates: DataFrame | None) -
 def review_summary_job(spark: SparkSession, reviews_path: str, out_path: str,
                        k: int = 20) -> DataFrame:
     """Counts, longest text and top users / businesses of the feed, as one JSON object."""
-    current = rv.current_reviews(readers.read_reviews(spark, reviews_path),
-                                 ["user_id", "business_id", "stars", "useful", "text"])
-    summary = rv.review_summary(current, k)
+    current = rv.current_reviews(rv.with_text_length(readers.read_reviews(spark, reviews_path)),
+                                 ["user_id", "business_id", "stars", "useful", "text_length"])
+    summary = rv.review_summary(cut_lineage(current), k)
     sinks.write_summary_json(summary, out_path)
     return summary
 
@@ -188,17 +188,16 @@ def prediction_job(spark: SparkSession, train_path: str, test_path: str, method:
 
 
 def community_job(spark: SparkSession, threshold: int, input_path: str, betweenness_out: str,
-                  communities_out: str, max_removals: int | None = None) -> DataFrame:
-    """Betweenness report of the co-visit graph and its Girvan-Newman communities."""
+                  components_out: str) -> DataFrame:
+    """Betweenness report of the co-visit graph and the members of its connected components."""
     clean = readers.clean_interactions(_interactions(spark, input_path))
     coded, index = gr.index_graph(gr.cooccurrence_edges(clean, int(threshold)))
     scores = gr.decode(gr.rank_edges(cut_lineage(gr.edge_betweenness(coded))), index,
                        {"a": "user_id_1", "b": "user_id_2"})
     sinks.write_betweenness_report(scores, betweenness_out)
-    membership, _ = gr.girvan_newman(coded, max_removals)
-    named = gr.decode(gr.decode(membership, index, {"v": "user_id"})
+    named = gr.decode(gr.decode(gr.connected_components(coded), index, {"v": "user_id"})
                       .withColumnRenamed("component", "_c"), index, {"_c": "community"})
-    sinks.write_community_report(named.select("user_id", "community", "size"), communities_out)
+    sinks.write_community_report(named.select("user_id", "community", "size"), components_out)
     return named
 
 

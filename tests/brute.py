@@ -110,23 +110,3 @@ def modularity(edges: list[tuple], label: dict) -> float:
     for v, c in label.items():
         dsum[c] += deg[v]
     return sum(inside[c] / m - (dsum[c] / (2 * m)) ** 2 for c in dsum)
-
-
-def girvan_newman(edges: list[tuple], max_removals=None) -> tuple[dict, bool]:
-    """Plain Girvan-Newman with the tie rules; returns (labels, truncated)."""
-    vertices = sorted({v for e in edges for v in e})
-    current = sorted(edges)
-    best = (round(modularity(edges, components(current, vertices)), 9), 0,
-            components(current, vertices))
-    k = 0
-    limit = len(edges) if max_removals is None else min(len(edges), max_removals)
-    while k < limit:
-        scores = edge_betweenness(current)
-        top = min(scores, key=lambda e: (-round(scores[e], 9), e))
-        current.remove(top)
-        k += 1
-        labels = components(current, vertices)
-        q = round(modularity(edges, labels), 9)
-        if q >= best[0]:
-            best = (q, k, labels)
-    return best[2], (max_removals is not None and max_removals < len(edges))

@@ -97,7 +97,7 @@ def test_emoji_counts_one_and_ids_sort_by_bytes(spark):
             ("r3", "Ab", "b", 3.0, None, 0, 0, "", t, t),
             ("r4", "aB", "b", None, 2, 0, 0, "xyz", t, t)]
     cur = rv.current_reviews(_reviews(spark, rows))
-    assert rv.longest_text_length(cur).first()[0] == 3
+    assert rv.longest_text_length(rv.with_text_length(cur)).first()[0] == 3
     top = [r.user_id for r in rv.top_by_count(cur, "user_id", 20).orderBy("rank").collect()]
     assert top == ["10", "9", "Ab", "aB"]
     assert rv.top_by_count(cur, "user_id", 20).count() == 4
@@ -134,7 +134,7 @@ def test_fewer_states_than_k_and_empty_input(spark):
     directory = spark.createDataFrame([("b", "NV")], "business_id string, state string")
     assert rv.top_states(rv.current_reviews(empty), directory, 5).count() == 0
     assert rv.useful_review_count(rv.current_reviews(empty)).first()[0] == 0
-    assert rv.longest_text_length(rv.current_reviews(empty)).first()[0] == 0
+    assert rv.longest_text_length(rv.with_text_length(rv.current_reviews(empty))).first()[0] == 0
 
 
 def test_graph_of_one_edge(spark):
@@ -143,6 +143,4 @@ def test_graph_of_one_edge(spark):
     scores = gr.edge_betweenness(coded).collect()
     assert [r.betweenness for r in scores] == [1.0]
     assert gr.remove_top_edge(coded, gr.edge_betweenness(coded)).count() == 0
-    membership, _ = gr.girvan_newman(coded)
-    # Q is 0 with the edge and -0.5 without it, so the pair stays together
-    assert sorted((r.v, r.component) for r in membership.collect()) == [(0, 0), (1, 0)]
+    assert {(r.v, r.component, r.size) for r in gr.connected_components(coded).collect()} == {(0, 0, 2), (1, 0, 2)}

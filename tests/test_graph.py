@@ -30,17 +30,20 @@ def test_seven_vertex_betweenness_and_modularity(spark):
     assert got == pytest.approx({("B", "D"): 12.0, ("A", "B"): 5.0, ("B", "C"): 5.0,
                                  ("D", "E"): 4.5, ("D", "G"): 4.5, ("D", "F"): 4.0,
                                  ("E", "F"): 1.5, ("F", "G"): 1.5, ("A", "C"): 1.0})
-    membership, truncated = gr.girvan_newman(coded)
-    labels = {r.user_id: r.community for r in catalog._vertex_ids(membership, index).collect()}
-    assert not truncated
+    # without the edge B-D the graph falls into two parts
+    cut = gr.remove_top_edge(coded, gr.edge_betweenness(coded))
+    parts = gr.connected_components(cut)
+    labels = {r.user_id: r.community for r in catalog._vertex_ids(parts, index).collect()}
     assert labels == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "D", "F": "D", "G": "D"}
+    q = gr.modularity(coded, parts.select("v", F.col("component").alias("community"))).first()
+    assert q.modularity == pytest.approx(brute.modularity(SEVEN, labels))
 
 
-def test_seven_vertex_distributed_path_agrees(spark):
-    coded, index = _coded(spark, SEVEN)
-    membership, _ = gr.girvan_newman(coded, local_limit=0)
-    labels = {r.user_id: r.community for r in catalog._vertex_ids(membership, index).collect()}
-    assert labels == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "D", "F": "D", "G": "D"}
+def test_batches_of_roots_give_the_same_betweenness(spark):
+    coded, _ = _coded(spark, SEVEN)
+    whole = {(r.a, r.b): r.betweenness for r in gr.edge_betweenness(coded).collect()}
+    split = {(r.a, r.b): r.betweenness for r in gr.edge_betweenness(coded, batches=3).collect()}
+    assert split == pytest.approx(whole)
 
 
 def test_betweenness_matches_pair_counting(spark, edges):
@@ -75,33 +78,6 @@ def test_components_and_modularity(spark, edges):
     assert q.modularity == pytest.approx(brute.modularity(edges, labels))
 
 
-def test_community_report_matches_plain_girvan_newman(spark):
-    rows = catalog.community_report(spark, data_dir("sf0.01"), threshold=4).collect()
-    small_edges = [(r.user_id_1, r.user_id_2) for r in
-                   catalog.user_cooccurrence_edges(spark, data_dir("sf0.01"), 4).collect()]
-    truth, _ = brute.girvan_newman(small_edges)
-    assert {r.user_id: r.community for r in rows} == truth
-
-
-def test_capped_search(spark):
-    coded, index = _coded(spark, SEVEN)
-    membership, truncated = gr.girvan_newman(coded, max_removals=0)
-    assert truncated
-    assert {r.component for r in membership.collect()} == {0}
-
-
-def test_local_and_distributed_betweenness_agree(spark):
-    edges = catalog.user_cooccurrence_edges(spark, data_dir("sf0.01"))
-    coded, _ = gr.index_graph(edges.select(F.col("user_id_1").alias("src"),
-                                           F.col("user_id_2").alias("dst")))
-    local = {(r.a, r.b): r.betweenness
-             for r in gr.edge_betweenness(coded, roots_per_task=16).collect()}
-    spread = {(r.a, r.b): r.betweenness
-              for r in gr.edge_betweenness(coded, local_limit=0).collect()}
-    assert set(local) == set(spread)
-    assert all(abs(local[e] - spread[e]) < 1e-6 for e in local)
-
-
 def test_community_listing_orders_by_size_then_first_member(spark):
     membership = spark.createDataFrame([(5, 5), (6, 5), (7, 5), (1, 1), (2, 1), (3, 3), (4, 3)],
                                        "v long, component long")
@@ -124,24 +100,4 @@ def test_removing_the_top_edge(spark, edges):
     top = min(truth, key=lambda e: (-round(truth[e], 9), e))
     rows = catalog.remove_top_betweenness_edge(spark, data_dir("sf0.01")).collect()
     assert {(r.user_id_1, r.user_id_2) for r in rows} == set(edges) - {top}
-
-
-def test_dense_and_sparse_kernels_agree(monkeypatch):
-    import random
-    rng = random.Random(3)
-    for _ in range(3):
-        edges = set()
-        while len(edges) < 150:
-            a, b = rng.sample(range(60), 2)
-            edges.add((min(a, b), max(a, b)))
-        neighbours = {}
-        for a, b in edges:
-            neighbours.setdefault(a, set()).add(b)
-            neighbours.setdefault(b, set()).add(a)
-        component = gr._component_of(neighbours, next(iter(neighbours)))
-        monkeypatch.setattr(gr, "DENSE_LIMIT", 400)
-        dense = gr._scores_for(neighbours, component)
-        monkeypatch.setattr(gr, "DENSE_LIMIT", 0)
-        sparse = gr._scores_for(neighbours, component)
-        assert dense.keys() == sparse.keys()
-        assert all(abs(dense[k] - sparse[k]) < 1e-7 for k in dense)
+    assert all(abs(r.betweenness - truth[r.user_id_1, r.user_id_2]) < 1e-6 for r in rows)

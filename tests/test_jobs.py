@@ -93,7 +93,7 @@ def test_community_job_reports(spark, tmp_root):
     jobs.community_job(spark, 2, src, b_out, c_out)
     betweenness = read_report(spark, b_out).split("\n")
     assert betweenness[0] == "('B', 'D'), 12.0"
-    assert read_report(spark, c_out) == "'A', 'B', 'C'\n'D', 'E', 'F', 'G'"
+    assert read_report(spark, c_out) == "'A', 'B', 'C', 'D', 'E', 'F', 'G'"
 
 
 def test_upsert_is_order_independent_and_idempotent(spark, tmp_root):

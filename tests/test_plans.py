@@ -60,3 +60,17 @@ def test_business_totals_combine_map_side(spark):
 def test_signatures_combine_map_side(spark):
     plan = _plan(catalog.business_minhash_signatures(spark, data_dir("sf0.01")))
     assert "partial_min" in plan
+
+
+@pytest.mark.parametrize("name", ["longest_review_text", "user_vote_totals",
+                                  "approx_review_length_quantiles"])
+def test_shuffles_carry_text_lengths_not_texts(spark, name):
+    plan = _plan(getattr(catalog, name)(spark, data_dir("sf0.01")))
+    above_scan = plan[:plan.rindex("Exchange")]
+    assert re.search(r"text_length#", above_scan)
+    assert not re.search(r"\btext#", above_scan)
+
+
+def test_the_summary_reads_the_feed_once(spark):
+    plan = _plan(catalog.review_summary_report(spark, data_dir("sf0.01")))
+    assert "FileScan" not in plan  # the narrow current reviews are materialised before
