@@ -17,7 +17,7 @@ from critiq.operators import itemsets as its
 from critiq.operators import recommend as rc
 from critiq.operators import similarity as sim
 from critiq.operators import sketches
-from critiq.session import cut_lineage
+from critiq.session import cut_lineage, stored
 from critiq.sources import readers
 from critiq.streaming import jobs as sj
 
@@ -201,6 +201,12 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.clean_ratings(_raw_train(spark, tables_dir))
 
 
+def _prediction_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned training ratings and test pairs, stored because predictions read them many times."""
+    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
+    return stored(_train(spark, tables_dir), "ratings"), stored(pairs, "test-pairs")
+
+
 def rating_rows_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training ratings without header rows or missing stars, one per pair (highest stars)."""
     return _train(spark, tables_dir)
@@ -255,22 +261,20 @@ def business_pair_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_cf_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-based neighbourhood predictions for every distinct test pair."""
-    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
-    return rc.predict_user_cf(_train(spark, tables_dir), pairs)
+    train, pairs = _prediction_inputs(spark, tables_dir)
+    return rc.predict_user_cf(train, pairs)
 
 
 def item_cf_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item-based neighbourhood predictions for every distinct test pair."""
-    pairs = rc.distinct_test_pairs(_raw_test(spark, tables_dir))
-    return rc.predict_item_cf(_train(spark, tables_dir), pairs)
+    train, pairs = _prediction_inputs(spark, tables_dir)
+    return rc.predict_item_cf(train, pairs)
 
 
 def rating_prediction_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of the user-based and item-based predictions against held-out stars."""
-    train = _train(spark, tables_dir)
-    raw_test = _raw_test(spark, tables_dir)
-    truth = readers.test_pairs(raw_test, train)
-    pairs = rc.distinct_test_pairs(raw_test)
+    train, pairs = _prediction_inputs(spark, tables_dir)
+    truth = stored(readers.test_pairs(_raw_test(spark, tables_dir), train), "held-out-stars")
     methods = [("user_cf", rc.predict_user_cf(train, pairs)),
                ("item_cf", rc.predict_item_cf(train, pairs))]
     out = None

@@ -74,3 +74,11 @@ def test_shuffles_carry_text_lengths_not_texts(spark, name):
 def test_the_summary_reads_the_feed_once(spark):
     plan = _plan(catalog.review_summary_report(spark, data_dir("sf0.01")))
     assert "FileScan" not in plan  # the narrow current reviews are materialised before
+
+
+@pytest.mark.parametrize("name", ["user_cf_rating_predictions", "item_cf_rating_predictions",
+                                  "rating_prediction_rmse"])
+def test_predictions_clean_the_ratings_once(spark, name):
+    plan = _plan(getattr(catalog, name)(spark, data_dir("sf0.01")))
+    assert "rating_train.parquet" not in plan  # only the stored, cleaned ratings are read
+    assert "rating_test.parquet" not in plan
