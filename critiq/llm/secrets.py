@@ -6,8 +6,9 @@ slides over the candidate, the count of each character in it gives the Shannon
 entropy, and entering and leaving characters change the entropy by their own
 terms only, so no window is counted anew.  Each character class (digits, hex, one
 letter case, mixed) has its own threshold, since its entropy has its own ceiling.
-Allow-listed shapes (words of one case, UUIDs, paths and dates) never count, and
-neither does a candidate inside a span of a fixed kind.
+Allow-listed shapes (words of one case, UUIDs, paths and dates) never count.  What a
+span of a fixed kind covers is cut out of a candidate first, and each rest that still
+holds a window is judged by itself.
 
 Everything is built from Spark's own functions; a text is searched where it lies,
 without a shuffle.  Positions are code points, ends exclusive.
@@ -27,8 +28,11 @@ FIXED_KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 20, 0),
     "hex": (r"[0-9a-f]{24,}", 24, 0),
 }
+SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: what joins a rest of a candidate to the spans cut out of it; no part of its shape
+JOINTS = r"^[+/_=-]+|[+/_=-]+$"
 #: shapes that are long and varied without being secret
 ALLOWED = (r"^(?:[A-Z]?[a-z]+|[A-Z]+|[A-Za-z]?[a-z]*(?:[-_/=+]+[A-Za-z]?[a-z]*)+"
            r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]+(?:[-/_][0-9]+)*)$")
@@ -48,8 +52,7 @@ def pattern_spans(text: Column, kind: str, pattern: str, least: int, group: int)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("found"),
                           values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,kind:string,value:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -94,11 +97,29 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - best / window
 
 
-def looks_random(value: Column) -> Column:
+def looks_random(value: Column, shape: Column) -> Column:
+    """Whether ``value`` reaches the entropy of the class that ``shape`` belongs to."""
     limit = F.lit(CLASS_BITS[-1][2])
-    for _, shape, bits in reversed(CLASS_BITS[:-1]):
-        limit = F.when(value.rlike(shape), F.lit(bits)).otherwise(limit)
-    return ~value.rlike(ALLOWED) & (highest_entropy(value) >= limit)
+    for _, pattern, bits in reversed(CLASS_BITS[:-1]):
+        limit = F.when(shape.rlike(pattern), F.lit(bits)).otherwise(limit)
+    return ~shape.rlike(ALLOWED) & (highest_entropy(value) >= limit)
+
+
+def outside(candidate: Column, spans: Column) -> Column:
+    """What ``spans`` leave of ``candidate``, as spans of at least a window."""
+    def piece(begin: Column, end: Column) -> Column:
+        return F.array(F.struct(
+            begin.alias("start"), end.alias("end"), candidate["kind"].alias("kind"),
+            F.substring(candidate["value"], begin - candidate["start"] + 1, end - begin).alias("value")))
+
+    near = F.sort_array(F.filter(spans, lambda s: (s["start"] < candidate["end"])
+                                 & (candidate["start"] < s["end"])))
+    state = F.struct(candidate["start"].alias("at"), F.array().cast(SPANS).alias("rests"))
+    rests = F.aggregate(near, state, lambda done, s: F.struct(
+        F.greatest(done["at"], s["end"]).alias("at"),
+        F.concat(done["rests"], piece(done["at"], s["start"])).alias("rests")),
+        lambda done: F.concat(done["rests"], piece(done["at"], candidate["end"])))
+    return F.filter(rests, lambda r: r["end"] - r["start"] >= WINDOW)
 
 
 def find_secrets(rows: DataFrame, text: str = "text") -> DataFrame:
@@ -110,9 +131,9 @@ def find_secrets(rows: DataFrame, text: str = "text") -> DataFrame:
     fixed = [pattern_spans(source, kind, *rule) for kind, rule in FIXED_KINDS.items()]
     found = (rows.withColumn("secret_spans", F.concat(*fixed))
              .withColumn("_candidates", pattern_spans(source, "random", CANDIDATE, WINDOW, 0)))
-    random = F.filter("_candidates", lambda c: ~F.exists(
-        "secret_spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-        & looks_random(c["value"]))
+    random = F.flatten(F.transform("_candidates", lambda c: F.filter(
+        outside(c, F.col("secret_spans")), lambda r: looks_random(r["value"], F.when(
+            r["value"] == c["value"], r["value"]).otherwise(F.regexp_replace(r["value"], JOINTS, ""))))))
     order = F.array(*map(F.lit, [*FIXED_KINDS, "random"]))
     ranked = F.transform(F.concat("secret_spans", random), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s.alias("span")))
