@@ -4,8 +4,8 @@ Every vector is cut into two halves, and each half is assigned to the nearest of
 own centroids; the pair of centroids is the vector's cell.  With few centroids per
 half there are many cells, so a query can be answered from small ones: a heap
 walks the centroid pairs by falling sum of their two inner products with the query's
-halves, until the cells on the way hold enough vectors.  Those are reranked by the
-exact inner product.
+halves, until the cells on the way hold enough vectors, at least as many as the answer
+needs.  Those are reranked by the exact inner product.
 
 The centroids are fitted on a bounded sample (``SAMPLE_ROWS`` vectors, drawn by a hash
 of the id); every vector is indexed.  Equal vectors are searched once, with as many
@@ -137,7 +137,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20,
     for cell, distinct, total in members.groupBy("cell").agg(  # one row for each cell
             F.sum((F.col("copy") == 1).cast("int")), F.count("*")).toLocalIterator():
         sizes[cell], rows[cell] = distinct, total
-    wanted = int(np.ceil(share * sizes.sum()))
+    wanted = max(int(np.ceil(share * sizes.sum())), k + 1)  # a query may meet itself
     blocks = np.maximum(1, -(-rows // BLOCK_ROWS))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
