@@ -13,8 +13,8 @@ of their smallest ids as an answer can hold.  Large cells are split into blocks
 bounded size, and queries stream past the block that a task holds.
 
 Defined results: vectors that are NULL, zero, or hold NULL or non-finite components
-take no part; neither do vectors of another length than the longest in the sample;
-repeated rows count once; ties go to the smaller id.
+take no part; neither do vectors of another length than the most frequent one (of
+equally frequent ones the longest); repeated rows count once; ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -109,17 +109,20 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20,
            share: float = SHARE) -> DataFrame:
     """query_id, rank, vec_id, score of the ``k`` nearest vectors found for each query."""
     points = usable(vectors)
+    lengths = points.groupBy(F.size("embedding").alias("width")).count()
+    common = lengths.orderBy(F.desc("count"), F.desc("width")).first()
+    if common is None:
+        return queries.sparkSession.createDataFrame(
+            [], "query_id long, rank int, vec_id long, score double")
+    width = common["width"]
+    half = width // 2
+    points = points.where(F.size("embedding") == width)
     same = Window.partitionBy("embedding").orderBy("vec_id")
     points = points.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     # SAMPLE_ROWS vectors at most
     sample = (points.where(F.col("copy") == 1).orderBy(F.xxhash64("vec_id"), "vec_id")
               .limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"])
-    width = max(map(len, sample), default=0)
-    half = width // 2
-    if not width:
-        return queries.sparkSession.createDataFrame(
-            [], "query_id long, rank int, vec_id long, score double")
-    fitted = np.array([x for x in sample if len(x) == width], float)
+    fitted = np.array(list(sample), float)
     first, second = centroids(fitted[:, :half]), centroids(fitted[:, half:])
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,8 +133,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20,
                         + nearest_centre(matrix[:, half:], second))
                 yield batch.assign(cell=cell)
 
-    members = points.where(F.size("embedding") == width).mapInPandas(
-        assign, "vec_id long, embedding array<float>, copy int, cell long")
+    members = points.mapInPandas(assign, "vec_id long, embedding array<float>, copy int, cell long")
     sizes = np.zeros(len(first) * len(second), np.int64)
     rows = np.zeros_like(sizes)
     for cell, distinct, total in members.groupBy("cell").agg(  # one row for each cell
