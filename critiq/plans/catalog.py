@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critiq.operators import affinity, fairness, history, profiles, rivals
 from critiq.operators import reviews as rv
 from critiq.operators import graph as gr
 from critiq.operators import itemsets as its
@@ -167,6 +168,38 @@ def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_reviews(spark, table, feed)
 
 
+def review_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every review with its period of validity, merged into an empty history."""
+    from critiq.plans.jobs import merge_review_history
+    from critiq.session import scratch_path
+    return merge_review_history(spark, scratch_path(spark, "review-history"), _reviews(spark, tables_dir))
+
+
+def rating_shown_at_writing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each review, the stars that its business showed when the author wrote it."""
+    return history.rating_shown_at_writing(_reviews(spark, tables_dir))
+
+
+def adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stars per business, corrected for lenient reviewers and few reviews."""
+    return fairness.adjusted_ratings(_current(spark, tables_dir, ["user_id", "business_id", "stars"]))
+
+
+def business_keyword_profiles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each business's reviews apart from those of the others."""
+    return profiles.keyword_profiles(_current(spark, tables_dir, ["business_id", "text"]), k)
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who began reviewing in a month, how many reviewed in each later month."""
+    return profiles.retention_cohorts(_current(spark, tables_dir, ["user_id", "date"]))
+
+
+def nearest_rival_businesses(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each open business, the nearest open ones that share a category with it."""
+    return rivals.nearest_rivals(_businesses(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_distinct_users_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,6 +462,25 @@ def frequent_itemsets_per_state(spark: SparkSession, tables_dir: str) -> DataFra
     return its.apriori(pairs, thresholds, ["state"])
 
 
+def business_association_rules(spark: SparkSession, tables_dir: str, support: int | None = None,
+                               min_confidence: float = 0.5) -> DataFrame:
+    """Which business a user is likely to visit, given the businesses already visited.
+
+    ``support`` is a number of users, by default a thousandth of them but 2 at least.
+    """
+    pairs = stored(_user_pairs(spark, tables_dir), "baskets")
+    baskets = pairs.select("basket").distinct().count()
+    least = support if support is not None else max(2, -(-baskets // 1000))
+    return affinity.association_rules(cut_lineage(its.apriori(pairs, least)), baskets, min_confidence)
+
+
+def business_recommendations_per_user(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Table of the open businesses that fit each user's visits best, without those visited."""
+    offered = _businesses(spark, tables_dir).where(F.col("is_open") == 1)
+    return stored(affinity.recommendations(_clean_interactions(spark, tables_dir), offered, k),
+                  "recommendations")
+
+
 # ---------------------------------------------------------------- set similarity
 
 def _business_members(spark: SparkSession, tables_dir: str) -> DataFrame:

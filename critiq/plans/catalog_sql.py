@@ -419,3 +419,89 @@ SELECT business_id, trim(name) AS name, trim(city) AS city,
        nullif(regexp_replace(lower(trim(attributes.wifi)), '^u?''(.*)''$', '\\1'), '') AS wifi
 FROM businesses
 """
+
+_VERSIONS = """
+WITH versions AS (
+  SELECT * EXCLUDE (ingested_at), row_number() OVER w AS version, ingested_at AS valid_from,
+         lead(ingested_at) OVER w AS valid_to, lead(ingested_at) OVER w IS NULL AS is_current
+  FROM (SELECT * FROM reviews
+        QUALIFY row_number() OVER (PARTITION BY review_id, ingested_at) = 1)
+  WINDOW w AS (PARTITION BY review_id ORDER BY ingested_at))
+"""
+
+REVIEW_VERSION_HISTORY_SQL = _VERSIONS + """
+SELECT review_id, version, valid_from, valid_to, is_current, user_id, business_id, stars,
+       useful, funny, cool, text, date
+FROM versions
+"""
+
+RATING_SHOWN_AT_WRITING_SQL = _VERSIONS + """
+SELECT r.review_id, any_value(r.business_id) AS business_id, any_value(r.stars) AS stars,
+       count(s.stars) AS shown_count, avg(s.stars) AS shown_mean
+FROM versions r LEFT JOIN versions s
+  ON s.business_id = r.business_id AND s.stars BETWEEN 1 AND 5
+  AND s.valid_from < r.date AND (s.valid_to IS NULL OR s.valid_to >= r.date)
+WHERE r.is_current AND r.business_id IS NOT NULL
+GROUP BY r.review_id
+"""
+
+USER_RETENTION_COHORTS_SQL = _CURRENT + """,
+months AS (SELECT DISTINCT user_id, year(date) * 12 + month(date) - 1 AS m FROM cur WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(m) AS f FROM months GROUP BY user_id),
+sizes AS (SELECT f, count(*) AS n FROM firsts GROUP BY f)
+SELECT printf('%04d-%02d', f // 12, f % 12 + 1) AS cohort_month, m - f AS months_later,
+       any_value(n) AS cohort_users, count(*) AS active_users, count(*) / any_value(n) AS retention
+FROM months JOIN firsts USING (user_id) JOIN sizes USING (f) GROUP BY f, m
+"""
+
+BUSINESS_KEYWORD_PROFILES_SQL = _CURRENT + """,
+words AS (
+  SELECT business_id, lower(word) AS word, count(*) AS occurrences
+  FROM (SELECT business_id, unnest(regexp_extract_all(text, '\\p{L}+')) AS word
+        FROM cur WHERE business_id IS NOT NULL)
+  GROUP BY ALL),
+scored AS (
+  SELECT business_id, word, occurrences,
+         round(occurrences * ln((SELECT count(DISTINCT business_id) FROM words)
+                                / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM words)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word) AS rank,
+       word, occurrences, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+NEAREST_RIVAL_BUSINESSES_SQL = """
+WITH places AS (
+  SELECT business_id, radians(latitude) AS lat, radians(longitude) AS lon,
+         list_filter(list_transform(string_split(categories, ','), lambda c: trim(c)), lambda c: c <> '') AS names
+  FROM businesses
+  WHERE is_open = 1 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY distance_km, rival_id) AS rank,
+       rival_id, distance_km
+FROM (
+  SELECT a.business_id, b.business_id AS rival_id,
+       round(2 * 6371 * asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2
+             + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))), 3) AS distance_km
+FROM places a JOIN places b ON a.business_id <> b.business_id AND list_has_any(a.names, b.names))
+QUALIFY rank <= 5
+"""
+
+BUSINESS_RECOMMENDATIONS_PER_USER_SQL = """
+WITH visits AS (
+  SELECT DISTINCT user_id, business_id FROM interactions
+  WHERE user_id <> 'user_id' AND business_id IS NOT NULL),
+sizes AS (SELECT business_id, count(*) AS n FROM visits GROUP BY business_id),
+common AS (
+  SELECT a.business_id AS a, b.business_id AS b, count(*) AS n
+  FROM visits a JOIN visits b USING (user_id) WHERE a.business_id <> b.business_id GROUP BY ALL),
+similar_pairs AS (
+  SELECT a, b, c.n / (x.n + y.n - c.n) AS overlap
+  FROM common c JOIN sizes x ON x.business_id = a JOIN sizes y ON y.business_id = b),
+scored AS (
+  SELECT v.user_id, o.b AS business_id, round(sum(overlap), 9) AS score
+  FROM visits v JOIN similar_pairs o ON o.a = v.business_id
+  WHERE o.b IN (SELECT business_id FROM businesses WHERE is_open = 1) GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, business_id) AS rank,
+       business_id, score
+FROM scored ANTI JOIN visits USING (user_id, business_id) WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -6,6 +6,7 @@
     python -m critiq.plans.jobs state-stars REVIEWS BUSINESSES OUT_CSV
     python -m critiq.plans.jobs validate REVIEWS VALID_OUT QUARANTINE_OUT
     python -m critiq.plans.jobs upsert REVIEWS TABLE
+    python -m critiq.plans.jobs history REVIEWS TABLE
     python -m critiq.plans.jobs itemsets CASE SUPPORT INTERACTIONS OUT [N_CHUNKS]
     python -m critiq.plans.jobs active-itemsets THRESHOLD SUPPORT INTERACTIONS OUT
     python -m critiq.plans.jobs similar INTERACTIONS OUT_CSV
@@ -24,15 +25,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from critiq.operators import graph as gr
+from critiq.operators import history
 from critiq.operators import itemsets as its
 from critiq.operators import recommend as rc
 from critiq.operators import reviews as rv
 from critiq.operators import similarity as sim
 from critiq.session import cut_lineage
 from critiq.sources import readers, sinks
-from critiq.sources.schemas import REVIEW_SCHEMA
+from critiq.sources.schemas import HISTORY_SCHEMA, REVIEW_SCHEMA
 
 _VERSION_PREFIX = "_v="
 
@@ -90,6 +93,29 @@ def upsert_reviews(spark: SparkSession, table: str, updates: DataFrame | None) -
     return spark.read.schema(REVIEW_SCHEMA).parquet(target)
 
 
+def read_review_history(spark: SparkSession, table: str) -> DataFrame:
+    """All versions of all reviews in the history at ``table``, with their periods."""
+    parts = _versions(spark, table)
+    if not parts:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return history.latest_parts(
+        spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, T.StructField("part", T.IntegerType())]))
+        .parquet(*parts.values()))
+
+
+def merge_review_history(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
+    """Merge feed records into the history at ``table``; return the new history.
+
+    Only reviews with new versions are written, as one more part of the table.  Parts are
+    never changed, so a failed merge leaves the history as it was and may be repeated.
+    """
+    parts = _versions(spark, table)
+    number = max(parts) + 1 if parts else 0
+    (history.changed_history(read_review_history(spark, table), records)
+     .withColumn("part", F.lit(number)).write.parquet(_new_version_path(table, number)))
+    return read_review_history(spark, table)
+
+
 # ---------------------------------------------------------------- review jobs
 
 def review_summary_job(spark: SparkSession, reviews_path: str, out_path: str,
@@ -217,6 +243,8 @@ def _main(argv: list[str]) -> None:
     }
     if command == "upsert":
         upsert_reviews(spark, args[1], readers.read_reviews(spark, args[0]))
+    elif command == "history":
+        merge_review_history(spark, args[1], readers.read_reviews(spark, args[0]))
     else:
         commands[command](spark, *args)
     spark.stop()

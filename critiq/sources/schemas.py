@@ -15,6 +15,16 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+#: review versions with the period in which each was the valid one
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+    T.StructField("is_current", T.BooleanType()),
+    *REVIEW_SCHEMA.fields[1:-1],
+])
+
 BUSINESS_SCHEMA = T.StructType([
     T.StructField("business_id", T.StringType()),
     T.StructField("name", T.StringType()),

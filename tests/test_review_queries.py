@@ -13,7 +13,9 @@ REVIEW_QUERIES = [
     "top_businesses_per_state", "state_city_review_rollup", "monthly_state_average_stars",
     "state_five_star_share", "user_vote_totals", "review_star_revisions",
     "review_records_validated", "current_reviews_upsert", "normalised_state_stars",
-    "category_review_stats", "business_directory_cleaned",
+    "category_review_stats", "business_directory_cleaned", "review_version_history",
+    "rating_shown_at_writing", "user_retention_cohorts", "business_keyword_profiles",
+    "nearest_rival_businesses", "business_recommendations_per_user",
 ]
 
 
