@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critiq.llm.rows import put_back, set_aside
+
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -76,8 +78,9 @@ def clean_lines(rows: DataFrame, text: str = "text") -> DataFrame:
     kept = F.filter("_lines", lambda x: ~failing_line(x))
     size = F.aggregate("_lines", F.lit(0), lambda n, x: n + F.length(x))
     left = F.aggregate(kept, F.lit(0), lambda n, x: n + F.length(x))
-    return (with_lines(rows, text).where((size > 0) & (size - left <= MOST_LOST * size))
-            .withColumn(text, F.array_join(kept, "\n")).select(*rows.columns))
+    return (with_lines(set_aside(rows, source=F.col(f"`{text}`")), "source")
+            .where((size > 0) & (size - left <= MOST_LOST * size))
+            .select(*put_back(rows, {text: F.array_join(kept, "\n")})))
 
 
 def judge(rows: DataFrame, text: str = "text") -> DataFrame:

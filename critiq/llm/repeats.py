@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critiq.llm.shingle_join import _BYTE, powers, scramble
+from critiq.llm.rows import put_back, set_aside
 from critiq.session import stored
 
 LENGTH = 400
@@ -236,15 +237,15 @@ def kept_bytes(text: bytes, spans: list, length: int) -> tuple[bytes, int]:
 
 
 def with_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``documents`` with ``_bytes`` and ``_spans``, the repeated starts of each text."""
+    """Each of ``documents`` as ``row``, with its text as ``bytes`` and the repeated starts as ``spans``."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     mark = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
     spans = (repeated_starts(documents.select("doc_id", mark.alias("print"), text.alias("text")), length)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
-             .agg(F.collect_set(F.struct("first", "last")).alias("_spans")))  # of one text
-    return (documents.withColumn("_bytes", text).withColumn("_mark", mark)
-            .join(spans, F.expr("doc_id <=> _id AND _mark = _print"), "left")
-            .drop("_id", "_print", "_mark"))
+             .groupBy("doc_id", "print")
+             .agg(F.collect_set(F.struct("first", "last")).alias("spans")))  # of one text
+    return (set_aside(documents, bytes=text, mark=mark)
+            .join(spans, F.expr("row.doc_id <=> doc_id AND mark = print"), "left")
+            .select("row", "bytes", "spans"))
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -256,24 +257,24 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.Series([kept_bytes(t, s if s is not None else [], length)[0].decode("utf-8", "ignore")
                           for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    cleaned = F.pandas_udf(clean, "string")(F.col("_bytes"), F.col("_spans"))
-    return (with_spans(documents, length)
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cleaned))
-            .select(*documents.columns))
+    cleaned = F.pandas_udf(clean, "string")(F.col("bytes"), F.col("spans"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cleaned)
+    return with_spans(documents, length).select(*put_back(documents, {"text": text}))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document, as sizes and a digest."""
+    """What is left of every document: sizes, a digest and the text itself."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["_bytes"], batch["_spans"], strict=True):
+            for text, spans in zip(batch["bytes"], batch["spans"], strict=True):
                 kept, count = kept_bytes(text, spans if spans is not None else [], LENGTH)
-                rows.append((len(text), len(text) - len(kept), count, hashlib.sha256(kept).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                rows.append((len(text), len(text) - len(kept), count, hashlib.sha256(kept).hexdigest(),
+                             kept.decode("utf-8", "ignore")))
+            out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return with_spans(documents).select("doc_id", "_bytes", "_spans").mapInPandas(
-        measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return with_spans(documents).select("row.doc_id", "bytes", "spans").mapInPandas(
+        measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")

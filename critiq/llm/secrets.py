@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critiq.llm.rows import put_back, set_aside
+
 #: kind -> pattern of its matches, least length of the value, and the value's group
 FIXED_KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -30,6 +32,8 @@ FIXED_KINDS = {
 }
 SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
 WINDOW = 20
+#: windows of a long candidate that are slid over together
+BLOCK = 128
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: what joins a rest of a candidate to the spans cut out of it; no part of its shape
 JOINTS = r"^[+/_=-]+|[+/_=-]+$"
@@ -72,7 +76,18 @@ def count_in(window: Column, letter: Column) -> Column:
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The greatest Shannon entropy, in bits a character, of any window over ``value``."""
+    """The greatest Shannon entropy, in bits a character, of any window over ``value``.
+
+    Long values are cut into blocks that overlap by all but one character of a window, so
+    every window lies in one block and the time grows with the length alone.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.length(value) - window, F.lit(0)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda start: F.substring(value, start + 1, F.lit(BLOCK + window - 1)))
+    return F.array_max(F.transform(blocks, lambda block: block_entropy(block, window)))
+
+
+def block_entropy(value: Column, window: int) -> Column:
+    """The greatest entropy of any window, sliding one over ``value``."""
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
@@ -129,16 +144,16 @@ def find_secrets(rows: DataFrame, text: str = "text") -> DataFrame:
     """
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     fixed = [pattern_spans(source, kind, *rule) for kind, rule in FIXED_KINDS.items()]
-    found = (rows.withColumn("secret_spans", F.concat(*fixed))
-             .withColumn("_candidates", pattern_spans(source, "random", CANDIDATE, WINDOW, 0)))
-    random = F.flatten(F.transform("_candidates", lambda c: F.filter(
-        outside(c, F.col("secret_spans")), lambda r: looks_random(r["value"], F.when(
+    found = set_aside(rows, fixed=F.concat(*fixed),
+                      candidates=pattern_spans(source, "random", CANDIDATE, WINDOW, 0))
+    random = F.flatten(F.transform("candidates", lambda c: F.filter(
+        outside(c, F.col("fixed")), lambda r: looks_random(r["value"], F.when(
             r["value"] == c["value"], r["value"]).otherwise(F.regexp_replace(r["value"], JOINTS, ""))))))
     order = F.array(*map(F.lit, [*FIXED_KINDS, "random"]))
-    ranked = F.transform(F.concat("secret_spans", random), lambda s: F.struct(
+    ranked = F.transform(F.concat("fixed", random), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s.alias("span")))
-    return found.withColumn("secret_spans", F.transform(F.sort_array(ranked), lambda r: r["span"])
-                            ).drop("_candidates")
+    return found.select(*put_back(rows.drop("secret_spans")),
+                        F.transform(F.sort_array(ranked), lambda r: r["span"]).alias("secret_spans"))
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -155,7 +170,7 @@ def redact(rows: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans are replaced once, under the kind of the first.
     """
-    source = F.col(f"`{text}`")
+    source = F.col("source")
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, span: Column) -> Column:
@@ -167,9 +182,8 @@ def redact(rows: DataFrame, text: str = "text") -> DataFrame:
 
     cleaned = F.aggregate("secret_spans", state, step, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring(source, s["at"] + 1, F.length(source))))
-    return (find_secrets(rows, text)
-            .withColumn(text, F.when(F.size("secret_spans") > 0, cleaned).otherwise(source))
-            .select(*rows.columns))
+    return (find_secrets(set_aside(rows, source=F.col(f"`{text}`")), "source")
+            .select(*put_back(rows, {text: F.when(F.size("secret_spans") > 0, cleaned).otherwise(source)})))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critiq.operators.graph import connected_components
+from critiq.llm.rows import put_back, set_aside
 from critiq.session import stored
 
 WORDS = 5
@@ -282,13 +283,13 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     chosen = (named.where("group IS NOT NULL").groupBy("group").agg(first.alias("row")).select("row.*")
               .unionByName(named.where("group IS NULL").select(
                   F.col("doc_id").isNull().alias("nameless"), "doc_id", "print").distinct())
-              .select(F.col("doc_id").alias("_id"), F.col("print").alias("_print")))
-    marked = documents.withColumn("_mark", F.xxhash64("text"))
-    kept = marked.join(chosen, F.expr("doc_id <=> _id AND _mark = _print"), "left_semi")
+              .select(F.col("doc_id").alias("chosen"), "print"))
+    kept = (set_aside(documents, doc_id=F.col("doc_id"), mark=F.xxhash64("text"))
+            .join(chosen, F.expr("doc_id <=> chosen AND mark = print"), "left_semi"))
     repeated = named.where("group IS NOT NULL").groupBy("doc_id", "print").count().where("count > 1")
     if not repeated.isEmpty():  # whole rows that repeat
-        kept = kept.dropDuplicates(["doc_id", "_mark"])
-    return kept.select(*documents.columns)
+        kept = kept.dropDuplicates(["doc_id", "mark"])
+    return kept.select(*put_back(documents))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
