@@ -391,25 +391,17 @@ def basket_item_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.col("item").alias("business_id"), "support"))
 
 
-def _son_support(pairs: DataFrame, support: int | None, n_chunks: int) -> int:
-    # three baskets per chunk at least, so a chunk never admits every subset of a basket
-    return support if support is not None else its.default_support(pairs, floor=3 * n_chunks)
-
-
-def son_candidate_itemsets(spark: SparkSession, tables_dir: str, support: int | None = None,
+def son_candidate_itemsets(spark: SparkSession, tables_dir: str, support: int = 12,
                            n_chunks: int = 4) -> DataFrame:
     """Itemsets frequent within at least one chunk of the user baskets."""
-    pairs = _user_pairs(spark, tables_dir)
-    return its.son_candidates(pairs, _son_support(pairs, support, n_chunks), n_chunks)
+    return its.son_candidates(_user_pairs(spark, tables_dir), support, n_chunks)
 
 
 def candidate_itemset_support(spark: SparkSession, tables_dir: str,
-                              support: int | None = None, n_chunks: int = 4) -> DataFrame:
+                              support: int = 12, n_chunks: int = 4) -> DataFrame:
     """Exact support of every chunk candidate over all user baskets."""
-    pairs = _user_pairs(spark, tables_dir)
-    s = _son_support(pairs, support, n_chunks)
-    counted, _ = its.son_frequent_itemsets(pairs, s, n_chunks)
-    return counted.withColumn("frequent", F.col("support") >= F.lit(s))
+    counted, _ = its.son_frequent_itemsets(_user_pairs(spark, tables_dir), support, n_chunks)
+    return counted.withColumn("frequent", F.col("support") >= F.lit(support))
 
 
 def frequent_business_sets_report(spark: SparkSession, tables_dir: str,
@@ -431,15 +423,14 @@ def frequent_user_sets_report(spark: SparkSession, tables_dir: str,
 
 
 def qualified_user_itemsets_report(spark: SparkSession, tables_dir: str, threshold: int = 5,
-                                   support: int | None = None) -> DataFrame:
+                                   support: int = 3) -> DataFrame:
     """Frequent business sets over the baskets of active users only."""
     rows = (readers.drop_header_rows(_raw_interactions(spark, tables_dir))
             .where(F.col("business_id").isNotNull()))
     qualified = its.qualified_keys(rows, threshold).select("user_id")
     pairs = its.basket_items(rows.join(qualified, "user_id", "left_semi"),
                              "user_id", "business_id")
-    s = support if support is not None else its.default_support(pairs, floor=3)
-    _, frequent = its.son_frequent_itemsets(pairs, s, 1)
+    _, frequent = its.son_frequent_itemsets(pairs, support, 1)
     return _as_report(frequent)
 
 

@@ -32,15 +32,22 @@ def test_frequent_business_sets_match_brute_force(spark, clean_pairs):
 
 def test_frequent_user_sets_match_brute_force(spark, clean_pairs):
     baskets = brute.baskets_from(clean_pairs, key_first=False)
-    support = max(3, math.ceil(0.005 * len(baskets)))
-    got = _as_dict(catalog.frequent_user_sets_report(spark, data_dir("sf0.01")))
-    assert got == brute.frequent_itemsets(baskets, support)
+    got = _as_dict(catalog.frequent_user_sets_report(spark, data_dir("sf0.01"), 3))
+    assert got == brute.frequent_itemsets(baskets, 3)
+
+
+def test_user_sets_shared_by_two_businesses_count_by_default(spark):
+    clean = catalog.interaction_rows_cleaned(spark, data_dir("sf0.001")).collect()
+    baskets = brute.baskets_from([(r.user_id, r.business_id) for r in clean], key_first=False)
+    assert len(baskets) <= 400
+    got = _as_dict(catalog.frequent_user_sets_report(spark, data_dir("sf0.001")))
+    assert got == brute.frequent_itemsets(baskets, 2)
 
 
 def test_son_candidates_contain_frequent_and_supports_are_exact(spark, clean_pairs):
     d = data_dir("sf0.01")
     baskets = brute.baskets_from(clean_pairs)
-    support = max(12, math.ceil(0.005 * len(baskets)))
+    support = 12
     counted = catalog.candidate_itemset_support(spark, d).collect()
     for row in counted:
         items = set(row["items"])
