@@ -32,6 +32,8 @@ STEM_LETTERS = 4
 HELD_OUT_FOLD = 2
 #: standard deviations between a term's toxic texts and their expected number
 SURPRISE = 4.0
+#: texts scored at a time, which bounds a task's memory
+SLICE = 256
 #: Scores from here on count as toxic.
 TOXIC_SCORE = 0.3
 
@@ -171,10 +173,13 @@ def toxicity_score(text: Column | str, model: FactorizationMachine) -> Column:
 
     def score(texts: pd.Series) -> pd.Series:
         index = shared.setdefault("index", TermIndex(buckets))
-        lists = [text_terms(t, index) for t in texts]
-        lengths = np.array([len(t) for t in lists], np.int64)
-        terms = np.fromiter((b for t in lists for b in t), np.int64, int(lengths.sum()))
-        return pd.Series(model.scores(terms, lengths), index=texts.index)
+        scores = [np.zeros(0)]
+        for start in range(0, len(texts), SLICE):
+            lists = [text_terms(t, index) for t in texts.iloc[start:start + SLICE]]
+            lengths = np.array([len(t) for t in lists], np.int64)
+            terms = np.fromiter((b for t in lists for b in t), np.int64, int(lengths.sum()))
+            scores.append(model.scores(terms, lengths))
+        return pd.Series(np.concatenate(scores), index=texts.index)
 
     return F.pandas_udf(score, "double")(text)
 
