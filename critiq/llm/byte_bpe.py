@@ -21,6 +21,7 @@ import heapq
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -46,39 +47,27 @@ class MergeReplay:
     """Encodes lists of words under one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        #: no token; stands between words, so that no pair reaches over it
+        self.gap = max(ranks.values()) + 1
         self.bytes = [ranks[bytes([b])] for b in range(256)]
-        self.merged: dict[tuple[int, int], int] = {}
-
-    def merge_of(self, left: int, right: int) -> int:
-        """Rank of the token that the pair forms, or -1."""
-        found = self.merged.get((left, right))
-        if found is None:
-            found = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-            if len(self.merged) > 2_000_000:
-                self.merged.clear()
-            self.merged[left, right] = found
-        return found
+        #: pair of tokens, as one number, -> rank of the token that it forms
+        self.merges = {ranks[token[:cut]] * (self.gap + 1) + ranks[token[cut:]]: rank
+                       for token, rank in ranks.items() for cut in range(1, len(token))
+                       if token[:cut] in ranks and token[cut:] in ranks}
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
-        token, after, before, starts = [], [], [], []
+        merge, size = self.merges.get, self.gap + 1
+        token, starts = [self.gap], []
         for word in words:
-            first = len(token)
-            starts.append(first)
-            token += [self.bytes[b] for b in word]
-            after += range(first + 1, len(token) + 1)
-            before += range(first - 1, len(token) - 1)
-            if word:
-                after[-1] = before[first] = -1
+            starts.append(len(token))
+            token += map(self.bytes.__getitem__, word)
+            token.append(self.gap)
+        after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
         places: dict[int, list[int]] = {}
-        for at, following in enumerate(after):
-            if following >= 0:
-                rank = self.merge_of(token[at], token[following])
-                if rank >= 0:
-                    places.setdefault(rank, []).append(at)
+        for at, (left, right) in enumerate(zip(token, token[1:])):
+            rank = merge(left * size + right)
+            if rank is not None:
+                places.setdefault(rank, []).append(at)
         waiting = list(places)
         heapq.heapify(waiting)
         while waiting:
@@ -86,28 +75,27 @@ class MergeReplay:
             positions = sorted(places.pop(rank, ()))
             for done, at in enumerate(positions):
                 gone = after[at]
-                if token[at] < 0 or gone < 0 or self.merge_of(token[at], token[gone]) != rank:
+                if merge(token[at] * size + token[gone]) != rank:  # a neighbour took part of it
                     continue
                 token[at], token[gone] = rank, -1
-                after[at] = after[gone]
-                if after[at] >= 0:
-                    before[after[at]] = at
+                following, left = after[gone], before[at]
+                after[at], before[following] = following, at
                 earlier = False
-                for left in (before[at], at):
-                    if left >= 0 and after[left] >= 0:
-                        new = self.merge_of(token[left], token[after[left]])
-                        if new >= 0:
-                            if new not in places:
-                                places[new] = []
-                                heapq.heappush(waiting, new)
-                            places[new].append(left)
-                            earlier = earlier or new < rank
+                for place, new in ((left, merge(token[left] * size + rank)),
+                                   (at, merge(rank * size + token[following]))):
+                    if new is not None:
+                        if new in places:
+                            places[new].append(place)
+                        else:
+                            places[new] = [place]
+                            heapq.heappush(waiting, new)
+                        earlier = earlier or new < rank
                 if earlier:  # a pair of lower rank arose: it goes first
                     places.setdefault(rank, []).extend(positions[done + 1:])
                     heapq.heappush(waiting, rank)
                     break
-        ends = starts[1:] + [len(token)]
-        return [[t for t in token[a:b] if t >= 0] for a, b in zip(starts, ends, strict=True)]
+        return [[t for t in token[start:start + len(word)] if t >= 0]
+                for start, word in zip(starts, words, strict=True)]
 
 
 class ChunkCache:
@@ -172,22 +160,24 @@ def word_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[list[int
     return encode
 
 
-def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode and decode every text: doc_id, n_tokens, digests of the ids and the decoded bytes."""
-    kept: dict[str, tuple] = {}
+@cache
+def codec(rank_file: str) -> tuple[ChunkCache, list[bytes], list[bytes]]:
+    """A task process's encoder, with the bytes and the decimal form of each token id."""
+    ranks = read_ranks(rank_file)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return ChunkCache(word_encoder(ranks)), tokens, [str(i).encode() for i in range(len(tokens))]
+
 
+def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
+    """Encode and decode every text: doc_id, n_tokens, digests of the ids and the decoded bytes."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not kept:
-            tokens = [b""] * (max(ranks.values()) + 1)
-            for token, rank in ranks.items():
-                tokens[rank] = token
-            kept["codec"] = (ChunkCache(word_encoder(ranks)), tokens,
-                             [str(i).encode() for i in range(len(tokens))])
-        cache, tokens, decimals = kept["codec"]
+        chunks, tokens, decimals = codec(rank_file)
         for batch in batches:
             rows = []
             for texts in in_slices(list(batch["text"])):
-                for ids in cache.encode(texts):
+                for ids in chunks.encode(texts):
                     plain = ids.tolist()
                     rows.append((len(plain),
                                  hashlib.sha256(b" ".join(map(decimals.__getitem__, plain))).hexdigest(),
@@ -205,4 +195,4 @@ def document_round_trip(spark: SparkSession, tables_dir: str,
     """Round trip of every document under the 50k byte-level vocabulary."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return round_trip(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                      read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+                      os.path.join(folder, "byte_bpe_50k.tiktoken"))
