@@ -25,11 +25,12 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from critiq.llm.byte_bpe import WORDS, ChunkCache, in_slices, read_ranks
+from critiq.llm.byte_bpe import WORDS, read_ranks
 from critiq.session import stored
 
 WINDOW = 2048
@@ -41,12 +42,10 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 @cache
-def chunk_ids(path: str) -> ChunkCache:
-    """A task process's cache over the vocabulary in the rank file at ``path``."""
-    import tiktoken
-    encoding = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=read_ranks(path),
-                                 special_tokens={})
-    return ChunkCache(lambda chunks: map(encoding.encode_ordinary, chunks))
+def encoding(path: str) -> tiktoken.Encoding:
+    """A task process's encoder for the vocabulary in the rank file at ``path``."""
+    return tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=read_ranks(path),
+                             special_tokens={})
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -54,43 +53,48 @@ def checksum(ids: np.ndarray) -> int:
 
 
 def tokenize(documents: DataFrame, rank_file: str, window: int = WINDOW) -> DataFrame:
-    """doc_id, doc_tokens, checksums of the full windows, the remaining ids and their sketch."""
+    """doc_id, doc_tokens, checksums of the full windows, the remaining ids and their sketch.
+
+    The last row of each task instead holds, in ``counts``, its number of documents and in
+    how many of them each token id stands.
+    """
+    schema = ("doc_id long, doc_tokens long, full array<long>, rest binary, sketch long, "
+              "counts binary")
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = chunk_ids(rank_file)
+        encode_text = encoding(rank_file).encode_ordinary
+        counts = np.zeros(encoding(rank_file).n_vocab + 1, np.int64)
         for batch in batches:
             rows = []
-            for texts in in_slices(list(batch["text"])):
-                for ids in ids_of.encode(texts):
-                    ids = np.append(ids, np.uint32(SEPARATOR))
-                    full = len(ids) // window * window
-                    rest = ids[full:]
-                    sketch = int((rest * np.uint32(2654435761)).min()) if len(rest) else 0
-                    rows.append((len(ids), [checksum(ids[i:i + window]) for i in range(0, full, window)],
-                                 rest.astype("<u4").tobytes(), sketch))
-            out = pd.DataFrame(rows, columns=["doc_tokens", "full", "rest", "sketch"])
+            for text in batch["text"]:
+                ids = np.array([*encode_text(text or ""), SEPARATOR], np.uint32)
+                full = len(ids) // window * window
+                rest = ids[full:]
+                sketch = int((rest * np.uint32(2654435761)).min()) if len(rest) else 0
+                rows.append((len(ids), [checksum(ids[i:i + window]) for i in range(0, full, window)],
+                             rest.astype("<u4").tobytes(), sketch, None))
+                ids.sort()
+                counts[ids[np.flatnonzero(np.diff(ids, append=0))] + 1] += 1
+            counts[0] += len(rows)
+            out = pd.DataFrame(rows, columns=["doc_tokens", "full", "rest", "sketch", "counts"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "doc_tokens": pd.array([None], "Int64"),
+                            "full": [None], "rest": [None], "sketch": pd.array([None], "Int64"),
+                            "counts": [counts.tobytes()]})
 
-    return documents.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, doc_tokens long, full array<long>, rest binary, sketch long")
+    return documents.select("doc_id", "text").mapInPandas(encode, schema)
 
 
 def document_frequencies(tokenized: DataFrame) -> tuple[int, np.ndarray]:
-    """Number of documents with a rest, and in how many of them each token id stands."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1, np.int64)
-        for batch in batches:
-            for rest in batch["rest"]:
-                ids = np.unique(np.frombuffer(rest, "<u4"))
-                if len(ids) and ids[-1] >= len(total) - 1:
-                    total = np.pad(total, (0, int(ids[-1]) + 2 - len(total)))
-                total[ids + 1] += 1
-                total[0] += len(ids) > 0
+    """Number of documents, and in how many of them each token id stands."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(np.frombuffer(part, np.int64) for batch in batches for part in batch["counts"])
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"token": used, "n": total[used]})
+        yield pd.DataFrame({"token": used, "n": np.atleast_1d(total)[used]})
 
     # one row for each id of the vocabulary at most
-    rows = (tokenized.select("rest").mapInPandas(count, "token long, n long")
+    rows = (tokenized.select("counts").where("counts is not null").mapInPandas(add_up, "token long, n long")
             .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["token"]] = rows["n"]
