@@ -7,14 +7,19 @@ every aggregate on them is a fixed-width hash aggregate.
 
 * Shortest paths run as a multi-root breadth-first search, one join per level
   for all roots at once, with a reliable checkpoint per level.
-* Edge betweenness is Brandes' dependency accumulation, one join per level
-  from the deepest up.  Roots can be split into batches to bound the
+* Edge betweenness is Brandes' dependency accumulation.  While the edges fit
+  into every task, each task searches from its share of the roots; a larger
+  graph takes one join per level, with roots in batches that bound the
   (root, vertex) state.
 * Components use minimum-label propagation with pointer jumping.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,15 +171,83 @@ def shortest_path_counts(edges: DataFrame, batches: int | None = None) -> DataFr
     return out
 
 
-def edge_betweenness(edges: DataFrame, batches: int | None = None) -> DataFrame:
+#: graphs of at most so many edges are held by every task (16 bytes an edge to send)
+HELD_EDGES = 2_000_000
+#: (root, directed edge) steps that a task keeps at a time
+HELD_STEPS = 4_000_000
+
+
+def path_credits(ends: np.ndarray, roots: np.ndarray, n: int) -> np.ndarray:
+    """Each edge's share of the shortest paths from ``roots``, added up.
+
+    ``ends`` holds the two ends of each edge, as numbers below ``n``.  All roots are
+    searched together; a cell stands for a (root, vertex).
+    """
+    source = np.concatenate((ends[0], ends[1]))
+    order = np.argsort(source, kind="stable")
+    target, edge = np.concatenate((ends[1], ends[0]))[order], order % len(ends[0])
+    start = np.searchsorted(source[order], np.arange(n + 1))
+    level = np.arange(len(roots)) * n + roots
+    paths, passed = np.zeros(len(roots) * n), np.zeros(len(roots) * n)
+    seen = np.zeros(len(paths), bool)
+    paths[level], seen[level] = 1.0, True
+    steps = []
+    while len(level):
+        vertex = level % n
+        degree = start[vertex + 1] - start[vertex]
+        upper = np.repeat(level, degree)
+        out = np.arange(len(upper)) + np.repeat(start[vertex] - np.cumsum(degree) + degree, degree)
+        lower = upper - upper % n + target[out]
+        fresh = ~seen[lower]
+        upper, lower, out = upper[fresh], lower[fresh], edge[out[fresh]]
+        np.add.at(paths, lower, paths[upper])
+        seen[lower] = True
+        steps.append((upper, lower, out))
+        level = np.unique(lower)
+    credits = np.zeros(len(ends[0]))
+    for upper, lower, out in reversed(steps):
+        credit = paths[upper] / paths[lower] * (1.0 + passed[lower])
+        np.add.at(passed, upper, credit)
+        np.add.at(credits, out, credit)
+    return credits
+
+
+def _held_betweenness(edges: DataFrame) -> DataFrame:
+    """``edge_betweenness`` of a graph whose edges fit into every task."""
+    spark = edges.sparkSession
+    held = spark.sparkContext.broadcast(edges.toPandas().to_numpy(np.int64).T)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, ends = np.unique(held.value, return_inverse=True)
+        ends = ends.reshape(held.value.shape)
+        at_once = max(1, HELD_STEPS // (2 * ends.shape[1]))
+        total = np.zeros(ends.shape[1])
+        for batch in batches:
+            roots = np.searchsorted(ids, batch["v"].to_numpy())
+            for first in range(0, len(roots), at_once):
+                total += path_credits(ends, roots[first:first + at_once], len(ids))
+        if total.any():
+            yield pd.DataFrame({"a": held.value[0], "b": held.value[1], "credit": total})
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return (vertices_of(edges).repartition(tasks, "v")
+            .mapInPandas(search, "a long, b long, credit double")
+            .groupBy("a", "b").agg((F.sum("credit") / 2).alias("betweenness")))
+
+
+def edge_betweenness(edges: DataFrame, batches: int | None = None,
+                     held_edges: int = HELD_EDGES) -> DataFrame:
     """``(a, b, betweenness)``: sum over vertex pairs of the share of shortest paths on the edge.
 
     Brandes accumulation: a vertex ``w`` at depth ``d`` passes
     ``sigma_v / sigma_w * (1 + delta_w)`` to each parent ``v``; the edge sums of
-    all roots are halved (each pair is seen from both ends).  Roots are processed in
-    batches, as in ``shortest_path_counts``.
+    all roots are halved (each pair is seen from both ends).  A graph of more than
+    ``held_edges`` edges is searched by joins, its roots in batches, as in
+    ``shortest_path_counts``.
     """
     edges = cut_lineage(edges.select("a", "b"))
+    if 0 < edges.count() <= held_edges:
+        return _held_betweenness(edges)
     adj = cut_lineage(directed(edges))
     parts = []
     for roots in _root_batches(vertices_of(edges), batches or _batches_for(edges)):

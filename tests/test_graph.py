@@ -39,11 +39,17 @@ def test_seven_vertex_betweenness_and_modularity(spark):
     assert q.modularity == pytest.approx(brute.modularity(SEVEN, labels))
 
 
-def test_batches_of_roots_give_the_same_betweenness(spark):
-    coded, _ = _coded(spark, SEVEN)
-    whole = {(r.a, r.b): r.betweenness for r in gr.edge_betweenness(coded).collect()}
-    split = {(r.a, r.b): r.betweenness for r in gr.edge_betweenness(coded, batches=3).collect()}
-    assert split == pytest.approx(whole)
+@pytest.mark.parametrize("batches", [None, 3])
+def test_searching_by_joins_gives_the_same_betweenness(spark, batches):
+    coded, _ = _coded(spark, [*SEVEN, ("H", "I"), ("I", "J")])
+    held = {(r.a, r.b): r.betweenness for r in gr.edge_betweenness(coded).collect()}
+    joined = gr.edge_betweenness(coded, batches=batches, held_edges=0).collect()
+    assert {(r.a, r.b): r.betweenness for r in joined} == pytest.approx(held)
+
+
+def test_a_graph_without_edges_has_no_betweenness(spark):
+    none = spark.createDataFrame([], "a long, b long")
+    assert gr.edge_betweenness(none).collect() == []
 
 
 def test_betweenness_matches_pair_counting(spark, edges):
