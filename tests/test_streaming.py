@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from critiq.plans import catalog, catalog_sql
 from critiq.sources import readers
+from critiq.sources.schemas import REVIEW_SCHEMA
 from critiq.streaming import jobs as sj
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
 
@@ -100,6 +101,22 @@ def test_watermarked_counts_never_exceed_distinct_reviews(spark, con):
     assert sum(r.review_count for r in rows) <= sum(truth.values())
 
 
+def test_watermark_drops_a_record_that_comes_after_its_hour_closed(spark):
+    folder = tempfile.mkdtemp(prefix="critiq-watermark-")
+    feed = os.path.join(folder, "in")
+    out = os.path.join(folder, "out")
+    # reviews made up for the test: (id, day, hour), one delivery a list
+    deliveries = [[("a", 1, 5), ("b", 1, 5)], [("c", 3, 0)], [("late", 1, 5), ("d", 3, 0)]]
+    for rows in deliveries:
+        made = spark.createDataFrame(rows, "review_id string, day int, hour int").select(
+            "review_id", F.make_timestamp(F.lit(2020), F.lit(1), "day", "hour", F.lit(30), F.lit(0)).alias("date"))
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA
+                  if f.name not in made.columns]
+        made.select("*", *others).coalesce(1).write.mode("append").parquet(feed)
+        result = sj.watermarked_hourly_counts(spark, feed, out, max_files=1)
+    assert sorted(r.review_count for r in result.collect()) == [2, 2]
+
+
 def test_late_side_table_holds_each_late_review_once(spark, split_feed):
     root, files = split_feed
     run_id = tempfile.mkdtemp(prefix="critiq-late-", dir=root)
