@@ -14,19 +14,25 @@ cancels in ``w``.
 
 Scale notes.  Per-user and per-business statistics are grouped aggregates
 joined back (no window holds a whole user or business).  Weights are computed
-only for the pairs some test row needs, and each pair's co-rated entries are
-found by scanning the smaller of its two rating lists, so a very popular
-business costs the size of its partner, not its own size.
+only for the pairs some test row needs, in the cells of a grid
+(``critiq.functions.blocks``).  Predictions add them up there, so the many pairs of
+a very popular business's raters are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import random
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from critiq.functions.blocks import block_of, every_block, matches, numbered, slices
 from critiq.functions.ranking import dense_index
+from critiq.session import stored
 from critiq.sources.readers import drop_header_rows
 
 DEFAULT_RATING = 3.0
@@ -57,38 +63,80 @@ def centered_ratings(train: DataFrame, by: str = "user_id") -> DataFrame:
             .drop("_sum"))
 
 
-def pair_weights(train: DataFrame, pairs: DataFrame, by: str, other: str) -> DataFrame:
-    """Weights ``w(x, y)`` for the given (x, y) pairs of ``by``-side entities.
-
-    ``pairs`` has columns ``x`` and ``y``; ``other`` is the column whose
-    co-occurrence defines co-rated entries (business_id when ``by`` is user_id).
-    Returns ``x, y, co_rated, weight``; pairs with nothing co-rated get 0 and 0.
+#: rows of a cell: pairs to score, ratings of entities to score, ratings of their partners
+_ASKED, _OWN, _PARTNER = 0, 1, 2
+
+
+def _weigh(table: pa.Table, min_weight: float, sums: bool) -> Iterator[pa.RecordBatch]:
+    """The weights of a cell's pairs, or their sums for each pair to score."""
+    role = table["role"].to_numpy()
+    partner = table.filter(pa.array(role == _PARTNER)).sort_by("key")
+    own = table.filter(pa.array(role != _PARTNER)).sort_by("id")
+    (x, x_names), (y, y_names) = numbered(own["id"]), numbered(partner["id"])
+    key, scaled, asked = own["key"].to_numpy(), own["scaled"].to_numpy(), own["role"].to_numpy() == _ASKED
+    y_key, y_scaled, y_value = (partner[c].to_numpy() for c in ("key", "scaled", "value"))
+    for part in slices(x, key, y_key):
+        at, to = matches(key[part], y_key)
+        at += part.start
+        pair, wanted = x[at] * len(y_names) + y[to], asked[at]
+        pairs, which = np.unique(pair[wanted], return_inverse=True)
+        if not len(pairs):
+            continue
+        place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+        both = ~wanted & (pairs[place] == pair)
+        place, a, b = place[both], scaled[at[both]], y_scaled[to[both]]
+        common, product, a_squares, b_squares = (
+            np.bincount(place, weights, len(pairs)) for weights in (None, a * b, a * a, b * b))
+        size = np.sqrt(a_squares) * np.sqrt(b_squares)
+        weight = np.divide(product, size, out=np.zeros(len(pairs)), where=size > 0)
+        if sums:
+            row, weight, value = at[wanted], weight[which], y_value[to[wanted]]
+            used = ~np.isnan(value) & (weight > min_weight)
+            if not used.any():
+                continue
+            rows, row = np.unique(row[used], return_inverse=True)
+            weight, value = weight[used], value[used]
+            yield pa.RecordBatch.from_arrays(
+                [x_names.take(pa.array(x[rows])), pa.array(key[rows]),
+                 pa.array(np.bincount(row, weight * value, len(rows))),
+                 pa.array(np.bincount(row, np.abs(weight), len(rows)))], ["id", "key", "_num", "_den"])
+        else:
+            yield pa.RecordBatch.from_arrays(
+                [x_names.take(pa.array(pairs // len(y_names))), y_names.take(pa.array(pairs % len(y_names))),
+                 pa.array(common.astype(np.int64)), pa.array(weight)], ["x", "y", "co_rated", "weight"])
+
+
+def _weighed(train: DataFrame, pairs: DataFrame, by: str, other: str, value: Column | None = None,
+             min_weight: float = -math.inf) -> DataFrame:
+    """Weights between the ``by`` side of each test pair and all that share its ``other`` side.
+
+    Returns ``x, y, co_rated, weight``.  With a ``value`` of the partners' ratings, returns
+    for each test pair the sums ``_num`` of weight times value and ``_den`` of absolute
+    weights instead, over values that are not NULL and weights above ``min_weight``.
     """
-    cen = centered_ratings(train, by).select(by, other, "scaled")
-    sizes = train.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    oriented = (pairs.select("x", "y").distinct()
-                .join(sizes.select(F.col(by).alias("x"), F.col("_n").alias("_nx")), "x")
-                .join(sizes.select(F.col(by).alias("y"), F.col("_n").alias("_ny")), "y"))
-    small_first = F.col("_nx") <= F.col("_ny")
-    scan = oriented.select(
-        "x", "y",
-        F.when(small_first, F.col("x")).otherwise(F.col("y")).alias("_s"),
-        F.when(small_first, F.col("y")).otherwise(F.col("x")).alias("_l"))
-    from_small = scan.join(
-        cen.select(F.col(by).alias("_s"), other, F.col("scaled").alias("_ds")), "_s")
-    both = from_small.join(
-        cen.select(F.col(by).alias("_l"), other, F.col("scaled").alias("_dl")), ["_l", other])
-    sums = both.groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("co_rated"),
-        F.sum(F.col("_ds") * F.col("_dl")).alias("_num"),
-        F.sum(F.col("_ds") * F.col("_ds")).alias("_ss"),
-        F.sum(F.col("_dl") * F.col("_dl")).alias("_sl"))
-    denominator = F.sqrt(F.col("_ss")) * F.sqrt(F.col("_sl"))
-    weight = F.coalesce(F.try_divide(F.col("_num"), denominator), F.lit(0.0))
-    return (oriented.select("x", "y").join(sums, ["x", "y"], "left")
-            .select("x", "y", F.coalesce("co_rated", F.lit(0)).cast("long").alias("co_rated"),
-                    F.when(F.col("co_rated").isNull(), F.lit(0.0)).otherwise(weight)
-                    .alias("weight")))
+    keys = stored(dense_index(train, other, "key"), "rated")
+    ratings = stored(centered_ratings(train, by).join(keys, other)
+                     .select(F.col(by).alias("id"), "key", "scaled",
+                             (F.lit(None) if value is None else value).cast("double").alias("value")), "centered")
+    known = pairs.join(train.select(by).distinct(), by, "left_semi")
+    asked = known.join(keys, other).select(F.col(by).alias("id"), "key").distinct()
+    own = ratings.join(asked.select("id").distinct(), "id", "left_semi").select("id", "key", "scaled")
+    left = (asked.select("id", "key", F.lit(0.0).alias("scaled"), F.lit(_ASKED).alias("role"))
+            .unionByName(own.withColumn("role", F.lit(_OWN)))
+            .withColumns({"value": F.lit(None).cast("double"), "_a": block_of("id")}).withColumn("_b", every_block()))
+    right = (ratings.withColumns({"role": F.lit(_PARTNER), "_b": block_of("id")}).withColumn("_a", every_block()))
+
+    sums = value is not None
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _weigh(pa.Table.from_batches(batches), min_weight, sums)
+
+    cells = left.unionByName(right).groupBy("_a", "_b")
+    if not sums:
+        return cells.applyInArrow(weigh, "x string, y string, co_rated long, weight double")
+    return (cells.applyInArrow(weigh, "id string, key int, _num double, _den double")
+            .groupBy("id", "key").agg(F.sum("_num").alias("_num"), F.sum("_den").alias("_den"))
+            .join(keys, "key").select(F.col("id").alias(by), other, "_num", "_den"))
 
 
 def distinct_test_pairs(raw_test: DataFrame) -> DataFrame:
@@ -98,22 +146,14 @@ def distinct_test_pairs(raw_test: DataFrame) -> DataFrame:
 
 def user_pair_weights(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Weights between each test user and every train rater of the test business."""
-    known = pairs.join(train.select("user_id").distinct(), "user_id", "left_semi")
-    needed = (known.join(train.select(F.col("user_id").alias("y"), "business_id"),
-                         "business_id")
-              .select(F.col("user_id").alias("x"), "y"))
-    return (pair_weights(train, needed, "user_id", "business_id")
-            .withColumnRenamed("x", "user_id").withColumnRenamed("y", "other_user_id"))
+    return (_weighed(train, pairs, "user_id", "business_id")
+            .withColumnsRenamed({"x": "user_id", "y": "other_user_id"}))
 
 
 def business_pair_weights(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Weights between each test business and every business its test user rated."""
-    known = pairs.join(train.select("business_id").distinct(), "business_id", "left_semi")
-    needed = (known.join(train.select("user_id", F.col("business_id").alias("y")), "user_id")
-              .select(F.col("business_id").alias("x"), "y"))
-    return (pair_weights(train, needed, "business_id", "user_id")
-            .withColumnRenamed("x", "business_id")
-            .withColumnRenamed("y", "other_business_id"))
+    return (_weighed(train, pairs, "business_id", "user_id")
+            .withColumnsRenamed({"x": "business_id", "y": "other_business_id"}))
 
 
 def _clamp(c):
@@ -129,16 +169,7 @@ def predict_user_cf(train: DataFrame, pairs: DataFrame) -> DataFrame:
     3.0; no usable rater or zero weight sum: ``mu_u``.  Clamped to [1, 5].
     """
     pairs = pairs.select("user_id", "business_id").distinct()
-    weights = user_pair_weights(train, pairs)
-    raters = (centered_ratings(train, "user_id")
-              .where(F.col("loo_mean").isNotNull())
-              .select(F.col("user_id").alias("other_user_id"), "business_id",
-                      (F.col("stars") - F.col("loo_mean")).alias("_offset")))
-    terms = (pairs.join(raters, "business_id")
-             .join(weights, ["user_id", "other_user_id"])
-             .groupBy("user_id", "business_id")
-             .agg(F.sum(F.col("weight") * F.col("_offset")).alias("_num"),
-                  F.sum(F.abs("weight")).alias("_den")))
+    terms = _weighed(train, pairs, "user_id", "business_id", F.col("stars") - F.col("loo_mean"))
     means = rating_profiles(train, "user_id").select("user_id", F.col("mean_stars").alias("_mu"))
     raw = (F.when(F.col("_mu").isNull(), F.lit(DEFAULT_RATING))
            .when(F.coalesce(F.col("_den"), F.lit(0.0)) > 0,
@@ -157,14 +188,7 @@ def predict_item_cf(train: DataFrame, pairs: DataFrame, min_weight: float = 0.1)
     business: 3.0; unknown user or no qualifying ``j``: ``mu_b``.  Clamped to [1, 5].
     """
     pairs = pairs.select("user_id", "business_id").distinct()
-    weights = business_pair_weights(train, pairs).where(F.col("weight") > min_weight)
-    rated = train.select("user_id", F.col("business_id").alias("other_business_id"),
-                         F.col("stars").alias("_r"))
-    terms = (pairs.join(rated, "user_id")
-             .join(weights, ["business_id", "other_business_id"])
-             .groupBy("user_id", "business_id")
-             .agg(F.sum(F.col("weight") * F.col("_r")).alias("_num"),
-                  F.sum(F.abs("weight")).alias("_den")))
+    terms = _weighed(train, pairs, "business_id", "user_id", F.col("stars"), min_weight)
     means = (rating_profiles(train, "business_id")
              .select("business_id", F.col("mean_stars").alias("_mu")))
     raw = (F.when(F.col("_mu").isNull(), F.lit(DEFAULT_RATING))
