@@ -3,31 +3,27 @@
 ``review_stream`` reads a folder (or a single file) of review records as a
 file stream with the declared schema.
 
-``version_changes`` keeps, in Spark's state store, one row per review: its
-first arrival (smallest ``ingested_at``) or its latest version.  When a batch
-brings a row that replaces the kept one, it emits ``-1`` for the old row and
-``+1`` for the new one, so downstream sums (counts per business, per state,
-per day) stay exact when versions change, and re-deliveries emit nothing.
-State is keyed by ``review_id`` (no skew) and survives restarts with the
-query's checkpoint.
+``version_changes`` keeps one row per review, its first arrival (smallest
+``ingested_at``) or its latest version, in a log with a part for each micro-batch.
+When a batch brings a row that replaces the kept one, it returns ``-1`` for the old
+row and ``+1`` for the new one, so downstream sums (counts per business, per state,
+per day) stay exact when versions change, and re-deliveries change nothing.  Each
+batch is compared with the log by joins on ``review_id`` (no skew); a batch that runs
+again after a failure compares with the parts before its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from critiq.sources.schemas import REVIEW_SCHEMA
+from critiq.streaming.tables import BatchTable
 
 TRACKED = ["user_id", "business_id", "stars", "date_us", "ingested_us"]
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("review_id", T.StringType()),
+STATE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("business_id", T.StringType()),
     T.StructField("stars", T.DoubleType()),
@@ -35,12 +31,11 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("ingested_us", T.LongType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("business_id", T.StringType()),
-    T.StructField("stars", T.DoubleType()),
-    T.StructField("date_us", T.LongType()),
-    T.StructField("ingested_us", T.LongType()),
+
+KEPT_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("new", STATE_SCHEMA),
+    T.StructField("old", STATE_SCHEMA),
 ])
 
 
@@ -63,37 +58,34 @@ def review_stream(spark: SparkSession, source: str, max_files: int | None = None
     return reader.parquet(path)
 
 
-def _tracker(keep: str):
-    first = keep == "first"
-
-    def track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values("ingested_us", kind="stable")
-        best = rows.iloc[0] if first else rows.iloc[-1]
-        out = []
-        if state.exists:
-            old = state.get
-            old_at = old[4]
-            replaces = best["ingested_us"] < old_at if first else best["ingested_us"] > old_at
-            if not replaces:
-                return
-            out.append((-1, key[0], *old))
-        new = (best["user_id"], best["business_id"],
-               None if pd.isna(best["stars"]) else float(best["stars"]),
-               int(best["date_us"]), int(best["ingested_us"]))
-        out.append((1, key[0], *new))
-        state.update(new)
-        yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
-
-    return track
-
-
-def version_changes(stream: DataFrame, keep: str = "latest") -> DataFrame:
-    """Signed changes of the kept version per review (``keep``: "first" or "latest")."""
-    if keep not in ("first", "latest"):
-        raise ValueError(keep)
-    compact = stream.select(
+def compact_reviews(stream: DataFrame) -> DataFrame:
+    """The tracked columns of a stream of review records."""
+    return stream.select(
         "review_id", "user_id", "business_id", "stars",
         F.unix_micros("date").alias("date_us"), F.unix_micros("ingested_at").alias("ingested_us"))
-    return compact.groupBy("review_id").applyInPandasWithState(
-        _tracker(keep), CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+
+
+def version_changes(batch: DataFrame, kept: BatchTable, batch_id: int, keep: str = "latest") -> DataFrame:
+    """Signed changes of the kept version per review (``keep``: "first" or "latest").
+
+    ``batch`` is a micro-batch of ``compact_reviews``; ``kept`` is the job's log of kept
+    versions (``KEPT_SCHEMA``), to which this batch's are added.
+    """
+    if keep not in ("first", "latest"):
+        raise ValueError(keep)
+    best = F.min_by if keep == "first" else F.max_by
+    version = F.struct(*TRACKED)
+    fresh = batch.groupBy("review_id").agg(best(version, "ingested_us").alias("new"))
+    if kept.is_empty(before=batch_id):
+        changed = fresh.withColumn("old", F.lit(None).cast(STATE_SCHEMA))
+    else:
+        before = (kept.read_log(before=batch_id).join(fresh.select("review_id"), "review_id", "left_semi")
+                  .groupBy("review_id").agg(best("new", "new.ingested_us").alias("old")))
+        at, was = F.col("new.ingested_us"), F.col("old.ingested_us")
+        changed = (fresh.join(before, "review_id", "left")
+                   .where(F.col("old").isNull() | (at < was if keep == "first" else at > was)))
+    kept.write(batch_id, changed)
+    changed = kept.read_log(before=batch_id + 1, since=batch_id)
+    return (changed.select(F.lit(1).alias("sign"), "review_id", "new.*")
+            .unionByName(changed.where(F.col("old").isNotNull())
+                         .select(F.lit(-1).alias("sign"), "review_id", "old.*")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from critiq.sources.schemas import REVIEW_SCHEMA
-from critiq.streaming.feed import review_stream, version_changes
+from critiq.streaming.feed import KEPT_SCHEMA, compact_reviews, review_stream, version_changes
 from critiq.streaming.tables import BatchTable, merging_handler
 
 HOUR_US = 3_600_000_000
@@ -115,14 +115,16 @@ def business_running_stars(spark: SparkSession, source: str, root: str,
                            max_files: int | None = None) -> DataFrame:
     """Per business: current reviews and their mean usable stars, revised per batch."""
     table = BatchTable(spark, f"{root}/business_totals", _BUSINESS_TOTALS)
-    changes = version_changes(review_stream(spark, source, max_files), "latest")
+    kept = BatchTable(spark, f"{root}/kept_reviews", KEPT_SCHEMA, keep=None)
+    reviews = compact_reviews(review_stream(spark, source, max_files))
     merge = _add_totals("business_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = _signed_totals(batch.where(F.col("business_id").isNotNull()), "business_id")
+        changes = version_changes(batch, kept, batch_id, "latest")
+        delta = _signed_totals(changes.where(F.col("business_id").isNotNull()), "business_id")
         table.write(batch_id, merge(table.read(before=batch_id), delta))
 
-    _run(changes.writeStream.foreachBatch(handle), root, "business_stars")
+    _run(reviews.writeStream.foreachBatch(handle), root, "business_stars")
     return _means(table.read(), "business_id")
 
 
@@ -132,14 +134,16 @@ def state_stars_live(spark: SparkSession, source: str, businesses: DataFrame, ro
     table = BatchTable(spark, f"{root}/state_totals", _STATE_TOTALS)
     directory = (businesses.select("business_id", "state")
                  .where(F.col("state").isNotNull()))
-    changes = version_changes(review_stream(spark, source, max_files), "latest")
+    kept = BatchTable(spark, f"{root}/kept_reviews", KEPT_SCHEMA, keep=None)
+    reviews = compact_reviews(review_stream(spark, source, max_files))
     merge = _add_totals("state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = _signed_totals(batch.join(directory, "business_id"), "state")
+        changes = version_changes(batch, kept, batch_id, "latest")
+        delta = _signed_totals(changes.join(directory, "business_id"), "state")
         table.write(batch_id, merge(table.read(before=batch_id), delta))
 
-    _run(changes.writeStream.foreachBatch(handle), root, "state_stars")
+    _run(reviews.writeStream.foreachBatch(handle), root, "state_stars")
     return _means(table.read(), "state")
 
 
@@ -159,19 +163,24 @@ def daily_top_businesses(spark: SparkSession, source: str, root: str, k: int = 1
     and comes at most ``allowed_lateness_hours`` after its day ends.
     """
     table = BatchTable(spark, f"{root}/day_counts", _DAY_COUNTS)
-    changes = version_changes(review_stream(spark, source, max_files), "first")
+    kept = BatchTable(spark, f"{root}/kept_reviews", KEPT_SCHEMA, keep=None)
+    reviews = compact_reviews(review_stream(spark, source, max_files))
     day_start = F.floor(F.col("date_us") / F.lit(DAY_US)) * F.lit(DAY_US)
     on_time = F.col("ingested_us") <= day_start + F.lit(DAY_US + allowed_lateness_hours * HOUR_US)
 
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        delta = (batch.where(F.col("business_id").isNotNull() & on_time)
+    def merge(previous: DataFrame, changes: DataFrame) -> DataFrame:
+        delta = (changes.where(F.col("business_id").isNotNull() & on_time)
                  .groupBy(_day_of(F.col("date_us")).alias("day"), "business_id")
                  .agg(F.sum("sign").cast("long").alias("review_count")))
         return (previous.unionByName(delta).groupBy("day", "business_id")
                 .agg(F.sum("review_count").alias("review_count"))
                 .where(F.col("review_count") > 0))
 
-    _run(changes.writeStream.foreachBatch(merging_handler(table, merge)), root, "daily_top")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = version_changes(batch, kept, batch_id, "first")
+        table.write(batch_id, merge(table.read(before=batch_id), changes))
+
+    _run(reviews.writeStream.foreachBatch(handle), root, "daily_top")
     order = Window.partitionBy("day").orderBy(F.col("review_count").desc(), "business_id")
     return (table.read().withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k).select("day", "rank", "business_id", "review_count"))
@@ -198,11 +207,13 @@ def late_review_audit(spark: SparkSession, source: str, root: str, late_after_ho
     """
     table = BatchTable(spark, f"{root}/day_audit", _DAY_AUDIT)
     side = BatchTable(spark, f"{root}/late_reviews", _LATE_ROWS, keep=None)
-    changes = version_changes(review_stream(spark, source, max_files), "first")
+    kept = BatchTable(spark, f"{root}/kept_reviews", KEPT_SCHEMA, keep=None)
+    reviews = compact_reviews(review_stream(spark, source, max_files))
     delay = (F.col("ingested_us") - F.col("date_us")) / F.lit(float(HOUR_US))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_delay", delay).withColumn("_late", F.col("_delay") > late_after_hours)
+        changes = version_changes(batch, kept, batch_id, "first")
+        rows = changes.withColumn("_delay", delay).withColumn("_late", F.col("_delay") > late_after_hours)
         side.write(batch_id, rows.where((F.col("sign") > 0) & F.col("_late")).select(
             "review_id", "user_id", "business_id", "stars",
             F.timestamp_micros("date_us").alias("date"),
@@ -219,7 +230,7 @@ def late_review_audit(spark: SparkSession, source: str, root: str, late_after_ho
                   .where(F.col("reviews") > 0))
         table.write(batch_id, merged)
 
-    _run(changes.writeStream.foreachBatch(handle), root, "late_audit")
+    _run(reviews.writeStream.foreachBatch(handle), root, "late_audit")
     return table.read(), side.read_log()
 
 

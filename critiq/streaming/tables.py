@@ -61,9 +61,13 @@ class BatchTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
 
-    def read_log(self) -> DataFrame:
-        """Every batch's rows, one committed folder per batch id (for per-batch logs)."""
-        paths = list(self._versions().values())
+    def is_empty(self, before: int) -> bool:
+        """Whether no batch older than ``before`` is committed."""
+        return all(v >= before for v in self._versions())
+
+    def read_log(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of every batch (from ``since``, older than ``before``), for per-batch logs."""
+        paths = [p for v, p in self._versions().items() if v >= since and (before is None or v < before)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -143,3 +143,20 @@ def test_reverse_arrival_order_gives_the_same_result(spark, split_feed, job):
         _deliver(reversed_files, os.path.join(backward, "in"), upto)
         got = run(spark, os.path.join(backward, "in"), os.path.join(backward, "out"), max_files=1)
     assert spark_rows(got) == expected
+
+
+def test_kept_versions_are_compared_by_joins(spark, tmp_root):
+    from critiq.streaming.feed import KEPT_SCHEMA, version_changes
+    from critiq.streaming.tables import BatchTable
+
+    log = BatchTable(spark, f"{tmp_root}/kept-versions", KEPT_SCHEMA, keep=None)
+    schema = "review_id string, user_id string, business_id string, stars double, date_us long, ingested_us long"
+
+    def changes(batch_id, *rows):
+        batch = spark.createDataFrame([(r, "u", "b", stars, 0, at) for r, stars, at in rows], schema)
+        return sorted((r.sign, r.review_id, r.stars) for r in version_changes(batch, log, batch_id).collect())
+
+    assert changes(0, ("r", 1.0, 5), ("r", 2.0, 6), ("s", 3.0, 5)) == [(1, "r", 2.0), (1, "s", 3.0)]
+    second = [("r", 4.0, 7), ("s", 3.0, 5), ("t", 5.0, 1)]
+    for _ in range(2):  # a batch that runs again finds the same changes
+        assert changes(1, *second) == [(-1, "r", 2.0), (1, "r", 4.0), (1, "t", 5.0)]
