@@ -3,7 +3,7 @@
 import numpy as np
 
 from critiq.functions import blocks
-from critiq.operators import recommend
+from critiq.operators import recommend, similarity
 
 
 def test_a_popular_key_is_paired_a_slice_at_a_time(monkeypatch):
@@ -26,3 +26,13 @@ def test_weights_of_a_popular_business_are_not_shuffled(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # the pairs come out of the last step; nothing joins or groups them afterwards
     assert plan.index("FlatMapGroupsInArrow") < min(plan.find(step) for step in ("Join", "Exchange") if step in plan)
+
+
+def test_sets_that_share_a_popular_element_meet_once(spark):
+    rows = [(f"s{i}", e) for i in range(300) for e in ("popular", f"e{i % 100}")]
+    members = spark.createDataFrame(rows, "set string, element string")
+    found = similarity.set_similarity_join(members, 2, "overlap")
+    assert found.count() == 100 * 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # only qualifying pairs leave the last step; nothing joins or groups pairs afterwards
+    assert plan.index("FlatMapGroupsInArrow") < min(plan.find(step) for step in ("Join", "Exchange") if step in plan)
