@@ -47,6 +47,15 @@ def test_searching_by_joins_gives_the_same_betweenness(spark, batches):
     assert {(r.a, r.b): r.betweenness for r in joined} == pytest.approx(held)
 
 
+@pytest.mark.parametrize("batches", [None, 3])
+def test_searching_by_joins_gives_the_same_path_counts(spark, batches):
+    coded, _ = _coded(spark, [("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("d", "e"), ("x", "y")])
+    found = sorted(map(tuple, gr.shortest_path_counts(coded).collect()))
+    joined = gr.shortest_path_counts(coded, batches=batches, held_edges=0).collect()
+    assert found == sorted(map(tuple, joined))
+    assert len(found) == 5 * 4 + 2 and (0, 4, 3, 2.0) in found
+
+
 def test_a_graph_without_edges_has_no_betweenness(spark):
     none = spark.createDataFrame([], "a long, b long")
     assert gr.edge_betweenness(none).collect() == []
