@@ -116,3 +116,17 @@ def test_removing_the_top_edge(spark, edges):
     rows = catalog.remove_top_betweenness_edge(spark, data_dir("sf0.01")).collect()
     assert {(r.user_id_1, r.user_id_2) for r in rows} == set(edges) - {top}
     assert all(abs(r.betweenness - truth[r.user_id_1, r.user_id_2]) < 1e-6 for r in rows)
+
+
+def test_edges_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("a", "b"), ("b", "c"), ("d", "e")], "src string, dst string")
+    coded, index = gr.index_graph(rows.mapInArrow(count, rows.schema))
+    assert {tuple(r) for r in coded.collect()} == {(0, 1), (1, 2), (3, 4)} and index.count() == 5
+    assert computed.value == 3
