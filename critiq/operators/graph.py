@@ -70,9 +70,9 @@ def decode(df: DataFrame, index: DataFrame, mapping: dict[str, str]) -> DataFram
 
 
 def directed(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge as ``(src, dst)``."""
-    e = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    """Both directions of every edge as ``(src, dst)``, in one pass over the edges."""
+    ways = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ("ab", "ba")]
+    return edges.select(F.inline(F.array(*ways)))
 
 
 def vertices_of(edges: DataFrame) -> DataFrame:

@@ -561,10 +561,9 @@ def user_graph_adjacency(spark: SparkSession, tables_dir: str,
                          threshold: int = GRAPH_THRESHOLD) -> DataFrame:
     """Each co-visit graph vertex with its sorted neighbours and degree."""
     edges = gr.cooccurrence_edges(_clean_interactions(spark, tables_dir), threshold)
-    both = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("_n")).unionByName(
-        edges.select(F.col("dst").alias("user_id"), F.col("src").alias("_n")))
-    return both.groupBy("user_id").agg(F.array_sort(F.collect_list("_n")).alias("neighbours"),
-                                       F.count(F.lit(1)).alias("degree"))
+    both = gr.directed(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return (both.groupBy(F.col("src").alias("user_id"))
+            .agg(F.array_sort(F.collect_list("dst")).alias("neighbours"), F.count(F.lit(1)).alias("degree")))
 
 
 def shortest_path_counts(spark: SparkSession, tables_dir: str,

@@ -130,3 +130,17 @@ def test_edges_are_computed_once(spark):
     coded, index = gr.index_graph(rows.mapInArrow(count, rows.schema))
     assert {tuple(r) for r in coded.collect()} == {(0, 1), (1, 2), (3, 4)} and index.count() == 5
     assert computed.value == 3
+
+
+def test_both_directions_take_one_pass(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(0, 1), (1, 2)], "a long, b long")
+    both = gr.directed(edges.mapInArrow(count, edges.schema)).collect()
+    assert {tuple(r) for r in both} == {(0, 1), (1, 0), (1, 2), (2, 1)}
+    assert computed.value == 2
