@@ -21,10 +21,12 @@ def keyword_profiles(current: DataFrame, k: int = 10) -> DataFrame:
              .groupBy("business_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("occurrences")))
     words = stored(words, "business-words")
     businesses = words.select("business_id").distinct().count()
-    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    # stored, so that its size is known: a vocabulary that fits is sent to the words, not they to it
+    spread = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1), "shared-words")
     best = Window.partitionBy("business_id").orderBy(F.desc("score"), "word")
-    return (words.join(spread, "word")
-            .withColumn("score", F.round(F.col("occurrences") * F.log(F.lit(businesses) / F.col("_n")), 6))
+    holders = F.coalesce("_n", F.lit(1))
+    return (words.join(spread, "word", "left")
+            .withColumn("score", F.round(F.col("occurrences") * F.log(F.lit(businesses) / holders), 6))
             .where(F.col("score") > 0)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("business_id", "rank", "word", "occurrences", "score"))

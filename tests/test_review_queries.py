@@ -2,6 +2,7 @@
 
 import pytest
 
+from critiq.operators import profiles
 from critiq.plans import catalog, catalog_sql
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
 
@@ -41,3 +42,16 @@ def test_odd_rows_match_reference_sql(spark, odd_con, name):
     df = getattr(catalog, name)(spark, data_dir("odd"))
     sql = getattr(catalog_sql, name.upper() + "_SQL")
     assert spark_rows(df) == duck_rows(odd_con, sql)
+
+
+def test_words_stay_in_place_when_the_vocabulary_is_small(spark):
+    reviews = spark.range(400).selectExpr(
+        "concat('business', id) business_id",
+        "array_join(transform(sequence(1, 60), i -> translate(string((id * 7 + i * i) % 300), '0123456789', 'abcdefghij')), ' ') text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        plan = profiles.keyword_profiles(reviews)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
