@@ -1,9 +1,9 @@
 """Nearest places that share a category, through a grid whose cells grow until they suffice.
 
 Places are points on a sphere in space, so neither the date line nor the poles need care.
-Every place looks for others of its categories in its own grid cell and the cells around
-it.  All places nearer than a cell's side lie there, so a place is done once its ``k``-th
-nearest rival is nearer than that.  The others look again in larger cells.  Dense towns
+Every place looks for others of its categories in the two nearest grid cells along each
+axis.  All places nearer than half a cell's side lie there, so a place is done once its
+``k``-th nearest rival is nearer than that.  The others look again in larger cells.  Dense towns
 finish in small cells, and few places are left when the cells grow large.
 """
 
@@ -18,7 +18,7 @@ from critiq.session import stored
 
 EARTH_KM = 6371.0
 #: side of the smallest grid cells, and how much larger the next ones are
-FIRST_SIDE_KM, GROWTH = 1.0, 8.0
+FIRST_SIDE_KM, GROWTH = 2.0, 8.0
 
 
 def category_names(categories: str = "categories") -> Column:
@@ -39,6 +39,14 @@ def _cell(axis: str, side: float) -> Column:
     return F.floor(F.col(axis) / F.lit(side))
 
 
+def in_nearest_cells(places: DataFrame, side: float) -> DataFrame:
+    """A row for each of the eight cells ``_x``, ``_y``, ``_z`` that hold all within half a ``side``."""
+    for axis in "xyz":  # one generator in each projection
+        first = F.floor(F.col(axis) / F.lit(side) - 0.5)
+        places = places.select("*", F.explode(F.array(first, first + 1)).alias(f"_{axis}"))
+    return places
+
+
 def nearest_rivals(businesses: DataFrame, k: int = 5) -> DataFrame:
     """For each open business the ``k`` nearest open ones that share a category with it.
 
@@ -62,26 +70,23 @@ def nearest_rivals(businesses: DataFrame, k: int = 5) -> DataFrame:
     found, waiting, side = None, places, FIRST_SIDE_KM
     columns = ["business_id", "rank", "rival_id", "distance_km"]
     while True:
-        last = side > 2 * EARTH_KM
-        around = [F.explode(F.sequence(_cell(axis, side) - 1, _cell(axis, side) + 1)).alias(f"_{axis}")
-                  for axis in "xyz"]
-        looking = waiting.select("business_id", "category", "latitude", "longitude", "x", "y", "z")
-        for axis in around:  # one generator in each projection
-            looking = looking.select("*", axis)
+        last = side > 4 * EARTH_KM
+        looking = in_nearest_cells(
+            waiting.select("business_id", "category", "latitude", "longitude", "x", "y", "z"), side)
         near = (looking.drop("x", "y", "z")
                 .join(rivals.select("*", *[_cell(axis, side).alias(f"_{axis}") for axis in "xyz"])
                       .drop("x", "y", "z"), ["category", "_x", "_y", "_z"])
                 .where(F.col("business_id") != F.col("rival_id"))
                 .select("business_id", "rival_id",
                         F.round(great_circle_km("latitude", "longitude", "_lat", "_lon"), 3).alias("distance_km"))
-                .distinct()
-                .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-                .select(*columns))
+                # rivals in several common categories share a rank; only k of them leave a task
+                .withColumn("rank", F.dense_rank().over(ranked)).where(F.col("rank") <= k)
+                .select(*columns).distinct())
         if last:
             return near if found is None else found.unionByName(near)
         near = stored(near, "near-rivals")
         # places outside the searched cells are farther away than this
-        certain = 2 * EARTH_KM * math.asin(side / (2 * EARTH_KM)) - 0.002
+        certain = 2 * EARTH_KM * math.asin(side / (4 * EARTH_KM)) - 0.002
         done = near.where((F.col("rank") == k) & (F.col("distance_km") < certain)).select("business_id")
         part = near.join(done, "business_id", "left_semi").select(*columns)
         found = part if found is None else found.unionByName(part)

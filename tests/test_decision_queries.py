@@ -133,3 +133,15 @@ def test_rivals_across_the_date_line_and_at_the_poles(spark):
         want += [(a, rank, b) for rank, (_, b) in enumerate(sorted(near)[:5], 1)]
     found = rivals.nearest_rivals(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.business_id, r["rank"], r.rival_id) for r in found) == sorted(want)
+
+
+def test_a_place_is_looked_for_in_eight_cells(spark):
+    rng = random.Random(8)
+    side, places = 4.0, [[rng.uniform(-20, 20) for _ in range(3)] for _ in range(200)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "id int, x double, y double, z double")
+    cells = {}
+    for r in rivals.in_nearest_cells(rows, side).collect():
+        cells.setdefault(r.id, set()).add((r._x, r._y, r._z))
+    assert {len(c) for c in cells.values()} == {8}
+    for i, a in enumerate(places):
+        assert all(tuple(math.floor(v / side) for v in b) in cells[i] for b in places if math.dist(a, b) < side / 2)
