@@ -12,7 +12,9 @@ as Parquet and read again, so a lost executor costs at most the stage at hand:
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,17 @@ from critiq.session import stored
 
 #: bytes of a repeated passage, a little under fifty words
 PASSAGE_BYTES = 240
+#: texts that Spark hands to a Python worker at a time; whole texts are large rows
+BATCH_TEXTS = 1000
+
+
+def in_small_batches(stage: Callable) -> Callable:
+    """``stage`` with batches of ``BATCH_TEXTS`` rows, which bound the memory beside the JVM's heap."""
+    @functools.wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+        return stage(spark, docs, sf_dir)
+    return bounded
 
 
 def with_length(docs: DataFrame) -> DataFrame:
@@ -29,23 +42,28 @@ def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.toxicity_score("text", model) < toxicity.TOXIC_SCORE)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return shingle_join.one_of_each_group(docs)
 
 
+@in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_length(repeats.remove_repeats(docs, PASSAGE_BYTES))
 
 
+@in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_length(secrets.redact(docs))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
