@@ -3,7 +3,7 @@
 import numpy as np
 
 from critiq.functions import blocks
-from critiq.operators import recommend, similarity
+from critiq.operators import affinity, recommend, similarity
 
 
 def test_a_popular_key_is_paired_a_slice_at_a_time(monkeypatch):
@@ -36,3 +36,16 @@ def test_sets_that_share_a_popular_element_meet_once(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # only qualifying pairs leave the last step; nothing joins or groups pairs afterwards
     assert plan.index("FlatMapGroupsInArrow") < min(plan.find(step) for step in ("Join", "Exchange") if step in plan)
+
+
+def test_only_the_best_candidates_leave_a_cell(spark):
+    visits = spark.range(300).selectExpr("concat('u', id) user_id", "explode(array('popular', concat('b', id % 40))) business_id")
+    offered = visits.select("business_id").distinct()
+    found = affinity.recommendations(visits, offered, 3)
+    rows = found.where("user_id = 'u0'").orderBy("rank").collect()
+    # 'popular' has all 300 visitors, b0 to b19 have 8 each and the others 7
+    assert [(r.business_id, r.score) for r in rows] == [(b, round(8 / 300, 9)) for b in ("b1", "b10", "b11")]
+    assert found.count() == 300 * 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # no scores of single candidates are shuffled
+    assert "FlatMapGroupsInArrow" in plan and "keys=[u#" not in plan
