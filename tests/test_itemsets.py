@@ -73,6 +73,19 @@ def test_hand_sized_baskets(spark):
         assert _as_dict(frequent) == got2
 
 
+def test_many_itemsets_of_few_shared_items(spark):
+    items = [f"i{n:02d}" for n in range(16)]
+    rows = [(user, item) for user in ("u1", "u2", "u3") for item in items] + [("u4", "i00"), ("u4", "i01")]
+    pairs = spark.createDataFrame(rows, "basket string, item string")
+    found = its.apriori(pairs, 3)
+    assert found.distinct().count() == 2 ** 16 - 1
+    assert {tuple(r["items"]) for r in found.where("support = 4").collect()} == {("i00",), ("i01",), ("i00", "i01")}
+    assert its.apriori(pairs, 3, max_size=2).count() == 16 + 120
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # finished itemsets come out of the last step; none is shuffled on the way
+    assert "FlatMapGroupsInArrow" in plan and "items#" not in plan.split("FlatMapGroupsInArrow", 1)[1].split("\n", 1)[1]
+
+
 def test_qualified_baskets_count_repeats(spark):
     rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x")]
     df = spark.createDataFrame(rows, "user_id string, business_id string")
