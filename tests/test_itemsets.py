@@ -86,6 +86,15 @@ def test_many_itemsets_of_few_shared_items(spark):
     assert "FlatMapGroupsInArrow" in plan and "items#" not in plan.split("FlatMapGroupsInArrow", 1)[1].split("\n", 1)[1]
 
 
+def test_supports_of_given_itemsets_are_counted_where_they_meet_the_baskets(spark):
+    pairs = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u1", "c"), ("u2", "a"), ("u2", "b"), ("u3", "c")],
+                                  "basket string, item string")
+    wanted = spark.createDataFrame([(["a", "b"],), (["a", "b", "c"],), (["c"],), (["a", "x"],)], "items array<string>")
+    found = its.itemset_support(pairs, wanted)
+    assert _as_dict(found) == {("a", "b"): 2, ("a", "b", "c"): 1, ("c",): 2, ("a", "x"): 0}
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_qualified_baskets_count_repeats(spark):
     rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x")]
     df = spark.createDataFrame(rows, "user_id string, business_id string")
