@@ -1,5 +1,6 @@
 """Graph queries against brute-force definitions, on sf0.01 and the seven-vertex graph."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,11 @@ def test_searching_by_joins_gives_the_same_path_counts(spark, batches):
     assert len(found) == 5 * 4 + 2 and (0, 4, 3, 2.0) in found
 
 
+def test_neighbours_are_listed_once_for_all_searches():
+    path = gr.neighbour_lists(np.array([[0, 1, 2], [1, 2, 3]]), 4)
+    assert [gr.path_credits(path, root).tolist() for root in (0, 1)] == [[3, 2, 1], [1, 2, 1]]
+
+
 def test_a_graph_without_edges_has_no_betweenness(spark):
     none = spark.createDataFrame([], "a long, b long")
     assert gr.edge_betweenness(none).collect() == []
