@@ -59,7 +59,25 @@ def test_searching_by_joins_gives_the_same_path_counts(spark, batches):
 
 def test_neighbours_are_listed_once_for_all_searches():
     path = gr.neighbour_lists(np.array([[0, 1, 2], [1, 2, 3]]), 4)
-    assert [gr.path_credits(path, root).tolist() for root in (0, 1)] == [[3, 2, 1], [1, 2, 1]]
+    assert [gr.path_credits(path, root, np.zeros(4, bool)).tolist() for root in (0, 1)] == [[3, 2, 1], [1, 2, 1]]
+
+
+def test_one_search_serves_a_vertex_and_its_leaves():
+    star = gr.neighbour_lists(np.array([[0, 0, 0], [1, 2, 3]]), 4)
+    leaves = gr.leaves_of(star)
+    assert leaves.tolist() == [False, True, True, True]
+    # each edge lies on the paths between its leaf and the three others, seen from both ends
+    assert gr.path_credits(star, 0, leaves).tolist() == [6, 6, 6]
+
+
+def test_searches_are_spread_whatever_the_number_of_shuffle_partitions(spark):
+    coded, _ = _coded(spark, SEVEN)
+    tasks, before = 4 * spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        assert gr.shortest_path_counts(coded).rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_a_graph_without_edges_has_no_betweenness(spark):
