@@ -86,6 +86,16 @@ def test_many_itemsets_of_few_shared_items(spark):
     assert "FlatMapGroupsInArrow" in plan and "items#" not in plan.split("FlatMapGroupsInArrow", 1)[1].split("\n", 1)[1]
 
 
+def test_candidates_of_a_chunk_are_handed_on_finished(spark):
+    items = [f"i{n:02d}" for n in range(12)]
+    rows = [(user, item) for user in ("u0", "u2", "u4") for item in items]
+    pairs = spark.createDataFrame(rows + [("u1", "x"), ("u3", "y"), ("u5", "z")], "basket string, item string")
+    # the even users form one of the two chunks, and half of a support of 6 is 3
+    found = its.son_candidates(pairs, 6, 2)
+    assert found.count() == 2 ** 12 - 1 and found.where("size = 12").first()["items"] == items
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_supports_of_given_itemsets_are_counted_where_they_meet_the_baskets(spark):
     pairs = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u1", "c"), ("u2", "a"), ("u2", "b"), ("u3", "c")],
                                   "basket string, item string")
