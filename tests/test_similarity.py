@@ -112,3 +112,14 @@ def test_similarity_join_equals_brute_force(spark, sets, jaccard, overlap):
              for r in sim.set_similarity_join(members, overlap, "overlap").collect()}
     assert got_j == want_j
     assert got_o == want_o
+
+
+def test_pairs_of_unlike_sizes_are_not_counted(spark):
+    rows = [("a", e) for e in range(2)] + [("b", e) for e in range(4)] + [("c", e) for e in range(5)]
+    members = sim.set_members(spark.createDataFrame(rows, "s string, e int"), "s", "e")
+    pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "set_1 string, set_2 string")
+    counted = {(r.set_1, r.set_2): r.common for r in sim.pair_overlap(members, pairs, 0.5).collect()}
+    assert counted == {("a", "b"): 2, ("b", "c"): 4}
+    assert sim.pair_overlap(members, pairs).count() == 3
+    similar = {(r.set_1, r.set_2): r.similarity for r in sim.verified_pairs(members, pairs, 0.5).collect()}
+    assert similar == {("a", "b"): 0.5, ("b", "c"): 0.8}
